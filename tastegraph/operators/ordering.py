@@ -15,18 +15,21 @@ from pyspark.sql.window import Window
 
 
 def running_ordinal(df: DataFrame, keys: list[str], ts: str, tie: str, name: str = "n",
-                    bucket: str = "hour") -> DataFrame:
+                    bucket: str = "hour", descending: bool = False) -> DataFrame:
     """Add ``name``: the 1-based position of each row among its key's rows.
 
-    Rows are ordered by ``ts`` then ``tie`` within each key; ``bucket`` is a
-    ``date_trunc`` unit used to split heavy keys (it must only coarsen ``ts``).
+    Rows are ordered by ``ts`` (newest first when ``descending``) then by
+    ``tie`` ascending within each key; ``bucket`` is a ``date_trunc`` unit used
+    to split heavy keys (it must only coarsen ``ts``).
     """
     b = "_bucket"
     x = df.withColumn(b, F.date_trunc(bucket, F.col(ts)))
     counts = x.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    border = F.col(b).desc() if descending else F.col(b)
+    before = Window.partitionBy(*keys).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, b, F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy(*keys, b).orderBy(F.col(ts), F.col(tie))
+    tord = F.col(ts).desc() if descending else F.col(ts)
+    within = Window.partitionBy(*keys, b).orderBy(tord, F.col(tie))
     return (x.join(offsets, [*keys, b])
             .withColumn(name, (F.col("_off") + F.row_number().over(within)).cast("long"))
             .drop(b, "_off"))
