@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegraph.operators import profiles as PR
 from tastegraph.plans.loader import Tables
+from tastegraph.plans.sql_fragments import archetype_sql as _arch
+from tastegraph.plans.sql_fragments import WS_SQL as _WS
 from tastegraph.sources.sinks import write_snapshot
 
 
@@ -67,3 +69,45 @@ def profile_summary(spark: SparkSession, base: str) -> DataFrame:
 def mask_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Masked user directory."""
     return PR.mask_profiles(Tables(spark, base).users("id", "email", "display_name"))
+
+
+# Reference SQL (DuckDB) over tables registered under their names.
+
+PROVISION_USERS_SQL = f"""WITH f AS (
+  SELECT DISTINCT ON (id) id, email, raw_user_meta_data AS meta, created_at FROM signups
+  ORDER BY id, created_at NULLS FIRST, email NULLS FIRST),
+g AS (SELECT id, coalesce(lower(trim(email, {_WS})), '') AS email,
+             coalesce(CASE WHEN json_valid(meta) THEN json_extract_string(meta, '$.gender') END, 'male') AS gender
+      FROM f)
+SELECT id, email, gender,
+       CASE WHEN id IN (SELECT id FROM users) THEN 'exists'
+            WHEN gender NOT IN ('male', 'female', 'other') THEN 'rejected' ELSE 'created' END AS status
+FROM g"""
+
+UPSERT_POOL_SQL = """WITH w AS (
+  SELECT DISTINCT ON (email) * FROM pool_profiles ORDER BY email, updated_at DESC NULLS LAST, display_name DESC NULLS LAST)
+SELECT email, CASE WHEN EXISTS (SELECT 1 FROM users u WHERE u.email = w.email) THEN 'updated' ELSE 'created' END AS action,
+       gender, display_name, age, avatar_url, personality_vector
+FROM w"""
+
+ONBOARDING_STATUS_SQL = """SELECT id AS user_id,
+  coalesce(length(avatar_url) > 0, false) AND coalesce(age >= 18, false) AND coalesce(gender IN ('male', 'female'), false)
+    AS can_complete,
+  profile_completed AS onboarded
+FROM users"""
+
+PROFILE_SUMMARY_SQL = f"""SELECT u.id AS user_id, u.email, u.gender, u.display_name, u.age, u.avatar_url, u.profile_completed,
+  CAST((SELECT count(*) FROM swipes s WHERE s.user_id = u.id) AS BIGINT) AS swipe_count,
+  CASE WHEN u.personality_vector IS NULL OR cardinality(u.personality_vector) = 0 THEN NULL
+       ELSE {_arch("coalesce(CAST(u.personality_vector['{t}'] AS DOUBLE), 0.0)")} END AS archetype
+FROM users u"""
+
+MASK_PROFILES_SQL = f"""WITH p AS (SELECT id, email, display_name, string_split(email, '@') AS parts FROM users),
+m AS (SELECT id, email, display_name,
+        CASE WHEN len(parts) < 2 OR parts[2] = '' THEN email
+             ELSE (CASE WHEN length(parts[1]) = 0 THEN '*' WHEN length(parts[1]) <= 2 THEN left(parts[1], 1) || '*'
+                        ELSE left(parts[1], 2) || '···' END) || '@' || parts[2] END AS masked
+      FROM p),
+l AS (SELECT *, CASE WHEN coalesce(trim(display_name, {_WS}), '') <> '' THEN trim(display_name, {_WS})
+                     WHEN coalesce(email, '') <> '' THEN masked ELSE 'Your match' END AS label FROM m)
+SELECT id AS user_id, masked AS masked_email, label, upper(left(label, 1)) AS initial FROM l"""
