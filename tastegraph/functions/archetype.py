@@ -44,7 +44,7 @@ def archetype_id(vector: Column | str, empty_as: str | None = "soft_meme_lord")
                 .when(c_wizard >= c_bean, "dark_humor_wizard")
                 .otherwise("wholesome_bean"))
 
-    empty = F.coalesce(F.size(v) == 0, F.lit(True))
+    empty = F.coalesce(F.size(v) <= 0, F.lit(True))
     return (F.when(empty, F.lit(empty_as))
             .when((lean >= 0.45) & (wholesome >= dark) & (wholesome >= sarcasm * F.lit(0.9)), "wholesome_bean")
             .when((dark >= 0.5) & (dark >= wholesome) & (dark >= sarcasm * F.lit(0.85)), "dark_humor_wizard")

@@ -158,3 +158,52 @@ def score(pairs: DataFrame) -> DataFrame:
 
 def with_threshold(df: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     return df.withColumn("above_threshold", F.col("score") >= F.lit(cfg.match_threshold))
+
+
+def record_matches(proposals: DataFrame, matches: DataFrame) -> DataFrame:
+    """Get or create stored matches for proposed (user_id, peer_id, score) pairs.
+
+    Pairs are ordered by string (user1_id < user2_id). A stored pair keeps its
+    id and score (created = false); a new pair gets an id hashed from the pair
+    and the proposal's score (created = true), so a rerun creates nothing.
+    """
+    from tastegraph.functions.text import stable_uuid
+
+    p = proposals.select(F.least("user_id", "peer_id").alias("user1_id"),
+                         F.greatest("user_id", "peer_id").alias("user2_id"), F.col("score").alias("_ps"))
+    p = p.groupBy("user1_id", "user2_id").agg(F.max("_ps").alias("_ps"))
+    s = matches.select("user1_id", "user2_id", F.col("id").alias("_id"), F.col("compatibility_score").alias("_ss"))
+    s = s.groupBy("user1_id", "user2_id").agg(F.min_by(F.struct("_id", "_ss"), "_id").alias("_k")).select(
+        "user1_id", "user2_id", "_k._id", "_k._ss")
+    j = s.join(p, ["user1_id", "user2_id"], "full")
+    created = F.col("_id").isNull()
+    return j.select("user1_id", "user2_id",
+                    F.when(created, stable_uuid(F.lit("match"), "user1_id", "user2_id")).otherwise(F.col("_id")).alias("match_id"),
+                    F.when(created, F.col("_ps")).otherwise(F.col("_ss")).alias("compatibility_score"),
+                    created.alias("created"))
+
+
+def first_matches(users: DataFrame, matches: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """On-demand first match for every regular user from its stored vector.
+
+    status: 'already' (any stored match), 'not_ready' (no stored vector),
+    'no_candidate' (unmatchable gender or empty pool side), else 'matched'
+    with the best pool peer and score.
+    """
+    regular = users.where(~F.col("is_demo_profile")).select(
+        F.col("id").alias("user_id"), "gender", F.col("personality_vector").alias("vector"))
+    has = match_edges(matches).select("user_id").distinct().withColumn("_m", F.lit(True))
+    r = regular.join(has, "user_id", "left")
+    ready = r.where(F.col("_m").isNull() & (F.size("vector") > 0) & F.col("gender").isin("male", "female"))
+    seekers = ready.select("user_id", "gender", "vector", vector_norm("vector").alias("norm"))
+    best = best_per_seeker(score(pool_pairs(seekers, pool_members(users), cfg)), cfg)
+    j = r.join(best, "user_id", "left")
+    status = (F.when(F.col("_m").isNotNull(), "already")
+              .when(F.coalesce(F.size("vector") <= 0, F.lit(True)), "not_ready")
+              .when(F.col("peer_id").isNull(), "no_candidate")
+              .otherwise("matched"))
+    j = j.withColumn("status", status)
+    matched = F.col("status") == "matched"
+    return j.select("user_id", "status", F.when(matched, F.col("peer_id")).alias("peer_id"),
+                    F.when(matched, F.col("score")).alias("score"),
+                    F.when(matched, F.col("score") >= F.lit(cfg.match_threshold)).alias("above_threshold"))
