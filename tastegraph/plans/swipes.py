@@ -19,21 +19,24 @@ def record_swipes(spark: SparkSession, base: str) -> DataFrame:
     return SW.swipe_status(t("swipe_attempts"), t.swipes("user_id", "meme_id"), t.users("id"), t.memes("id"))
 
 
-def run_record_swipes(spark: SparkSession, base: str, swipes_path: str, rejected_path: str) -> DataFrame:
+def run_record_swipes(spark: SparkSession, base: str, swipes_path: str, status_path: str) -> DataFrame:
     """Append accepted requests to the swipes table at ``swipes_path``.
 
-    ``swipes_path`` holds the stored swipes (a copy the job may append to);
-    rejected requests are written with their status to ``rejected_path``.
-    Rerunning the same batch finds its pairs stored and accepts nothing.
+    ``swipes_path`` holds the stored swipes (a copy the job may append to).
+    Every request's status is first written to ``status_path`` (partitioned
+    by status, so rejected requests are quarantined there); the accepted
+    partition is then appended to the swipes. Writing the statuses first cuts
+    the lineage to the swipes table, so the append cannot change them, and
+    rerunning the same batch finds its pairs stored and accepts nothing.
     """
     t = Tables(spark, base)
     stored = spark.read.schema(SWIPES).parquet(swipes_path)
     statuses = SW.swipe_status(t("swipe_attempts"), stored.select("user_id", "meme_id"), t.users("id"),
-                               t.memes("id")).cache()
-    statuses.count()
-    append_rows(SW.accepted_swipes(statuses), swipes_path)
-    append_rows(statuses.where(F.col("status") != "accepted"), rejected_path, partition_by=["status"])
-    return statuses
+                               t.memes("id"))
+    write_snapshot(statuses, status_path, partition_by=["status"])
+    written = spark.read.parquet(status_path)
+    append_rows(SW.accepted_swipes(written), swipes_path)
+    return written
 
 
 def milestone_refresh(spark: SparkSession, base: str, cfg: Config = DEFAULT) -> DataFrame:
