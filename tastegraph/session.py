@@ -33,12 +33,26 @@ def build_session(master: str | None = None, app_name: str = "tastegraph",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage write there. The setting is read from the session;
-    a job fails loudly rather than fall back to a machine-local folder.
+    Jobs that cut lineage or keep stream state write there. The setting is
+    read from the session. Only a local-mode session (one machine, so a local
+    folder is shared by every task) gets a fresh folder when it is unset; on a
+    cluster an unset directory is an error rather than a machine-local path.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    return d
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if d:
+        return d
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        d = tempfile.mkdtemp(prefix="tastegraph-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", d)
+        spark.sparkContext.setCheckpointDir(d)
+        return d
+    raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+
+
+def work_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` under the shared checkpoint folder."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
