@@ -1,0 +1,94 @@
+"""Approximate best pool match: cluster the pool, probe the best clusters, bound the rest.
+
+Exact matching scores every seeker against every pool member of the other
+gender. Here the pool is quantized into clusters keyed by gender and each
+member's strongest tags; every cluster gets a centroid (the mean of its
+members' unit vectors) and a radius (the largest member distance from it).
+A seeker scores the centroids, probes its ``probes`` best clusters exactly,
+and then also probes every other cluster whose upper bound could beat the
+best score found by more than ``tolerance``:
+
+    cos(s, p) = s . p_hat / |s| <= s . c / |s| + r        (p_hat in cluster c)
+
+so the returned score is never more than ``tolerance`` below the exact best.
+Scores of returned pairs are exact cosines. Only centroids are scored against
+every seeker; members are scored only inside probed clusters.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from tastegraph.config import DEFAULT, Config
+from tastegraph.operators import matching as M
+
+
+def pool_clusters(pool: DataFrame, depth: int = 2) -> tuple[DataFrame, DataFrame]:
+    """Assign pool members to clusters; returns (members with ``cluster``, centroids).
+
+    The cluster key is the gender, the ``depth`` strongest tags (ties by tag)
+    and the strongest weight's tenth. Centroids: (cluster, peer_gender,
+    centroid map, radius).
+    """
+    top = F.slice(F.array_sort(F.transform(F.map_entries("peer_vector"),
+                                           lambda e: F.struct((-e["value"]).alias("v"), e["key"].alias("k")))),
+                  1, depth)
+    key = F.concat_ws("|", F.col("peer_gender"), F.array_join(F.transform(top, lambda x: x["k"]), ","),
+                      F.floor(-F.get(top, 0)["v"] * 10).cast("string"))
+    members = pool.withColumn("cluster", key)
+    unit = members.select("cluster", "peer_gender", "peer_id",
+                          F.explode(F.map_entries("peer_vector")).alias("e"), "peer_norm").select(
+        "cluster", "peer_gender", "peer_id", F.col("e.key").alias("tag"),
+        (F.col("e.value") / F.col("peer_norm")).alias("u"))
+    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
+    cent = (unit.groupBy("cluster", "tag").agg(F.sum("u").alias("s")).join(sizes, "cluster")
+            .select("cluster", "tag", (F.col("s") / F.col("n")).alias("c")))
+    # Distance of a member's unit vector from its centroid: |p|^2 - 2 p.c + |c|^2, with |p| = 1.
+    cn2 = cent.groupBy("cluster").agg(F.sum(F.col("c") * F.col("c")).alias("cn2"))
+    pc = (unit.join(cent, ["cluster", "tag"], "left").groupBy("cluster", "peer_id")
+          .agg(F.sum(F.col("u") * F.coalesce("c", F.lit(0.0))).alias("pc")))
+    radius = (pc.join(cn2, "cluster").groupBy("cluster")
+              .agg(F.max(F.sqrt(F.greatest(F.lit(0.0), 1 - 2 * F.col("pc") + F.col("cn2")))).alias("radius")))
+    cmap = cent.groupBy("cluster").agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("tag", "c")))).alias("centroid"))
+    gender = members.select("cluster", "peer_gender").distinct()
+    centroids = cmap.join(radius, "cluster").join(gender, "cluster")
+    return members, centroids
+
+
+def approx_best_match(seekers: DataFrame, pool: DataFrame, cfg: Config = DEFAULT, probes: int = 3,
+                      tolerance: float = 0.05, depth: int = 2) -> DataFrame:
+    """(user_id, peer_id, score, above_threshold) with score >= exact best - ``tolerance``.
+
+    ``seekers`` is :func:`matching.seekers_with_vectors` output with a
+    ``matched`` array (:func:`matching.with_matched_peers`); ``pool`` is
+    :func:`matching.pool_members`.
+    """
+    spark = seekers.sparkSession
+    members, centroids = pool_clusters(pool, depth)
+    members = members.persist()
+    centroids = centroids.persist()
+    n_clusters = centroids.count()
+    cand = centroids if n_clusters > cfg.broadcast_pool_rows else F.broadcast(centroids)
+    wanted = spark.createDataFrame(list(cfg.allowed_pairs), "gender string, peer_gender string")
+    s = seekers.join(F.broadcast(wanted), "gender")
+    est = (s.join(cand, "peer_gender")
+           .select("user_id", "cluster", "radius",
+                   F.when(F.col("norm") == 0, F.lit(0.0)).otherwise(M.dot("vector", "centroid") / F.col("norm")).alias("est")))
+    est = est.withColumn("ub", F.col("est") + F.col("radius")).persist()
+
+    def exact(probe: DataFrame) -> DataFrame:
+        pairs = (probe.join(s, "user_id").join(members.drop("peer_gender"), "cluster")
+                 .where(F.col("user_id") != F.col("peer_id")))
+        return M.score(M.without_matched(pairs)).select("user_id", "peer_id", "score")
+
+    w = Window.partitionBy("user_id").orderBy(F.col("est").desc(), F.col("cluster"))
+    first = est.withColumn("r", F.row_number().over(w)).where(F.col("r") <= probes).select("user_id", "cluster")
+    s1 = exact(first).persist()
+    b1 = M.best_per_seeker(s1, cfg).select("user_id", F.col("score").alias("b1"))
+    # Clusters that could still beat the first answer by more than the tolerance.
+    rest = (est.join(first, ["user_id", "cluster"], "left_anti").join(b1, "user_id", "left")
+            .where(F.col("ub") > F.coalesce("b1", F.lit(-1.0)) + tolerance).select("user_id", "cluster"))
+    best = M.best_per_seeker(s1.unionByName(exact(rest)), cfg)
+    return M.with_threshold(best, cfg)
