@@ -83,6 +83,9 @@ class Config:
     broadcast_pool_rows: int = 2_000_000
     # Pool rows per block when the pool is too large to broadcast.
     pool_block_rows: int = 200_000
+    # Largest pool tag vocabulary scored with unrolled dense columns; a larger
+    # vocabulary falls back to sparse map arithmetic.
+    dense_vocab_max: int = 64
     # Time bucket that splits a heavy user's history for running counts.
     ordinal_bucket: str = "hour"
     extra: dict = field(default_factory=dict)

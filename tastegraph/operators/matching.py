@@ -41,6 +41,28 @@ def dot(seeker: Column | str, peer: Column | str) -> Column:
         lambda acc, e: acc + F.coalesce(F.try_element_at(s, e["key"]), F.lit(0.0)) * e["value"])
 
 
+def pool_vocabulary(pool: DataFrame, cfg: Config = DEFAULT) -> list[str] | None:
+    """Sorted distinct tags of the pool's vectors, or None when there are more than the dense cap.
+
+    At most ``dense_vocab_max + 1`` rows reach the driver.
+    """
+    keys = pool.select(F.explode(F.map_keys("peer_vector")).alias("k")).distinct()
+    got = [r.k for r in keys.limit(cfg.dense_vocab_max + 1).collect()]
+    return None if len(got) > cfg.dense_vocab_max else sorted(got)
+
+
+def _dense(df: DataFrame, map_col: str, prefix: str, vocab: list[str]) -> DataFrame:
+    return df.select("*", *[F.coalesce(F.try_element_at(F.col(map_col), F.lit(t)), F.lit(0.0)).alias(f"{prefix}{i}")
+                            for i, t in enumerate(vocab)])
+
+
+def _dense_dot(n: int) -> Column:
+    acc = F.lit(0.0)
+    for i in range(n):
+        acc = acc + F.col(f"_s{i}") * F.col(f"_p{i}")
+    return acc
+
+
 def cosine(seeker: Column | str, peer: Column | str, seeker_norm: Column | str, peer_norm: Column | str) -> Column:
     """Cosine similarity from precomputed norms; 0 when either norm is 0."""
     ns = F.col(seeker_norm) if isinstance(seeker_norm, str) else seeker_norm
@@ -86,15 +108,22 @@ def _wanted(spark: SparkSession, cfg: Config) -> DataFrame:
 
 
 def pool_pairs(seekers: DataFrame, pool: DataFrame, cfg: Config = DEFAULT,
-               pool_rows: int | None = None) -> DataFrame:
+               pool_rows: int | None = None, dense: bool = True) -> DataFrame:
     """All (seeker, pool member) rows of allowed genders, not the seeker itself.
 
     ``seekers`` has user_id and gender; ``pool`` is :func:`pool_members`.
     ``pool_rows`` is the pool's row count when known; otherwise it is counted
-    here, because the join strategy depends on it.
+    here, because the join strategy depends on it. With ``dense`` and a small
+    pool vocabulary, both sides carry one weight column per pool tag
+    (extracted once per row, not per pair), which :func:`score` multiplies
+    inside generated code.
     """
     spark = seekers.sparkSession
     s = seekers.join(F.broadcast(_wanted(spark, cfg)), "gender")  # a handful of literal rows
+    vocab = pool_vocabulary(pool, cfg) if dense else None
+    if vocab is not None and "vector" in s.columns:
+        s = _dense(s, "vector", "_s", vocab)
+        pool = _dense(pool, "peer_vector", "_p", vocab)
     if pool_rows is None:
         pool_rows = pool.count()
     if pool_rows <= cfg.broadcast_pool_rows:
@@ -152,7 +181,18 @@ def seekers_with_vectors(users: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def score(pairs: DataFrame) -> DataFrame:
-    """Add ``score`` to (vector, norm, peer_vector, peer_norm) pairs."""
+    """Add ``score`` to (vector, norm, peer_vector, peer_norm) pairs.
+
+    Uses the dense weight columns when :func:`pool_pairs` added them; both
+    forms add the same products in tag order, so they give identical doubles.
+    """
+    n = sum(1 for c in pairs.columns if c.startswith("_p") and c[2:].isdigit())
+    if n:
+        d = _dense_dot(n)
+        ns, np_ = F.col("norm"), F.col("peer_norm")
+        sc = F.when((ns == 0) | (np_ == 0), F.lit(0.0)).otherwise(d / (ns * np_))
+        tmp = [c for c in pairs.columns if (c.startswith("_p") or c.startswith("_s")) and c[2:].isdigit()]
+        return pairs.withColumn("score", sc).drop(*tmp)
     return pairs.withColumn("score", cosine("vector", "peer_vector", "norm", "peer_norm"))
 
 

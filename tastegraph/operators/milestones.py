@@ -170,11 +170,13 @@ def milestone_matches(users: DataFrame, milestone_vecs: DataFrame, matches: Data
                     F.array().cast("array<struct<milestone:bigint,peer_id:string,score:double>>").alias("out"))
 
     def step(acc, m):
-        free = F.filter(m["cands"], lambda c: ~F.array_contains(acc["picked"], c["peer_id"]))
-        pick = F.try_element_at(free, F.lit(1))
-        return F.when(pick.isNull(), acc).otherwise(F.struct(
-            F.array_append(acc["picked"], pick["peer_id"]).alias("picked"),
-            F.array_append(acc["out"], F.struct(m["milestone"].alias("milestone"), pick["peer_id"].alias("peer_id"),
+        # array_except hashes the picked ids, so each milestone costs the length of its lists.
+        free = F.array_except(F.transform(m["cands"], lambda c: c["peer_id"]), acc["picked"])
+        pick_id = F.try_element_at(free, F.lit(1))
+        pick = F.try_element_at(F.filter(m["cands"], lambda c: c["peer_id"] == pick_id), F.lit(1))
+        return F.when(pick_id.isNull(), acc).otherwise(F.struct(
+            F.array_append(acc["picked"], pick_id).alias("picked"),
+            F.array_append(acc["out"], F.struct(m["milestone"].alias("milestone"), pick_id.alias("peer_id"),
                                                 pick["score"].alias("score"))).alias("out")))
 
     folded = per_user.select("user_id", F.aggregate("ms", init, step)["out"].alias("out"))
