@@ -88,3 +88,23 @@ def calibration_progress(spark: SparkSession, base: str, cfg: Config = DEFAULT)
     p = progress_fields("swipes", cfg.milestone_every)
     return x.select("user_id", "swipes", p["progress"].alias("progress"),
                     p["next_milestone"].cast("long").alias("next_milestone"), p["phase"].alias("phase"))
+
+
+# Reference SQL (DuckDB) over tables registered under their names.
+SWIPE_MILESTONES_SQL = """SELECT id, user_id, n, CAST(floor(n / 20) AS BIGINT) AS milestone, n % 20 = 0 AS fires, n >= 20 AS ready
+FROM (SELECT id, user_id, row_number() OVER (PARTITION BY user_id ORDER BY created_at, id) AS n FROM swipes)"""
+
+DUE_FOR_MATCH_SQL = """WITH c AS (SELECT user_id, count(*) // 20 AS top FROM swipes GROUP BY user_id),
+e AS (SELECT user1_id AS user_id FROM matches UNION ALL SELECT user2_id FROM matches),
+mc AS (SELECT user_id, count(*) AS n FROM e GROUP BY user_id),
+r AS (SELECT u.id AS user_id, c.top, CAST(coalesce(mc.n, 0) AS BIGINT) AS match_count
+      FROM users u JOIN c ON c.user_id = u.id LEFT JOIN mc ON mc.user_id = u.id WHERE NOT u.is_demo_profile)
+SELECT user_id, CAST(k AS BIGINT) AS milestone, match_count
+FROM r, range(1, r.top + 1) t(k) WHERE k > match_count"""
+
+CALIBRATION_PROGRESS_SQL = """SELECT user_id, swipes,
+  CASE WHEN swipes > 0 AND swipes % 20 = 0 THEN 100.0 ELSE (swipes % 20) / 20.0 * 100.0 END AS progress,
+  CAST((swipes // 20 + 1) * 20 AS BIGINT) AS next_milestone,
+  CASE WHEN swipes < 20 THEN 'Calibration 1' ELSE 'Refinement ' || CAST(swipes // 20 AS VARCHAR) END AS phase
+FROM (SELECT u.id AS user_id, CAST(count(s.id) AS BIGINT) AS swipes FROM users u LEFT JOIN swipes s ON s.user_id = u.id
+      GROUP BY u.id)"""

@@ -46,3 +46,36 @@ def test_milestone_match_laws(spark):
     for user, rs in by_user.items():
         peers = [r.peer_id for r in rs]
         assert len(peers) == len(set(peers)), user
+
+
+TITLES = {"chaos_goblin": "Chaos Goblin", "soft_meme_lord": "Soft Meme Lord",
+          "dark_humor_wizard": "Dark Humor Wizard", "wholesome_bean": "Wholesome Bean"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_store_and_stale_profiles_equal_model(spark, folder):
+    base = os.path.join(DATA_DIR, folder)
+    mv = model.milestone_vectors(base)
+    latest = {}
+    for (user, k), (_, vec, arch) in mv.items():
+        if k > latest.get(user, (0,))[0]:
+            latest[user] = (k, vec, arch)
+    stored = {u["id"]: u for u in model.load(base, "users")}
+    for r in milestones.store_profiles(spark, base).collect():
+        if r.id in latest:
+            _, vec, arch = latest[r.id]
+            assert set(r.personality_vector) == set(vec)
+            assert all(math.isclose(r.personality_vector[k], vec[k], abs_tol=1e-12) for k in vec)
+            assert r.archetype == TITLES[arch]
+        else:
+            assert r.archetype == stored[r.id]["archetype"]
+    got = {r.user_id: r for r in milestones.stale_profiles(spark, base).collect()}
+    assert set(got) == {u for u in latest if u in stored}
+    for u, r in got.items():
+        _, vec, arch = latest[u]
+        assert r.current_title == TITLES[arch]
+        assert r.title_stale == (stored[u]["archetype"] != TITLES[arch])
+        sv = stored[u]["personality_vector"]
+        sv = dict(sv) if sv is not None else None
+        want_stale = sv is None or set(sv) != set(vec) or any(abs(sv[k] - vec[k]) > 1e-9 for k in vec)
+        assert r.vector_stale == want_stale, u
