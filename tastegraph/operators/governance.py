@@ -107,32 +107,46 @@ def audit_constraints(users: DataFrame, memes: DataFrame, swipes: DataFrame, mat
     return out.distinct()
 
 
+def purge_flags(users: DataFrame, swipes: DataFrame, matches: DataFrame, messages: DataFrame
+                ) -> dict[str, DataFrame]:
+    """Each table with a ``_removed`` flag for a purge of accounts whose trimmed email is empty.
+
+    Removed: those accounts, their swipes, matches naming them on either
+    side, and messages of a removed match or sent by a removed account.
+    Flags come from left joins against the (deduplicated) removed keys, so
+    each table is read once.
+    """
+    gone = users.where(F.coalesce(F.length(utrim("email")) == 0, F.lit(True))).select("id").distinct()
+
+    def flag(df: DataFrame, col: str, keys: DataFrame, name: str) -> DataFrame:
+        k = keys.select(F.col("id").alias(col), F.lit(True).alias(name))
+        return df.join(k, col, "left")
+
+    u = flag(users, "id", gone, "_g").withColumn("_removed", F.coalesce("_g", F.lit(False))).drop("_g")
+    sw = flag(swipes, "user_id", gone, "_g").withColumn("_removed", F.coalesce("_g", F.lit(False))).drop("_g")
+    m = (flag(flag(matches, "user1_id", gone, "_g1"), "user2_id", gone, "_g2")
+         .withColumn("_removed", F.coalesce(F.col("_g1") | F.col("_g2"), F.col("_g1"), F.col("_g2"), F.lit(False)))
+         .drop("_g1", "_g2"))
+    removed_matches = m.where(F.col("_removed")).select("id").distinct()
+    g = (flag(flag(messages, "match_id", removed_matches, "_gm"), "sender_id", gone, "_gs")
+         .withColumn("_removed", F.coalesce("_gm", F.lit(False)) | F.coalesce("_gs", F.lit(False)))
+         .drop("_gm", "_gs"))
+    return {"users": u, "swipes": sw, "matches": m, "messages": g}
+
+
 def cascade_delete(users: DataFrame, swipes: DataFrame, matches: DataFrame, messages: DataFrame
                    ) -> dict[str, DataFrame]:
-    """Purge accounts whose trimmed email is empty, cascading to their rows.
+    """The kept rows of users, swipes, matches and messages after the purge."""
+    flagged = purge_flags(users, swipes, matches, messages)
+    return {k: v.where(~F.col("_removed")).drop("_removed") for k, v in flagged.items()}
 
-    Returns the kept rows of users, swipes, matches and messages. Removed:
-    those accounts, their swipes, matches naming them on either side, and
-    messages of a removed match or sent by a removed account.
-    """
-    gone = users.where(F.coalesce(F.length(utrim("email")) == 0, F.lit(True))).select("id")
-    kept_users = users.join(gone, "id", "left_anti")
-    kept_swipes = swipes.join(gone.select(F.col("id").alias("user_id")), "user_id", "left_anti")
-    kept_matches = (matches.join(gone.select(F.col("id").alias("user1_id")), "user1_id", "left_anti")
-                    .join(gone.select(F.col("id").alias("user2_id")), "user2_id", "left_anti"))
-    removed_matches = matches.select("id").join(kept_matches.select("id"), "id", "left_anti")
-    kept_messages = (messages.join(removed_matches.select(F.col("id").alias("match_id")), "match_id", "left_anti")
-                     .join(gone.select(F.col("id").alias("sender_id")), "sender_id", "left_anti"))
-    return {"users": kept_users, "swipes": kept_swipes, "matches": kept_matches, "messages": kept_messages}
-
-
-def purge_counts(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, removed, kept) from the tables before and after a purge."""
+
+def purge_counts(flagged: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, removed, kept), one aggregation per flagged table."""
     rows = None
     for name in ("users", "swipes", "matches", "messages"):
-        b = before[name].agg(F.count(F.lit(1)).alias("b"))
-        a = after[name].agg(F.count(F.lit(1)).alias("a"))
-        r = b.join(a).select(F.lit(name).alias("table_name"), (F.col("b") - F.col("a")).alias("removed"),
-                             F.col("a").alias("kept"))
+        r = flagged[name].agg(F.count_if(F.col("_removed")).alias("removed"),
+                              F.count_if(~F.col("_removed")).alias("kept"))
+        r = r.select(F.lit(name).alias("table_name"), "removed", "kept")
         rows = r if rows is None else rows.unionByName(r)
     return rows

@@ -31,19 +31,16 @@ def audit_constraints(spark: SparkSession, base: str) -> DataFrame:
 def cascade_delete(spark: SparkSession, base: str) -> DataFrame:
     """Row counts removed and kept by purging accounts without an email."""
     t = Tables(spark, base)
-    before = {"users": t.users(), "swipes": t.swipes(), "matches": t.matches(), "messages": t.messages()}
-    return G.purge_counts(before, G.cascade_delete(**before))
+    return G.purge_counts(G.purge_flags(t.users(), t.swipes(), t.matches(), t.messages()))
 
 
 def run_cascade_delete(spark: SparkSession, base: str, out_base: str) -> DataFrame:
     """Write the four purged tables under ``out_base``; returns the counts."""
     t = Tables(spark, base)
-    before = {"users": t.users(), "swipes": t.swipes(), "matches": t.matches(), "messages": t.messages()}
-    after = G.cascade_delete(**before)
-    for name, df in after.items():
+    kept = G.cascade_delete(t.users(), t.swipes(), t.matches(), t.messages())
+    for name, df in kept.items():
         write_snapshot(df, f"{out_base.rstrip('/')}/{name}.parquet")
-    written = {name: Tables(spark, out_base)(name) for name in after}
-    return G.purge_counts(before, written)
+    return G.purge_counts(G.purge_flags(t.users(), t.swipes(), t.matches(), t.messages()))
 
 
 # Reference SQL (DuckDB) over tables registered under their names.

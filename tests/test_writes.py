@@ -87,3 +87,21 @@ def test_record_messages_rerun_appends_nothing(spark, scratch):
     second = messaging.run_record_messages(spark, base, store, os.path.join(scratch, "s2"))
     assert second.where(F.col("status") == "accepted").count() == 0
     assert spark.read.parquet(store).count() == before + n_acc
+
+
+def test_cascade_delete_leaves_no_orphans(spark, scratch):
+    from tastegraph.plans import governance
+    base = os.path.join(DATA_DIR, "odd")
+    out = os.path.join(scratch, "purged")
+    counts = {r.table_name: (r.removed, r.kept) for r in governance.run_cascade_delete(spark, base, out).collect()}
+    t = Tables(spark, out)
+    users, swipes_, matches, messages = t.users(), t.swipes(), t.matches(), t.messages()
+    for name, df in (("users", users), ("swipes", swipes_), ("matches", matches), ("messages", messages)):
+        assert df.count() == counts[name][1]
+    gone = Tables(spark, base).users().join(users.select("id"), "id", "left_anti").select("id")
+    assert swipes_.join(gone.withColumnRenamed("id", "user_id"), "user_id", "left_semi").count() == 0
+    assert matches.join(gone.withColumnRenamed("id", "user1_id"), "user1_id", "left_semi").count() == 0
+    assert matches.join(gone.withColumnRenamed("id", "user2_id"), "user2_id", "left_semi").count() == 0
+    assert messages.join(gone.withColumnRenamed("id", "sender_id"), "sender_id", "left_semi").count() == 0
+    removed_m = Tables(spark, base).matches().join(matches.select("id"), "id", "left_anti").select(F.col("id").alias("match_id"))
+    assert messages.join(removed_m, "match_id", "left_semi").count() == 0
