@@ -150,8 +150,10 @@ def with_matched_peers(seekers: DataFrame, matches: DataFrame) -> DataFrame:
     filter run inside the join's stage instead of shuffling every pair for an
     anti-join.
     """
-    m = (match_edges(matches).groupBy("user_id")
-         .agg(F.collect_set("peer_id").alias("matched")))
+    # Only seekers' edges are gathered: a popular pool member's long list is never built.
+    m = (match_edges(matches).select("user_id", "peer_id")
+         .join(seekers.select("user_id"), "user_id", "left_semi")
+         .groupBy("user_id").agg(F.collect_set("peer_id").alias("matched")))
     return (seekers.join(m, "user_id", "left")
             .withColumn("matched", F.coalesce("matched", F.array().cast("array<string>"))))
 

@@ -141,8 +141,10 @@ def milestone_matches(users: DataFrame, milestone_vecs: DataFrame, matches: Data
     """
     seekers = users.where(~F.col("is_demo_profile") & F.col("gender").isin("male", "female")).select(
         F.col("id").alias("user_id"), "gender")
-    peers = (M.match_edges(matches).groupBy("user_id")
-             .agg(F.collect_set("peer_id").alias("matched")))
+    # Gather stored peers of seekers only, so a popular pool member's list is never built.
+    peers = (M.match_edges(matches).select("user_id", "peer_id")
+             .join(seekers.select("user_id"), "user_id", "left_semi")
+             .groupBy("user_id").agg(F.collect_set("peer_id").alias("matched")))
     mv = (milestone_vecs.where(F.size("vector") > 0).select("user_id", "milestone", "vector")
           .join(seekers, "user_id")
           .join(peers, "user_id", "left")
