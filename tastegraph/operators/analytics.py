@@ -160,3 +160,20 @@ def user_tag_affinity(users: DataFrame, swipes: DataFrame, memes: DataFrame, top
     w = Window.partitionBy("tag").orderBy(F.col("weight").desc(), F.col("user_id"))
     return (rows.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= top)
             .select("tag", F.col("pos").cast("int"), "user_id", "weight"))
+
+
+def archetype_pair_matches(users: DataFrame, matches: DataFrame) -> DataFrame:
+    """(regular_title, pool_title, matches, avg_score): stored matches by the two sides' cached titles.
+
+    Each stored match between a regular user and a pool profile counts once,
+    under the regular user's and the pool member's stored archetype titles
+    ('Unknown' when missing); shows which archetypes the matcher pairs.
+    """
+    u = users.select("id", "is_demo_profile", F.coalesce("archetype", F.lit("Unknown")).alias("title"))
+    a = u.select(F.col("id").alias("user1_id"), F.col("is_demo_profile").alias("d1"), F.col("title").alias("t1"))
+    b = u.select(F.col("id").alias("user2_id"), F.col("is_demo_profile").alias("d2"), F.col("title").alias("t2"))
+    j = matches.join(a, "user1_id").join(b, "user2_id").where(F.col("d1") != F.col("d2"))
+    regular = F.when(F.col("d1"), F.col("t2")).otherwise(F.col("t1"))
+    pool = F.when(F.col("d1"), F.col("t1")).otherwise(F.col("t2"))
+    return j.groupBy(regular.alias("regular_title"), pool.alias("pool_title")).agg(
+        F.count(F.lit(1)).alias("matches"), F.avg("compatibility_score").alias("avg_score"))

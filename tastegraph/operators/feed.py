@@ -79,3 +79,27 @@ def refill_queues(queue: DataFrame, fresh: DataFrame, short_max: int = 4) -> Dat
     w = Window.partitionBy("user_id").orderBy("o", "pos")
     return (q.unionByName(f).withColumn("pos", F.row_number().over(w))
             .select("user_id", "pos", "meme_id", "origin"))
+
+
+def feed_exhaustion(users: DataFrame, memes: DataFrame, swipes: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """(user_id, unseen_recent, unseen_older, starved) per users row.
+
+    Because the recent-items limit applies before swiped items are removed, a
+    user can get an empty feed while older items remain unseen; ``starved``
+    flags exactly that. Counts come from two aggregates over the user's
+    swipes (split by a broadcast of the bounded recent list) and one catalogue
+    count; no user-by-item product is formed.
+    """
+    recent = recent_items(memes, cfg).select("meme_id", F.lit(True).alias("_recent"))
+    n_recent = recent.agg(F.count(F.lit(1)).alias("nr"))
+    n_all = memes.agg(F.count(F.lit(1)).alias("na"))
+    known = swipes.select("user_id", "meme_id").distinct().join(
+        memes.select(F.col("id").alias("meme_id")), "meme_id", "left_semi")
+    per = (known.join(F.broadcast(recent), "meme_id", "left").groupBy("user_id")
+           .agg(F.count_if(F.col("_recent").isNotNull()).alias("sr"), F.count_if(F.col("_recent").isNull()).alias("so")))
+    u = (users.select(F.col("id").alias("user_id")).join(per, "user_id", "left")
+         .join(F.broadcast(n_recent.join(n_all)), how="left"))  # one row of two counts
+    unseen_recent = (F.col("nr") - F.coalesce("sr", F.lit(0))).cast("long")
+    unseen_older = (F.col("na") - F.col("nr") - F.coalesce("so", F.lit(0))).cast("long")
+    return u.select("user_id", unseen_recent.alias("unseen_recent"), unseen_older.alias("unseen_older"),
+                    ((unseen_recent == 0) & (unseen_older > 0)).alias("starved"))

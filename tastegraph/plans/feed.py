@@ -43,3 +43,20 @@ SELECT user_id, CAST(pos AS INTEGER) AS pos, meme_id FROM (
          row_number() OVER (PARTITION BY user_id ORDER BY md5('feed:' || user_id || ':' || meme_id), meme_id) AS pos
   FROM unseen)
 WHERE pos <= 10"""
+
+
+def feed_exhaustion(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: unseen recent and older items, and whether the feed is starved."""
+    t = Tables(spark, base)
+    return FD.feed_exhaustion(t.users("id"), t.memes("id", "created_at"), t.swipes("user_id", "meme_id"))
+
+
+FEED_EXHAUSTION_SQL = f"""WITH recent AS ({RECENT_ITEMS_SQL}),
+k AS (SELECT DISTINCT s.user_id, s.meme_id FROM swipes s WHERE s.meme_id IN (SELECT id FROM memes)),
+per AS (SELECT u.id AS user_id,
+               (SELECT count(*) FROM recent) - count(k.meme_id) FILTER (WHERE k.meme_id IN (SELECT meme_id FROM recent)) AS ur,
+               (SELECT count(*) FROM memes) - (SELECT count(*) FROM recent)
+                 - count(k.meme_id) FILTER (WHERE k.meme_id NOT IN (SELECT meme_id FROM recent)) AS uo
+        FROM users u LEFT JOIN k ON k.user_id = u.id GROUP BY u.id)
+SELECT user_id, CAST(ur AS BIGINT) AS unseen_recent, CAST(uo AS BIGINT) AS unseen_older, ur = 0 AND uo > 0 AS starved
+FROM per"""
