@@ -23,6 +23,7 @@ from pyspark.sql.window import Window
 
 from tastegraph.config import DEFAULT, Config
 from tastegraph.operators import matching as M
+from tastegraph.session import work_dir
 
 
 def pool_clusters(pool: DataFrame, depth: int = 2) -> tuple[DataFrame, DataFrame]:
@@ -67,8 +68,9 @@ def approx_best_match(seekers: DataFrame, pool: DataFrame, cfg: Config = DEFAULT
     """
     spark = seekers.sparkSession
     members, centroids = pool_clusters(pool, depth)
-    members = members.persist()
     centroids = centroids.persist()
+    held = [centroids]
+    # The centroid table is broadcast only after its row count is checked.
     n_clusters = centroids.count()
     cand = centroids if n_clusters > cfg.broadcast_pool_rows else F.broadcast(centroids)
     wanted = spark.createDataFrame(list(cfg.allowed_pairs), "gender string, peer_gender string")
@@ -76,7 +78,10 @@ def approx_best_match(seekers: DataFrame, pool: DataFrame, cfg: Config = DEFAULT
     est = (s.join(cand, "peer_gender")
            .select("user_id", "cluster", "radius",
                    F.when(F.col("norm") == 0, F.lit(0.0)).otherwise(M.dot("vector", "centroid") / F.col("norm")).alias("est")))
+    # Read twice (first probes, then the bound check), so it is kept until the result is written.
     est = est.withColumn("ub", F.col("est") + F.col("radius")).persist()
+    est.count()  # fill the cache once before both readers use it
+    held.append(est)
 
     def exact(probe: DataFrame) -> DataFrame:
         pairs = (probe.join(s, "user_id").join(members.drop("peer_gender"), "cluster")
@@ -86,9 +91,17 @@ def approx_best_match(seekers: DataFrame, pool: DataFrame, cfg: Config = DEFAULT
     w = Window.partitionBy("user_id").orderBy(F.col("est").desc(), F.col("cluster"))
     first = est.withColumn("r", F.row_number().over(w)).where(F.col("r") <= probes).select("user_id", "cluster")
     s1 = exact(first).persist()
+    s1.count()
+    held.append(s1)
     b1 = M.best_per_seeker(s1, cfg).select("user_id", F.col("score").alias("b1"))
     # Clusters that could still beat the first answer by more than the tolerance.
     rest = (est.join(first, ["user_id", "cluster"], "left_anti").join(b1, "user_id", "left")
             .where(F.col("ub") > F.coalesce("b1", F.lit(-1.0)) + tolerance).select("user_id", "cluster"))
-    best = M.best_per_seeker(s1.unionByName(exact(rest)), cfg)
-    return M.with_threshold(best, cfg)
+    best = M.with_threshold(M.best_per_seeker(s1.unionByName(exact(rest)), cfg), cfg)
+    # Write the (one row per seeker) result to a new folder under the shared checkpoint folder,
+    # then release the cached intermediates: the returned frame reads the written rows.
+    path = work_dir(spark, "approx_best_match")
+    best.write.parquet(path)
+    for h in held:
+        h.unpersist()
+    return spark.read.parquet(path)

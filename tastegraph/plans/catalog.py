@@ -87,3 +87,15 @@ FROM c"""
 DUPLICATE_IMAGES_SQL = """SELECT image_url, CAST(count(*) AS BIGINT) AS copies, first(id ORDER BY created_at, id) AS keep_id,
        count(DISTINCT coalesce(tags, chr(0) || 'null')) > 1 AS tags_differ
 FROM memes GROUP BY image_url HAVING count(*) > 1"""
+
+
+def run_ingest_curated(spark: SparkSession, uploads: DataFrame, memes_path: str, run_id: str = "") -> DataFrame:
+    """Validate curated uploads and append the accepted ones to the catalogue at ``memes_path``.
+
+    ``uploads`` has (id, url, tags_csv, category, created_at). Returns every
+    upload's validation; accepted rows get ids hashed from the upload id.
+    """
+    validated = C.validate_uploads(uploads.drop("created_at")).join(
+        uploads.select("id", "created_at"), "id", "left")
+    append_rows(C.accepted_uploads_as_items(validated, "created_at", run_id), memes_path)
+    return validated.drop("created_at")

@@ -108,3 +108,10 @@ CALIBRATION_PROGRESS_SQL = """SELECT user_id, swipes,
   CASE WHEN swipes < 20 THEN 'Calibration 1' ELSE 'Refinement ' || CAST(swipes // 20 AS VARCHAR) END AS phase
 FROM (SELECT u.id AS user_id, CAST(count(s.id) AS BIGINT) AS swipes FROM users u LEFT JOIN swipes s ON s.user_id = u.id
       GROUP BY u.id)"""
+
+
+def run_store_profiles(spark: SparkSession, base: str, users_out: str, cfg: Config = DEFAULT) -> None:
+    """Write the next users snapshot, with latest milestone vectors and titles, to ``users_out``."""
+    from tastegraph.sources.sinks import write_snapshot
+
+    write_snapshot(store_profiles(spark, base, cfg), users_out)
