@@ -78,9 +78,10 @@ class Config:
     score_decimals: int = SCORE_DECIMALS
     allowed_pairs: tuple = ALLOWED_PAIRS
     recent_items: int = RECENT_ITEMS
-    # Largest pool (rows) that the matcher ships to every task as a broadcast;
-    # a larger pool is joined in blocks instead.
-    broadcast_pool_rows: int = 2_000_000
+    # Largest estimated pool size (bytes) that the matcher ships to every task
+    # as a broadcast (a broadcast is assembled on the driver); a larger pool is
+    # joined in blocks instead.
+    broadcast_pool_bytes: int = 64 * 1024 * 1024
     # Pool rows per block when the pool is too large to broadcast.
     pool_block_rows: int = 200_000
     # Largest pool tag vocabulary scored with unrolled dense columns; a larger

@@ -70,9 +70,10 @@ def approx_best_match(seekers: DataFrame, pool: DataFrame, cfg: Config = DEFAULT
     members, centroids = pool_clusters(pool, depth)
     centroids = centroids.persist()
     held = [centroids]
-    # The centroid table is broadcast only after its row count is checked.
-    n_clusters = centroids.count()
-    cand = centroids if n_clusters > cfg.broadcast_pool_rows else F.broadcast(centroids)
+    # The centroid table is broadcast only after its size is checked.
+    c = centroids.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("centroid")).alias("e")).first()
+    est_bytes = int(c.n or 0) * 96 + int(c.e or 0) * 48
+    cand = centroids if est_bytes > cfg.broadcast_pool_bytes else F.broadcast(centroids)
     wanted = spark.createDataFrame(list(cfg.allowed_pairs), "gender string, peer_gender string")
     s = seekers.join(F.broadcast(wanted), "gender")
     est = (s.join(cand, "peer_gender")

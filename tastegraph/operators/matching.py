@@ -9,8 +9,8 @@ after rounding to 9 decimals, ties going to the smaller peer id. The 0.7
 threshold is only reported; it never changes the winner.
 
 The pool join is the quadratic step. The pool is shipped to every task as a
-broadcast only after its row count has been checked against
-``Config.broadcast_pool_rows``; a larger pool is split into blocks and joined
+broadcast only after its estimated size has been checked against
+``Config.broadcast_pool_bytes``; a larger pool is split into blocks and joined
 block by block with salted seekers, so no task sees more than one block of
 the pool and one slice of the seekers.
 """
@@ -107,32 +107,38 @@ def _wanted(spark: SparkSession, cfg: Config) -> DataFrame:
     return spark.createDataFrame(list(cfg.allowed_pairs), "gender string, peer_gender string")
 
 
-def pool_pairs(seekers: DataFrame, pool: DataFrame, cfg: Config = DEFAULT,
-               pool_rows: int | None = None, dense: bool = True) -> DataFrame:
+def pool_size(pool: DataFrame, vocab: list[str] | None) -> tuple[int, int]:
+    """(rows, estimated bytes) of the pool as shipped to the pair join, from one aggregate job."""
+    r = pool.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("peer_vector")).alias("e")).first()
+    rows, entries = int(r.n or 0), int(r.e or 0)
+    # Per row: id, gender and norm (~80 bytes), map entries (~48 bytes each), dense weights.
+    return rows, rows * (80 + 8 * len(vocab or ())) + entries * 48
+
+
+def pool_pairs(seekers: DataFrame, pool: DataFrame, cfg: Config = DEFAULT, dense: bool = True) -> DataFrame:
     """All (seeker, pool member) rows of allowed genders, not the seeker itself.
 
-    ``seekers`` has user_id and gender; ``pool`` is :func:`pool_members`.
-    ``pool_rows`` is the pool's row count when known; otherwise it is counted
-    here, because the join strategy depends on it. With ``dense`` and a small
-    pool vocabulary, both sides carry one weight column per pool tag
-    (extracted once per row, not per pair), which :func:`score` multiplies
-    inside generated code.
+    ``seekers`` has user_id and gender; ``pool`` is :func:`pool_members`. The
+    pool's size is measured first, because the join strategy depends on it:
+    at most ``Config.broadcast_pool_bytes`` it is broadcast, otherwise it is
+    split into blocks. With ``dense`` and a small pool vocabulary, both sides
+    carry one weight column per pool tag (extracted once per row, not per
+    pair), which :func:`score` multiplies inside generated code.
     """
     spark = seekers.sparkSession
     s = seekers.join(F.broadcast(_wanted(spark, cfg)), "gender")  # a handful of literal rows
     vocab = pool_vocabulary(pool, cfg) if dense else None
+    rows, nbytes = pool_size(pool, vocab)
     if vocab is not None and "vector" in s.columns:
         s = _dense(s, "vector", "_s", vocab)
         pool = _dense(pool, "peer_vector", "_p", vocab)
-    if pool_rows is None:
-        pool_rows = pool.count()
-    if pool_rows <= cfg.broadcast_pool_rows:
+    if nbytes <= cfg.broadcast_pool_bytes:
         pairs = s.join(F.broadcast(pool), "peer_gender")
     else:
         # Pool split into blocks; seekers hashed into salts. Each seeker row is
         # replicated once per block and each pool row once per salt, so every
         # (gender, block, salt) task pairs one seeker slice with one pool block.
-        blocks = max(1, math.ceil(pool_rows / cfg.pool_block_rows))
+        blocks = max(1, math.ceil(rows / cfg.pool_block_rows))
         parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         salts = max(1, math.ceil(parts / (2 * blocks)))
         pb = (pool.withColumn("block", F.pmod(F.xxhash64("peer_id"), F.lit(blocks)))

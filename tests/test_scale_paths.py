@@ -18,9 +18,9 @@ from tastegraph.operators import milestones as MS
 from tests.compare import assert_same
 from tests.conftest import DATA_DIR
 
-BLOCKED = dataclasses.replace(DEFAULT, broadcast_pool_rows=10, pool_block_rows=7)
+BLOCKED = dataclasses.replace(DEFAULT, broadcast_pool_bytes=1000, pool_block_rows=7)
 SPARSE = dataclasses.replace(DEFAULT, dense_vocab_max=0)
-BOTH = dataclasses.replace(DEFAULT, broadcast_pool_rows=10, pool_block_rows=7, dense_vocab_max=0)
+BOTH = dataclasses.replace(DEFAULT, broadcast_pool_bytes=1000, pool_block_rows=7, dense_vocab_max=0)
 
 
 @pytest.mark.parametrize("cfg", [BLOCKED, SPARSE, BOTH], ids=["blocked", "sparse", "blocked_sparse"])
@@ -32,6 +32,15 @@ def test_matching_paths_agree(spark, cfg, job):
     assert_same(job(spark, base, cfg), want, tol=1e-12)
 
 
+@pytest.mark.parametrize("cfg", [BLOCKED, SPARSE], ids=["blocked", "sparse"])
+def test_approx_paths_within_error(spark, cfg):
+    base = os.path.join(DATA_DIR, "odd")
+    exact = {r.user_id: r.score for r in matching.best_match(spark, base).collect()}
+    got = {r.user_id: r.score for r in matching.approx_best_match(spark, base, cfg).collect()}
+    assert set(got) == set(exact)
+    assert all(got[u] >= exact[u] - 0.05 - 1e-12 for u in got)
+
+
 @pytest.mark.parametrize("cfg", [BLOCKED, SPARSE], ids=["blocked", "sparse"])
 def test_milestone_matches_paths_agree(spark, cfg):
     base = os.path.join(DATA_DIR, "odd")
