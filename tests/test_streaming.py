@@ -162,3 +162,30 @@ def test_stream_listing_ingest_equals_batch(spark, scratch):
     cols = ["image_url", "tags", "category", "created_at"]
     assert_same(got.select(*cols), [tuple(r) for r in want.select(*cols).collect()])
     assert got.select("id").distinct().count() == got.count()
+
+
+def test_stream_profiles_single_batch_equals_batch_job(spark, scratch):
+    from tastegraph.plans import swipes as batch_swipes
+    out = os.path.join(scratch, "out")
+    t = Tables(spark, BASE)
+    q = SS.start_profiles(spark, os.path.join(BASE, "swipe_attempts.parquet"), t.swipes(), t.users(),
+                          t.memes("id", "tags"), t.matches(), out)
+    run_until_caught_up(q)
+    want = [tuple(r) for r in batch_swipes.milestone_refresh(spark, BASE).collect()]
+    assert_same(SS.profiles_result(spark, out), want)
+
+
+def test_stream_profiles_restart_keeps_match_laws(spark, scratch):
+    landed, paths = land(spark, scratch, "swipe_attempts", "created_at")
+    out = os.path.join(scratch, "out")
+    t = Tables(spark, BASE)
+    run_twice(lambda m: SS.start_profiles(spark, landed, t.swipes(), t.users(), t.memes("id", "tags"), t.matches(),
+                                          out, max_files_per_trigger=m), landed, paths)
+    res = SS.profiles_result(spark, out)
+    assert res.count() > 0
+    assert res.groupBy("user_id", "milestone").count().where("count > 1").count() == 0
+    assert res.groupBy("user_id", "peer_id").count().where("count > 1").count() == 0
+    stored = t.matches()
+    edges = stored.select(F.col("user1_id").alias("user_id"), F.col("user2_id").alias("peer_id")).unionByName(
+        stored.select(F.col("user2_id").alias("user_id"), F.col("user1_id").alias("peer_id")))
+    assert res.join(edges, ["user_id", "peer_id"], "left_semi").count() == 0
