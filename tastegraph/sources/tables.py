@@ -154,14 +154,6 @@ def scan_table(spark: SparkSession, base: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
-def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files of table ``name`` as a stream with its declared schema."""
-    r = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(path)
-
-
 def empty_vector() -> Column:
     """An empty tag-to-weight map."""
     return F.create_map().cast(VECTOR)
