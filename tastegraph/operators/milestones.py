@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from tastegraph.config import DEFAULT, Config
 from tastegraph.functions.archetype import archetype_id
 from tastegraph.operators import matching as M
-from tastegraph.operators.ordering import running_ordinal
+from tastegraph.operators.ordering import running_ordinal, running_totals
 from tastegraph.operators.taste import meme_tag_lists, pack_vectors
 from tastegraph.sources.tables import empty_vector
 
@@ -75,12 +75,11 @@ def milestone_vectors(swipes: DataFrame, memes: DataFrame, cfg: Config = DEFAULT
         "user_id", (F.col("n") / e).cast("long").alias("milestone"), F.col("created_at").alias("fired_at"))
 
     blocks = _block_tag_counts(o, memes, cfg).join(tops, "user_id").where(F.col("block") <= F.col("top"))
-    w = Window.partitionBy("user_id", "tag").orderBy("block")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    cum = blocks.select(
-        "user_id", "tag", "block",
-        F.sum("likes").over(upto).alias("likes"), F.sum("dislikes").over(upto).alias("dislikes"),
-        F.coalesce(F.lead("block").over(w) - 1, F.col("top")).alias("last"))
+    # Cumulative counts per (user, tag) over blocks, split into spans of blocks so a heavy
+    # user's tag never sits whole in one task; each value holds until the tag's next block.
+    cum = running_totals(blocks, ["user_id", "tag"], "block", ["likes", "dislikes"], next_name="next_block")
+    cum = cum.select("user_id", "tag", "block", "likes", "dislikes",
+                     F.coalesce(F.col("next_block") - 1, F.col("top")).alias("last"))
     per_k = cum.select("user_id", "tag", "likes", "dislikes",
                        F.explode(F.sequence("block", "last")).alias("milestone"))
     vec = pack_vectors(per_k, keys=("user_id", "milestone"), cfg=cfg)

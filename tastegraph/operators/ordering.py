@@ -33,3 +33,30 @@ def running_ordinal(df: DataFrame, keys: list[str], ts: str, tie: str, name: str
     return (x.join(offsets, [*keys, b])
             .withColumn(name, (F.col("_off") + F.row_number().over(within)).cast("long"))
             .drop(b, "_off"))
+
+
+def running_totals(df: DataFrame, keys: list[str], order: str, cols: list[str], span: int = 512,
+                   next_name: str = "next_order") -> DataFrame:
+    """Replace ``cols`` by their running totals per key in ``order``, and add the next order value.
+
+    ``order`` is an integer column unique within each key. Rows are grouped
+    into spans of ``span`` consecutive order values: span totals are combined
+    map-side, a window over a key's spans (one row per span) gives each span
+    its starting offset and the first order value of the following span, and
+    the running sum and next value inside a span come from a window over that
+    span alone. The largest task holds one span of one key.
+    """
+    sp = "_span"
+    x = df.withColumn(sp, F.floor(F.col(order) / F.lit(span)).cast("long"))
+    tot = x.groupBy(*keys, sp).agg(*[F.sum(c).alias(f"_t_{c}") for c in cols], F.min(order).alias("_first"))
+    over = Window.partitionBy(*keys).orderBy(sp)
+    before = over.rowsBetween(Window.unboundedPreceding, -1)
+    offs = tot.select(*keys, sp, *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in cols],
+                      F.lead("_first").over(over).alias("_next_span_first"))
+    within = Window.partitionBy(*keys, sp).orderBy(order)
+    upto = within.rowsBetween(Window.unboundedPreceding, 0)
+    j = x.join(offs, [*keys, sp])
+    out = j.select(*[c for c in df.columns if c not in cols],
+                   *[(F.col(f"_o_{c}") + F.sum(c).over(upto)).alias(c) for c in cols],
+                   F.coalesce(F.lead(order).over(within), F.col("_next_span_first")).alias(next_name))
+    return out

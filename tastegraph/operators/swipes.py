@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tastegraph.config import DEFAULT, Config
 from tastegraph.functions.text import stable_uuid
@@ -28,13 +27,17 @@ def swipe_status(attempts: DataFrame, swipes: DataFrame, users: DataFrame, memes
               .distinct().withColumn("_s", F.lit(True)))
     j = (a.join(u, "user_id", "left").join(m, "meme_id", "left").join(stored, ["user_id", "meme_id"], "left")
          .withColumn("_v", valid))
-    ok = F.col("_v") & F.col("_u").isNotNull() & F.col("_m").isNotNull()
-    # Rank the valid, known requests of each pair; the first one wins unless the pair is stored.
-    w = Window.partitionBy("user_id", "meme_id", "_ok").orderBy("created_at", "id")
-    j = j.withColumn("_ok", ok).withColumn("_r", F.row_number().over(w))
+    j = j.withColumn("_ok", F.col("_v") & F.col("_u").isNotNull() & F.col("_m").isNotNull())
+    # The first valid, known request of each unstored pair wins. A grouped min is combined
+    # map-side, so a pair with very many requests never lands whole in one task; the winning
+    # ids are joined back by id.
+    winners = (j.where(F.col("_ok") & F.col("_s").isNull())
+               .groupBy("user_id", "meme_id").agg(F.min(F.struct("created_at", "id")).alias("w"))
+               .select(F.col("w.id").alias("id"), F.lit(True).alias("_win")))
+    j = j.join(winners, "id", "left")
     status = (F.when(~F.col("_v"), "invalid")
               .when(~F.col("_ok"), "unknown")
-              .when(F.col("_s").isNotNull() | (F.col("_r") > 1), "duplicate")
+              .when(F.col("_win").isNull(), "duplicate")
               .otherwise("accepted"))
     return j.select("id", "user_id", "meme_id", "swipe_type", "created_at", status.alias("status"))
 

@@ -55,3 +55,21 @@ def test_running_ordinal_does_not_depend_on_bucket(spark, bucket):
     sw = Tables(spark, base).swipes("id", "user_id", "created_at")
     want = [tuple(r) for r in MS.swipe_milestones(sw).collect()]
     assert_same(MS.swipe_milestones(sw, cfg), want)
+
+
+@pytest.mark.parametrize("span", [1, 2, 3, 1000])
+def test_running_totals_do_not_depend_on_span(spark, span):
+    from tastegraph.operators.ordering import running_totals
+    rows = [("a", "t", b, b % 3, 1) for b in (1, 2, 3, 5, 8, 9, 10, 40)] + [("b", "t", 7, 2, 0), ("a", "u", 2, 1, 1)]
+    df = spark.createDataFrame(rows, "user_id string, tag string, block long, likes long, dislikes long")
+    got = sorted(tuple(r) for r in running_totals(df, ["user_id", "tag"], "block", ["likes", "dislikes"], span=span,
+                                                  next_name="nxt").select("user_id", "tag", "block", "likes",
+                                                                          "dislikes", "nxt").collect())
+    want = []
+    for key in sorted({(u, t) for u, t, *_ in rows}):
+        seq = sorted(r for r in rows if (r[0], r[1]) == key)
+        cl = cd = 0
+        for i, (u, t, b, l_, d) in enumerate(seq):
+            cl, cd = cl + l_, cd + d
+            want.append((u, t, b, cl, cd, seq[i + 1][2] if i + 1 < len(seq) else None))
+    assert got == sorted(want)
