@@ -60,3 +60,26 @@ def running_totals(df: DataFrame, keys: list[str], order: str, cols: list[str],
                    *[(F.col(f"_o_{c}") + F.sum(c).over(upto)).alias(c) for c in cols],
                    F.coalesce(F.lead(order).over(within), F.col("_next_span_first")).alias(next_name))
     return out
+
+
+def running_last(df: DataFrame, keys: list[str], ts: str, tie: str, cols: list[str],
+                 bucket: str = "hour") -> DataFrame:
+    """Replace each of ``cols`` by its last non-null value so far within the key.
+
+    Rows are ordered by ``ts`` then ``tie``. The last value of each column in
+    every (key, ``bucket`` of ``ts``) is found with a map-side combined
+    ``max_by``, carried across a key's buckets by a small window (one row per
+    bucket), and completed by a window over the rows of one bucket, so the
+    largest task holds one bucket of one key.
+    """
+    b = "_bucket"
+    x = df.withColumn(b, F.date_trunc(bucket, F.col(ts)))
+    order = F.struct(F.col(ts), F.col(tie))
+    per = x.groupBy(*keys, b).agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(f"_l_{c}") for c in cols])
+    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per.select(*keys, b, *[F.last(f"_l_{c}", ignorenulls=True).over(before).alias(f"_c_{c}") for c in cols])
+    upto = Window.partitionBy(*keys, b).orderBy(F.col(ts), F.col(tie)).rowsBetween(Window.unboundedPreceding, 0)
+    j = x.join(carried, [*keys, b])
+    return j.select(*[c for c in df.columns if c not in cols],
+                    *[F.coalesce(F.last(c, ignorenulls=True).over(upto), F.col(f"_c_{c}")).alias(c) for c in cols])

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tastegraph.functions.archetype import archetype_id
 from tastegraph.functions.profile_fields import display_label, masked_email
 from tastegraph.functions.text import stable_uuid, utrim
+from tastegraph.operators.ordering import running_last
 from tastegraph.sources.tables import USERS, VECTOR, empty_vector
 
 USER_COLUMNS = [f.name for f in USERS.fields]
@@ -139,12 +139,12 @@ def patch_profiles(patches: DataFrame, users: DataFrame) -> tuple[DataFrame, Dat
     x = x.select("id", "user_id", "created_at", "status", "g0", "a0", "d0", "v0", "c0",
                  set_gender.alias("sg"), set_age.alias("sa"), set_name.alias("sn"), set_avatar.alias("sv"))
 
-    upto = (Window.partitionBy("user_id").orderBy("created_at", "id")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Each field's latest set value up to every patch, split by hour so a user with very many
+    # patches never sits whole in one task; a null struct means the patch leaves the field alone.
+    x = running_last(x, ["user_id"], "created_at", "id", ["sg", "sa", "sn", "sv"])
 
     def merged(s, stored):
-        last = F.last(s, ignorenulls=True).over(upto)
-        return F.when(last.isNotNull(), last["x"]).otherwise(F.col(stored))
+        return F.when(F.col(s).isNotNull(), F.col(s)["x"]).otherwise(F.col(stored))
 
     x = x.select("id", "user_id", "created_at", "status",
                  merged("sg", "g0").alias("gender"), merged("sa", "a0").alias("age"),

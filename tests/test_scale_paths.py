@@ -73,3 +73,21 @@ def test_running_totals_do_not_depend_on_span(spark, span):
             cl, cd = cl + l_, cd + d
             want.append((u, t, b, cl, cd, seq[i + 1][2] if i + 1 < len(seq) else None))
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("bucket", ["second", "hour", "year"])
+def test_running_last_does_not_depend_on_bucket(spark, bucket):
+    import datetime as dt
+    from tastegraph.operators.ordering import running_last
+    t0 = dt.datetime(2026, 1, 1)
+    vals = [("a", 0, "x"), ("a", 1, None), ("a", 3600, None), ("a", 3601, "y"), ("a", 7300, None),
+            ("a", 90000, None), ("b", 5, None), ("b", 6, "z"), ("a", 90000, "w")]
+    rows = [(u, t0 + dt.timedelta(seconds=s), f"{i:02d}", v) for i, (u, s, v) in enumerate(vals)]
+    df = spark.createDataFrame(rows, "user_id string, ts timestamp, id string, v string")
+    got = {r.id: r.v for r in running_last(df, ["user_id"], "ts", "id", ["v"], bucket=bucket).collect()}
+    want, last = {}, {}
+    for u, ts, i, v in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        if v is not None:
+            last[u] = v
+        want[i] = last.get(u)
+    assert got == want
