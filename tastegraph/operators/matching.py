@@ -205,6 +205,7 @@ def score(pairs: DataFrame) -> DataFrame:
 
 
 def with_threshold(df: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Add ``above_threshold``: the score is at least the match threshold (reported only)."""
     return df.withColumn("above_threshold", F.col("score") >= F.lit(cfg.match_threshold))
 
 

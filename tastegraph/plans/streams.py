@@ -21,6 +21,7 @@ from tastegraph.streaming.common import run_until_caught_up
 
 
 def stream_moderation(spark: SparkSession, base: str) -> DataFrame:
+    """Route streamed message requests to accepted and quarantined sinks; returns every routed request."""
     out = work_dir(spark, "stream_moderation")
     t = Tables(spark, base)
     run_until_caught_up(SM.start_moderation(spark, table_path(base, "message_attempts"), t.matches(), out))
@@ -28,6 +29,7 @@ def stream_moderation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_threads(spark: SparkSession, base: str) -> DataFrame:
+    """Follow accepted message inserts on top of the stored messages; returns the threads."""
     out = work_dir(spark, "stream_threads")
     t = Tables(spark, base)
     stored, matches = t.messages(), t.matches()
@@ -36,6 +38,7 @@ def stream_threads(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_inbox(spark: SparkSession, base: str) -> DataFrame:
+    """Keep every match's last message current as inserts stream in; returns the last messages."""
     out = work_dir(spark, "stream_inbox")
     t = Tables(spark, base)
     stored, matches = t.messages(), t.matches()
@@ -44,12 +47,14 @@ def stream_inbox(spark: SparkSession, base: str) -> DataFrame:
 
 
 def typing_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Typing intervals per match and user from streamed typing signals."""
     out = work_dir(spark, "typing_sessions")
     run_until_caught_up(ST.start_typing_sessions(spark, table_path(base, "typing_events"), out))
     return ST.sessions_result(spark, out)
 
 
 def stream_swipe_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Accept streamed swipe requests, first arrival per pair winning; returns every request's status."""
     out = work_dir(spark, "stream_swipe_ingest")
     t = Tables(spark, base)
     run_until_caught_up(SS.start_swipe_ingest(spark, table_path(base, "swipe_attempts"), t.swipes(), t.users("id"),
@@ -58,6 +63,7 @@ def stream_swipe_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_swipe_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Running swipe count and milestone per user as requests stream in."""
     out = work_dir(spark, "stream_swipe_counts")
     t = Tables(spark, base)
     run_until_caught_up(SS.start_swipe_counts(spark, table_path(base, "swipe_attempts"), t.swipes(), t.users("id"),
@@ -66,6 +72,7 @@ def stream_swipe_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Count-triggered profile refresh over streamed swipe requests; returns the matches it added."""
     out = work_dir(spark, "stream_profiles")
     t = Tables(spark, base)
     run_until_caught_up(SS.start_profiles(spark, table_path(base, "swipe_attempts"), t.swipes(), t.users(),
@@ -74,12 +81,14 @@ def stream_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_listing_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest landed feed pages as they arrive; returns the appended catalogue rows."""
     out = work_dir(spark, "stream_listing_ingest")
     run_until_caught_up(SC.start_listing_ingest(spark, table_path(base, "listings"), out))
     return SC.listing_ingest_result(spark, out)
 
 
 def stream_signups(spark: SparkSession, base: str) -> DataFrame:
+    """Provision profiles for streamed signups; returns each signup id's status."""
     out = work_dir(spark, "stream_signups")
     t = Tables(spark, base)
     run_until_caught_up(SP.start_signups(spark, table_path(base, "signups"), t.users("id"), out))

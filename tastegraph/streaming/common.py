@@ -45,6 +45,7 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 
 def batch_path(folder: str, batch_id: int) -> str:
+    """Folder of one micro-batch's output under ``folder``."""
     return f"{folder.rstrip('/')}/batch={batch_id}"
 
 
