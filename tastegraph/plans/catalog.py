@@ -49,7 +49,7 @@ def duplicate_images(spark: SparkSession, base: str) -> DataFrame:
     return C.duplicate_images(Tables(spark, base).memes("id", "image_url", "tags", "created_at"))
 
 
-# Reference SQL (DuckDB) over tables registered under their names.
+# DuckDB SQL stating what each job returns, over the tables registered as views under their names.
 READ_LISTINGS_SQL = """SELECT fetched_at, CAST(pos - 1 AS INTEGER) AS pos, c.data.name AS name, c.data.title AS title,
        c.data.subreddit AS subreddit, c.data.url_overridden_by_dest AS direct_url,
        c.data.preview.images[1].source.url AS preview_url

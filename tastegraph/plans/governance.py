@@ -43,7 +43,7 @@ def run_cascade_delete(spark: SparkSession, base: str, out_base: str) -> DataFra
     return G.purge_counts(G.purge_flags(t.users(), t.swipes(), t.matches(), t.messages()))
 
 
-# Reference SQL (DuckDB) over tables registered under their names.
+# DuckDB SQL stating what each job returns, over the tables registered as views under their names.
 
 VISIBLE_ROWS_SQL = """WITH v AS (SELECT id FROM users WHERE id IS NOT NULL),
 e AS (SELECT id AS match_id, user1_id AS viewer FROM matches UNION ALL SELECT id, user2_id FROM matches)

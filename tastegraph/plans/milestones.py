@@ -90,7 +90,7 @@ def calibration_progress(spark: SparkSession, base: str, cfg: Config = DEFAULT)
                     p["next_milestone"].cast("long").alias("next_milestone"), p["phase"].alias("phase"))
 
 
-# Reference SQL (DuckDB) over tables registered under their names.
+# DuckDB SQL stating what each job returns, over the tables registered as views under their names.
 SWIPE_MILESTONES_SQL = """SELECT id, user_id, n, CAST(floor(n / 20) AS BIGINT) AS milestone, n % 20 = 0 AS fires, n >= 20 AS ready
 FROM (SELECT id, user_id, row_number() OVER (PARTITION BY user_id ORDER BY created_at, id) AS n FROM swipes)"""
 

@@ -71,7 +71,7 @@ def mask_profiles(spark: SparkSession, base: str) -> DataFrame:
     return PR.mask_profiles(Tables(spark, base).users("id", "email", "display_name"))
 
 
-# Reference SQL (DuckDB) over tables registered under their names.
+# DuckDB SQL stating what each job returns, over the tables registered as views under their names.
 
 PROVISION_USERS_SQL = f"""WITH f AS (
   SELECT DISTINCT ON (id) id, email, raw_user_meta_data AS meta, created_at FROM signups

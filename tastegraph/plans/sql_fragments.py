@@ -1,6 +1,6 @@
-"""DuckDB SQL pieces shared by the reference SQL of several jobs.
+"""DuckDB SQL pieces shared by the SQL statements of several jobs.
 
-Each job's reference SQL states, independently of the Spark code, what the
+Each job's SQL states, independently of the Spark code, what the
 job returns; the tests run it with DuckDB over the same tables and compare.
 """
 
