@@ -15,9 +15,15 @@ from tastegraph.functions.text import utrim
 from tastegraph.operators.matching import match_edges
 
 
-def visible_rows(users: DataFrame, swipes: DataFrame, matches: DataFrame, messages: DataFrame) -> DataFrame:
-    """(viewer_id, table_name, row_id) every users row may read (items are public)."""
-    viewers = users.select(F.col("id").alias("viewer_id")).where(F.col("viewer_id").isNotNull())
+def visible_rows(users: DataFrame, swipes: DataFrame, matches: DataFrame, messages: DataFrame,
+                 viewers: DataFrame | None = None) -> DataFrame:
+    """(viewer_id, table_name, row_id) every users row may read (items are public).
+
+    ``viewers`` (a ``viewer_id`` column) optionally restricts the extract to
+    some users; it is applied as a semi-join before the per-table joins.
+    """
+    everyone = users.select(F.col("id").alias("viewer_id")).where(F.col("viewer_id").isNotNull())
+    viewers = everyone if viewers is None else everyone.join(viewers.select("viewer_id"), "viewer_id", "left_semi")
     own = viewers.select("viewer_id", F.lit("users").alias("table_name"), F.col("viewer_id").alias("row_id"))
     sw = swipes.select(F.col("user_id").alias("viewer_id"), F.lit("swipes").alias("table_name"),
                        F.col("id").alias("row_id")).join(viewers, "viewer_id", "left_semi")

@@ -29,13 +29,20 @@ def ingest_listings(spark: SparkSession, base: str, run_id: str = "") -> DataFra
     return C.ingest_rows(Tables(spark, base)("listings"), run_id)
 
 
-def run_ingest(spark: SparkSession, listings_base: str, memes_path: str, run_id: str) -> DataFrame:
+def run_ingest(spark: SparkSession, listings_base: str, memes_path: str, run_id: str,
+               dedupe_urls: bool = False) -> DataFrame:
     """Ingest landed pages into the catalogue at ``memes_path``; returns the report.
 
-    Appends one row per image post occurrence and reports attempted and
-    inserted counts (equal unless the write failed).
+    Appends one row per image post occurrence (or, with ``dedupe_urls``, one
+    row per image URL the catalogue does not hold yet) and reports attempted
+    and inserted counts (equal unless the write failed or URLs were skipped).
     """
-    rows = C.ingest_rows(Tables(spark, listings_base)("listings"), run_id).cache()
+    from tastegraph.sources.tables import MEMES
+
+    rows = C.ingest_rows(Tables(spark, listings_base)("listings"), run_id)
+    if dedupe_urls:
+        rows = C.new_urls_only(rows, spark.read.schema(MEMES).parquet(memes_path))
+    rows = rows.cache()
     try:
         attempted = rows.count()
         append_rows(C.as_catalogue_rows(rows), memes_path)

@@ -17,19 +17,27 @@ from tastegraph.operators.messaging import accepted_messages, last_messages, mes
 from tastegraph.streaming.common import read_batches, stream_table, write_batch
 
 
+def _once(s: DataFrame, watermark: str | None) -> DataFrame:
+    """Each request id once. Without a watermark every id stays in state and late rows are
+    kept; with one, state is bounded and a copy arriving later than the watermark is dropped."""
+    if watermark:
+        return s.withWatermark("created_at", watermark).dropDuplicatesWithinWatermark(["id"])
+    return s.dropDuplicates(["id"])
+
+
 def _start(df: DataFrame, sink, out: str, name: str, mode: str = "append") -> StreamingQuery:
     return (df.writeStream.queryName(name).outputMode(mode).foreachBatch(sink)
             .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
 
 
 def start_moderation(spark: SparkSession, attempts_path: str, matches: DataFrame, out: str,
-                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None, watermark: str | None = None) -> StreamingQuery:
     """Route arriving requests: accepted rows to ``out/messages``, the rest to ``out/quarantine``.
 
     The quarantine is partitioned by status. Statuses, reasons and trimmed
     content are those of the batch job.
     """
-    s = stream_table(spark, attempts_path, "message_attempts", max_files_per_trigger).dropDuplicates(["id"])
+    s = _once(stream_table(spark, attempts_path, "message_attempts", max_files_per_trigger), watermark)
     statuses = message_status(s, matches.select("id", "user1_id", "user2_id"))
 
     def sink(df: DataFrame, batch_id: int) -> None:
@@ -62,18 +70,18 @@ def moderation_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def accepted_inserts(spark: SparkSession, attempts_path: str, matches: DataFrame, stored: DataFrame,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, watermark: str | None = None) -> DataFrame:
     """Streaming accepted message inserts: each id once, stored ids excluded, content trimmed."""
-    s = stream_table(spark, attempts_path, "message_attempts", max_files_per_trigger).dropDuplicates(["id"])
+    s = _once(stream_table(spark, attempts_path, "message_attempts", max_files_per_trigger), watermark)
     st = message_status(s, matches.select("id", "user1_id", "user2_id"))
     acc = accepted_messages(st)
     return acc.join(stored.select("id"), "id", "left_anti")
 
 
 def start_inserts(spark: SparkSession, attempts_path: str, matches: DataFrame, stored: DataFrame, out: str,
-                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None, watermark: str | None = None) -> StreamingQuery:
     """Append accepted inserts to ``out/inserts`` (threads are ordered on read)."""
-    ins = accepted_inserts(spark, attempts_path, matches, stored, max_files_per_trigger)
+    ins = accepted_inserts(spark, attempts_path, matches, stored, max_files_per_trigger, watermark)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         write_batch(df, f"{out}/inserts", batch_id)

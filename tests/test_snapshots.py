@@ -114,3 +114,26 @@ def test_ingest_curated_appends_accepted(spark, scratch):
     assert v["u2"].status == "rejected" and v["u3"].tags == [] and v["u3"].category == "general"
     added = spark.read.parquet(memes).where(F.col("image_url").isin("https://x/a.png", "https://x/b.png"))
     assert added.count() == 2
+
+
+def test_ingest_with_url_dedupe_adds_each_new_url_once(spark, scratch):
+    memes = os.path.join(scratch, "memes.parquet")
+    spark.read.parquet(os.path.join(ODD, "memes.parquet")).write.parquet(memes)
+    before = spark.read.parquet(memes)
+    r1 = catalog.run_ingest(spark, ODD, memes, run_id="a", dedupe_urls=True).first()
+    after = spark.read.parquet(memes)
+    assert after.count() == before.count() + r1.inserted
+    assert after.groupBy("image_url").count().where("count > 1").count() == \
+        before.groupBy("image_url").count().where("count > 1").count()
+    r2 = catalog.run_ingest(spark, ODD, memes, run_id="b", dedupe_urls=True).first()
+    assert r2.inserted == 0
+
+
+def test_visible_rows_for_some_viewers(spark):
+    from tastegraph.operators import governance as G
+    t = Tables(spark, ODD)
+    one = t.users("id").limit(3).select(F.col("id").alias("viewer_id"))
+    full = G.visible_rows(t.users("id"), t.swipes("id", "user_id"), t.matches(), t.messages("id", "match_id"))
+    part = G.visible_rows(t.users("id"), t.swipes("id", "user_id"), t.matches(), t.messages("id", "match_id"), one)
+    want = full.join(one, "viewer_id", "left_semi")
+    assert part.exceptAll(want).count() == 0 and want.exceptAll(part).count() == 0
