@@ -157,11 +157,17 @@ def milestone_matches(users: DataFrame, milestone_vecs: DataFrame, matches: Data
 
     pool = M.pool_members(users)
     pairs = M.without_matched(M.pool_pairs(mv, pool, cfg))
-    scored = M.score(pairs).select("user_id", "milestone", "first", "peer_id", "score")
+    scored = (M.score(pairs).select("user_id", "milestone", "peer_id", "score",
+                                    (F.col("milestone") - F.col("first") + 1).alias("need")))
     rank_w = Window.partitionBy("user_id", "milestone").orderBy(
         F.round("score", cfg.score_decimals).desc(), F.col("peer_id"))
-    short = (scored.withColumn("r", F.row_number().over(rank_w))
-             .where(F.col("r") <= F.col("milestone") - F.col("first") + 1))
+    # Most milestones need only a few candidates: ranking those under a literal cap lets Spark
+    # keep each task's best rows before the shuffle (a partial group limit). Milestones that may
+    # need more are ranked in full; both keep exactly the top ``need`` candidates.
+    cap = 64
+    few = scored.where(F.col("need") <= cap).withColumn("r", F.row_number().over(rank_w)).where(F.col("r") <= cap)
+    many = scored.where(F.col("need") > cap).withColumn("r", F.row_number().over(rank_w))
+    short = few.unionByName(many).where(F.col("r") <= F.col("need"))
     lists = (short.groupBy("user_id", "milestone")
              .agg(F.array_sort(F.collect_list(F.struct("r", "peer_id", "score"))).alias("cands")))
     per_user = lists.groupBy("user_id").agg(
