@@ -7,7 +7,7 @@ threshold without touching code.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Weight of one tag occurrence on a liked and on a disliked item, as integer
 # hundredths (+1 and -0.35). Sums stay exact; one division at the end.
@@ -89,7 +89,6 @@ class Config:
     dense_vocab_max: int = 64
     # Time bucket that splits a heavy user's history for running counts.
     ordinal_bucket: str = "hour"
-    extra: dict = field(default_factory=dict)
 
 
 DEFAULT = Config()
