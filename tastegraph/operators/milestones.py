@@ -56,14 +56,15 @@ def _block_tag_counts(ordinals: DataFrame, memes: DataFrame, cfg: Config) -> Dat
 
 
 def milestone_vectors(swipes: DataFrame, memes: DataFrame, cfg: Config = DEFAULT,
-                      users: DataFrame | None = None) -> DataFrame:
+                      users: DataFrame | None = None, start: DataFrame | None = None) -> DataFrame:
     """(user_id, milestone, fired_at, vector, archetype) at every milestone reached.
 
     Tag counts are summed per 20-swipe block, made cumulative per (user, tag)
     over blocks, and each cumulative value is repeated for the milestones up
     to the tag's next block, so a tag seen only in block 1 is still in vector
     2 and a tag first seen in block 2 is absent from vector 1. ``users``, when
-    given, restricts the job to those user ids.
+    given, restricts the job to those user ids; ``start`` (user_id,
+    from_milestone) drops earlier milestones before their vectors are packed.
     """
     e = cfg.milestone_every
     s = swipes.select("id", "user_id", "meme_id", "swipe_type", "created_at")
@@ -82,6 +83,10 @@ def milestone_vectors(swipes: DataFrame, memes: DataFrame, cfg: Config = DEFAULT
                      F.coalesce(F.col("next_block") - 1, F.col("top")).alias("last"))
     per_k = cum.select("user_id", "tag", "likes", "dislikes",
                        F.explode(F.sequence("block", "last")).alias("milestone"))
+    if start is not None:
+        st = start.select("user_id", "from_milestone")
+        per_k = per_k.join(st, "user_id").where(F.col("milestone") >= F.col("from_milestone")).drop("from_milestone")
+        fired = fired.join(st, "user_id").where(F.col("milestone") >= F.col("from_milestone")).drop("from_milestone")
     vec = pack_vectors(per_k, keys=("user_id", "milestone"), cfg=cfg)
     out = fired.join(vec, ["user_id", "milestone"], "left").withColumn(
         "vector", F.coalesce("vector", empty_vector()))

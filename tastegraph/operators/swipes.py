@@ -70,13 +70,12 @@ def refresh_after_batch(statuses: DataFrame, swipes: DataFrame, users: DataFrame
                        F.floor((F.coalesce("n0", F.lit(0)) + F.col("added")) / e).cast("long").alias("k1"))
                .where(F.col("k1") > F.col("k0")))
     touched_users = users.join(crossed.select(F.col("user_id").alias("id")), "id", "left_semi")
-    mv = MS.milestone_vectors(all_swipes, memes, cfg, users=touched_users).join(
-        crossed, "user_id").where(F.col("milestone") > F.col("k0"))
+    start = crossed.select("user_id", (F.col("k0") + 1).alias("from_milestone"))
+    mv = MS.milestone_vectors(all_swipes, memes, cfg, users=touched_users, start=start).join(crossed, "user_id")
     if cache is not None:
         mv = mv.persist()
         cache.append(mv)
     latest = mv.where(F.col("milestone") == F.col("k1")).select("user_id", "milestone", "vector")
-    start = crossed.select("user_id", (F.col("k0") + 1).alias("from_milestone"))
     picks = MS.milestone_matches(users, mv.select("user_id", "milestone", "fired_at", "vector", "archetype"),
                                  matches, cfg, start=start)
     if cache is not None:
