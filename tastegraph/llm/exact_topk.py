@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tastegraph.llm.vectors import Block, best_of_each, search_tiles, usable
+from tastegraph.llm.vectors import Block, search_tiles, usable
 
 #: Whole numbers that stand for components stay within this, so that sums of up to 511 products fit 64 bits.
 LARGEST = 2**27

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tastegraph.llm.bpe import decode, encode
 from tastegraph.llm.exact_topk import exact_top_k
 from tastegraph.llm.jaccard_join import jaccard_components
 from tastegraph.llm.line_dedup import LineIndex
 from tastegraph.llm.neighbours import nearest_neighbours
+from tastegraph.llm.packing import pack
+from tastegraph.llm.quality import fit_quality, score_quality
+from tastegraph.llm.samples import held_out
+from tastegraph.llm.secret_scan import BASE_RULES, find_secrets, span_list
+from tastegraph.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -52,3 +57,35 @@ def shared_lines_removed(spark: SparkSession, base: str) -> DataFrame:
     docs = _table(spark, base, "documents").select("doc_id", "text")
     return LineIndex.empty(spark, min_docs=10).insert(docs).clean(docs).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets of every document: counts of the basic kinds, their digest and all spans."""
+    found = find_secrets(_table(spark, base, "documents").select("doc_id", "text"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    basic = F.filter("secrets", lambda s: s["rank"] < len(BASE_RULES))
+    return found.select("doc_id", *[count(r.kind) for r in BASE_RULES], F.sha2(span_list(basic), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"))
+
+
+def _verdicts(scored: DataFrame, least: float) -> DataFrame:
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Chance of good quality for every document, learnt from the labelled ones."""
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    return _verdicts(score_quality(docs, fit_quality(docs, _table(spark, base, "labels"))), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Chance of toxic content for every document, learnt from the labelled ones."""
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    return _verdicts(score_toxicity(docs, fit_toxicity(docs, _table(spark, base, "labels"))), 0.5)
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """All documents packed into sequences of 512 to 4096 tokens, one token a byte."""
+    return pack(_table(spark, base, "documents"))
