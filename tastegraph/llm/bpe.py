@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, functions as F, types as T
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct pieces whose tokens a task remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 #: Characters whose pieces a task gathers before it encodes them; bounds its memory.
-HELD = 1 << 24
+HELD = 1 << 23
 
 
 def parse_ranks(text: str) -> dict[bytes, int]:
