@@ -152,11 +152,10 @@ def score_quality(documents: DataFrame, model: FactorisationMachine, score_col:
     """
     source = documents.withColumn("text", F.col("text").cast("string"))
     schema = T.StructType([f for f in source.schema.fields if f.name != score_col] + [T.StructField(score_col, T.DoubleType())])
-    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches):
         for batch in batches:
-            scores = [shared.value.score(*features(data, offsets)) for _, data, offsets in text_chunks(batch.column("text"))]
+            scores = [model.score(*features(data, offsets)) for _, data, offsets in text_chunks(batch.column("text"))]
             new = pa.array(np.concatenate(scores) if scores else np.zeros(0))
             yield pa.RecordBatch.from_arrays([new if n == score_col else batch.column(n) for n in schema.names], schema.names)
 
