@@ -12,16 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tastegraph.functions.text import utrim
+from tastegraph.functions.text import strict_json, utrim
 
 
 def clean_tags(tags_json: Column | str) -> Column:
     """``array<string>`` of an item's kept tags in array order; empty, never null."""
     c = F.col(tags_json) if isinstance(tags_json, str) else tags_json
-    v = F.try_parse_json(c)
+    v = strict_json(c)
     # A JSON string holding an array is parsed once more.
     inner = F.when(F.schema_of_variant(v) == F.lit("STRING"),
-                   F.try_parse_json(F.try_variant_get(v, "$", "string"))).otherwise(v)
+                   strict_json(F.try_variant_get(v, "$", "string"))).otherwise(v)
     elems = F.try_variant_get(inner, "$", "array<variant>")
     strings = F.filter(elems, lambda e: F.schema_of_variant(e) == F.lit("STRING"))
     cleaned = F.transform(strings, lambda e: F.lower(utrim(F.try_variant_get(e, "$", "string"))))

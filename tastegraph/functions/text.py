@@ -53,3 +53,14 @@ def stable_uuid(*cols: Column | str) -> Column:
     h = F.md5(F.concat_ws("\u0001", *parts))
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
+
+
+def strict_json(text: Column) -> Column:
+    """Variant of a text that is one JSON value and nothing else; otherwise null.
+
+    The parser ignores what follows the first value. A text is taken only if it
+    still reads as one value inside an array and inside an object.
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    keyed = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))), "$", "map<string,variant>")
+    return F.when((F.size(listed) == 1) & (F.size(keyed) == 1), F.try_parse_json(text))

@@ -38,20 +38,23 @@ def pool_clusters(pool: DataFrame, depth: int = 2) -> tuple[DataFrame, DataFrame
                   1, depth)
     key = F.concat_ws("|", F.col("peer_gender"), F.array_join(F.transform(top, lambda x: x["k"]), ","),
                       F.floor(-F.get(top, 0)["v"] * 10).cast("string"))
-    members = pool.withColumn("cluster", key)
+    # Members without weight score 0 with everybody; they form clusters around a zero centroid.
+    weightless = F.col("peer_norm") == 0
+    members = pool.withColumn("cluster", F.when(weightless, F.concat_ws("|", F.col("peer_gender"), F.lit(""))).otherwise(key))
     unit = members.select("cluster", "peer_gender", "peer_id",
                           F.explode(F.map_entries("peer_vector")).alias("e"), "peer_norm").select(
         "cluster", "peer_gender", "peer_id", F.col("e.key").alias("tag"),
-        (F.col("e.value") / F.col("peer_norm")).alias("u"))
+        F.when(weightless, 0.0).otherwise(F.try_divide("e.value", "peer_norm")).alias("u"),
+        F.when(weightless, 0.0).otherwise(1.0).alias("p2"))
     sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
     cent = (unit.groupBy("cluster", "tag").agg(F.sum("u").alias("s")).join(sizes, "cluster")
             .select("cluster", "tag", (F.col("s") / F.col("n")).alias("c")))
-    # Distance of a member's unit vector from its centroid: |p|^2 - 2 p.c + |c|^2, with |p| = 1.
+    # Distance of a member's unit vector from its centroid: |p|^2 - 2 p.c + |c|^2, with |p| = 1, or 0 without weight.
     cn2 = cent.groupBy("cluster").agg(F.sum(F.col("c") * F.col("c")).alias("cn2"))
     pc = (unit.join(cent, ["cluster", "tag"], "left").groupBy("cluster", "peer_id")
-          .agg(F.sum(F.col("u") * F.coalesce("c", F.lit(0.0))).alias("pc")))
+          .agg(F.sum(F.col("u") * F.coalesce("c", F.lit(0.0))).alias("pc"), F.max("p2").alias("p2")))
     radius = (pc.join(cn2, "cluster").groupBy("cluster")
-              .agg(F.max(F.sqrt(F.greatest(F.lit(0.0), 1 - 2 * F.col("pc") + F.col("cn2")))).alias("radius")))
+              .agg(F.max(F.sqrt(F.greatest(F.lit(0.0), F.col("p2") - 2 * F.col("pc") + F.col("cn2")))).alias("radius")))
     cmap = cent.groupBy("cluster").agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("tag", "c")))).alias("centroid"))
     gender = members.select("cluster", "peer_gender").distinct()
     centroids = cmap.join(radius, "cluster").join(gender, "cluster")

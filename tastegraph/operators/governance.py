@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegraph.functions.text import utrim
+from tastegraph.functions.text import strict_json, utrim
 from tastegraph.operators.matching import match_edges
 
 
@@ -43,7 +43,7 @@ def authorize_writes(message_attempts: DataFrame, matches: DataFrame, patches: D
                & ((F.col("sender_id") == F.col("user1_id")) | (F.col("sender_id") == F.col("user2_id"))))
     messages = msg.select(F.lit("message").alias("kind"), F.col("id").alias("request_id"),
                           F.col("sender_id").alias("actor_id"), F.coalesce(allowed, F.lit(False)).alias("allowed"))
-    v = F.try_parse_json("body")
+    v = strict_json(F.col("body"))
     av = F.try_variant_get(v, "$.avatar_url", "variant")
     url = F.when(F.schema_of_variant(av) == "STRING", F.try_variant_get(av, "$", "string"))
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))

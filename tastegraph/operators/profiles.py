@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastegraph.functions.archetype import archetype_id
 from tastegraph.functions.profile_fields import display_label, masked_email
-from tastegraph.functions.text import stable_uuid, utrim
+from tastegraph.functions.text import stable_uuid, strict_json, utrim
 from tastegraph.operators.ordering import running_last
 from tastegraph.sources.tables import USERS, VECTOR, empty_vector
 
@@ -101,11 +101,11 @@ def patch_profiles(patches: DataFrame, users: DataFrame) -> tuple[DataFrame, Dat
     for a user not in users, 'rejected' when its body is not a JSON object or
     has an age that is null or not an integer from 18 to 120, else 'applied'.
     A field's value after a patch is the last applied patch's value for it, or
-    the stored value; can_complete is tested on that merged row, and a true
+    the stored value, an avatar_url being set by a string or null only; can_complete is tested on that merged row, and a true
     result sets profile_completed, which never turns false.
     """
     p = patches.dropDuplicates(["id"])
-    v = F.try_parse_json("body")
+    v = strict_json(F.col("body"))
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
     def field(k):
@@ -132,10 +132,9 @@ def patch_profiles(patches: DataFrame, users: DataFrame) -> tuple[DataFrame, Dat
     d_val = F.when(F.schema_of_variant(d) == "STRING", utrim(F.try_variant_get(d, "$", "string")))
     set_name = F.when(applied & d.isNotNull(), F.struct(d_val.alias("x")))
     a = field("avatar_url")
-    a_val = (F.when(F.is_variant_null(a), F.lit(None).cast("string"))
-             .when(F.schema_of_variant(a) == "STRING", F.try_variant_get(a, "$", "string"))
-             .otherwise(F.to_json(a)))
-    set_avatar = F.when(applied & a.isNotNull(), F.struct(a_val.alias("x")))
+    is_text = F.schema_of_variant(a) == "STRING"
+    a_val = F.when(is_text, F.try_variant_get(a, "$", "string"))
+    set_avatar = F.when(applied & (F.is_variant_null(a) | is_text), F.struct(a_val.alias("x")))
     x = x.select("id", "user_id", "created_at", "status", "g0", "a0", "d0", "v0", "c0",
                  set_gender.alias("sg"), set_age.alias("sa"), set_name.alias("sn"), set_avatar.alias("sv"))
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegraph.operators import catalog as C
 from tastegraph.plans.loader import Tables
 from tastegraph.sources.sinks import append_rows
+from tastegraph.session import work_dir
 
 
 def read_listings(spark: SparkSession, base: str) -> DataFrame:
@@ -24,31 +27,32 @@ def tag_posts(spark: SparkSession, base: str) -> DataFrame:
     return C.tag_posts(C.read_listings(Tables(spark, base)("listings")))
 
 
-def ingest_listings(spark: SparkSession, base: str, run_id: str = "") -> DataFrame:
-    """Catalogue rows the ingest of all landed pages appends."""
-    return C.ingest_rows(Tables(spark, base)("listings"), run_id)
+def ingest_listings(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
+    """Catalogue rows the ingest of all landed pages appends; ids are fresh unless ``run_id`` repeats."""
+    return C.ingest_rows(Tables(spark, base)("listings"), run_id or uuid.uuid4().hex)
 
 
-def run_ingest(spark: SparkSession, listings_base: str, memes_path: str, run_id: str,
+def run_ingest(spark: SparkSession, listings_base: str, memes_path: str, run_id: str | None = None,
                dedupe_urls: bool = False) -> DataFrame:
     """Ingest landed pages into the catalogue at ``memes_path``; returns the report.
 
     Appends one row per image post occurrence (or, with ``dedupe_urls``, one
-    row per image URL the catalogue does not hold yet) and reports attempted
-    and inserted counts (equal unless the write failed or URLs were skipped).
+    row per image URL the catalogue does not hold yet). The new rows are first
+    written to the shared work folder and counted there, so the report holds
+    what was found and what was appended.
     """
     from tastegraph.sources.tables import MEMES
 
-    rows = C.ingest_rows(Tables(spark, listings_base)("listings"), run_id)
+    rows = ingest_listings(spark, listings_base, run_id)
+    attempted = rows.count()
     if dedupe_urls:
         rows = C.new_urls_only(rows, spark.read.schema(MEMES).parquet(memes_path))
-    rows = rows.cache()
-    try:
-        attempted = rows.count()
-        append_rows(C.as_catalogue_rows(rows), memes_path)
-        return C.ingest_report(rows, written=attempted)
-    finally:
-        rows.unpersist()
+    folder = work_dir(spark, "ingest")
+    C.as_catalogue_rows(rows).write.parquet(folder)
+    new = spark.read.schema(MEMES).parquet(folder)
+    inserted = new.count()
+    append_rows(new, memes_path)
+    return spark.createDataFrame([(attempted, inserted)], "attempted long, inserted long")
 
 
 def duplicate_images(spark: SparkSession, base: str) -> DataFrame:
@@ -96,7 +100,7 @@ DUPLICATE_IMAGES_SQL = """SELECT image_url, CAST(count(*) AS BIGINT) AS copies,
 FROM memes GROUP BY image_url HAVING count(*) > 1"""
 
 
-def run_ingest_curated(spark: SparkSession, uploads: DataFrame, memes_path: str, run_id: str = "") -> DataFrame:
+def run_ingest_curated(spark: SparkSession, uploads: DataFrame, memes_path: str, run_id: str | None = None) -> DataFrame:
     """Validate curated uploads and append the accepted ones to the catalogue at ``memes_path``.
 
     ``uploads`` has (id, url, tags_csv, category, created_at). Returns every
@@ -104,5 +108,5 @@ def run_ingest_curated(spark: SparkSession, uploads: DataFrame, memes_path: str,
     """
     validated = C.validate_uploads(uploads.drop("created_at")).join(
         uploads.select("id", "created_at"), "id", "left")
-    append_rows(C.accepted_uploads_as_items(validated, "created_at", run_id), memes_path)
+    append_rows(C.accepted_uploads_as_items(validated, "created_at", run_id or uuid.uuid4().hex), memes_path)
     return validated.drop("created_at")

@@ -17,12 +17,7 @@ from tastegraph.operators.messaging import accepted_messages, last_messages, mes
 from tastegraph.streaming.common import read_batches, stream_table, write_batch
 
 
-def _once(s: DataFrame, watermark: str | None) -> DataFrame:
-    """Each request id once. Without a watermark every id stays in state and late rows are
-    kept; with one, state is bounded and a copy arriving later than the watermark is dropped."""
-    if watermark:
-        return s.withWatermark("created_at", watermark).dropDuplicatesWithinWatermark(["id"])
-    return s.dropDuplicates(["id"])
+_MESSAGE = "id string, match_id string, sender_id string, content string, created_at timestamp"
 
 
 def _start(df: DataFrame, sink, out: str, name: str, mode: str = "append") -> StreamingQuery:
@@ -31,13 +26,13 @@ def _start(df: DataFrame, sink, out: str, name: str, mode: str = "append") -> St
 
 
 def start_moderation(spark: SparkSession, attempts_path: str, matches: DataFrame, out: str,
-                     max_files_per_trigger: int | None = None, watermark: str | None = None) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Route arriving requests: accepted rows to ``out/messages``, the rest to ``out/quarantine``.
 
     The quarantine is partitioned by status. Statuses, reasons and trimmed
     content are those of the batch job.
     """
-    s = _once(stream_table(spark, attempts_path, "message_attempts", max_files_per_trigger), watermark)
+    s = stream_table(spark, attempts_path, "message_attempts", max_files_per_trigger).dropDuplicates(["id"])
     statuses = message_status(s, matches.select("id", "user1_id", "user2_id"))
 
     def sink(df: DataFrame, batch_id: int) -> None:
@@ -53,11 +48,11 @@ def moderation_result(spark: SparkSession, out: str) -> DataFrame:
     """All routed requests: (id, match_id, sender_id, status, reason, content, created_at)."""
     cols = ["id", "match_id", "sender_id", "status", "reason", "content", "created_at"]
     parts = []
-    acc = read_batches(spark, f"{out}/messages")
+    acc = read_batches(spark, f"{out}/messages", f"{_MESSAGE}, batch int")
     if acc is not None:
         parts.append(acc.select("id", "match_id", "sender_id", F.lit("accepted").alias("status"),
                                 F.lit(None).cast("string").alias("reason"), "content", "created_at"))
-    rej = read_batches(spark, f"{out}/quarantine")
+    rej = read_batches(spark, f"{out}/quarantine", f"{_MESSAGE}, reason string, batch int, status string")
     if rej is not None:
         parts.append(rej.select(*cols))
     if not parts:
@@ -70,18 +65,18 @@ def moderation_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def accepted_inserts(spark: SparkSession, attempts_path: str, matches: DataFrame, stored: DataFrame,
-                     max_files_per_trigger: int | None = None, watermark: str | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming accepted message inserts: each id once, stored ids excluded, content trimmed."""
-    s = _once(stream_table(spark, attempts_path, "message_attempts", max_files_per_trigger), watermark)
+    s = stream_table(spark, attempts_path, "message_attempts", max_files_per_trigger).dropDuplicates(["id"])
     st = message_status(s, matches.select("id", "user1_id", "user2_id"))
     acc = accepted_messages(st)
     return acc.join(stored.select("id"), "id", "left_anti")
 
 
 def start_inserts(spark: SparkSession, attempts_path: str, matches: DataFrame, stored: DataFrame, out: str,
-                  max_files_per_trigger: int | None = None, watermark: str | None = None) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append accepted inserts to ``out/inserts`` (threads are ordered on read)."""
-    ins = accepted_inserts(spark, attempts_path, matches, stored, max_files_per_trigger, watermark)
+    ins = accepted_inserts(spark, attempts_path, matches, stored, max_files_per_trigger)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         write_batch(df, f"{out}/inserts", batch_id)

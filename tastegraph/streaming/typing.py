@@ -24,34 +24,21 @@ def session_rows(events: DataFrame, gap: str = "2 seconds") -> DataFrame:
 
 
 def start_typing_sessions(spark: SparkSession, events_path: str, out: str, gap: str = "2 seconds",
-                          max_files_per_trigger: int | None = None, watermark: str | None = None) -> StreamingQuery:
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Each micro-batch writes the complete, current set of sessions under its batch id.
 
-    With ``watermark`` the query instead runs in append mode: each session is
-    written once, after the watermark passes its end, state stays bounded, and
-    signals later than the watermark are dropped. Without it every signal
-    counts and the result is read from the latest batch.
+    Every signal counts, however late; the result is read from the latest batch.
     """
     ev = stream_table(spark, events_path, "typing_events", max_files_per_trigger)
-    mode = "complete"
-    if watermark:
-        ev = ev.withWatermark("ts", watermark)
-        mode = "append"
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, f"{out}/{'closed' if watermark else 'sessions'}", batch_id)
+        write_batch(df, f"{out}/sessions", batch_id)
 
-    return (session_rows(ev, gap).writeStream.queryName("typing_sessions").outputMode(mode)
+    return (session_rows(ev, gap).writeStream.queryName("typing_sessions").outputMode("complete")
             .foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint")
             .trigger(availableNow=True).start())
 
 
-def closed_sessions(spark: SparkSession, out: str) -> DataFrame | None:
-    """Sessions emitted so far by a watermarked (append-mode) run."""
-    s = read_batches(spark, f"{out}/closed")
-    return None if s is None else s.drop("batch")
-
-
 def sessions_result(spark: SparkSession, out: str) -> DataFrame:
     """The sessions written by the latest micro-batch."""
     s = read_batches(spark, f"{out}/sessions")

@@ -254,7 +254,8 @@ def patch_profiles(base: str):
             u["display_name"] = jtrim(d) if isinstance(d, str) else None
         if "avatar_url" in body:
             a = body["avatar_url"]
-            u["avatar_url"] = a if a is None or isinstance(a, str) else json.dumps(a)
+            if a is None or isinstance(a, str):
+                u["avatar_url"] = a
         can = (isinstance(u["avatar_url"], str) and len(u["avatar_url"]) > 0 and u["age"] is not None
                and u["age"] >= 18 and u["gender"] in ("male", "female"))
         if can:

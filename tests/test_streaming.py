@@ -189,27 +189,3 @@ def test_stream_profiles_restart_keeps_match_laws(spark, scratch):
     edges = stored.select(F.col("user1_id").alias("user_id"), F.col("user2_id").alias("peer_id")).unionByName(
         stored.select(F.col("user2_id").alias("user_id"), F.col("user1_id").alias("peer_id")))
     assert res.join(edges, ["user_id", "peer_id"], "left_semi").count() == 0
-
-
-def test_watermarked_typing_sessions_emit_closed_sessions(spark, scratch):
-    import datetime as dt
-    landed = os.path.join(scratch, "landed")
-    t0 = dt.datetime(2026, 1, 1)
-    # Made-up typing signals; the far-future signal moves the watermark past the first sessions.
-    rows = [("m", "u", t0), ("m", "u", t0 + dt.timedelta(seconds=1)), ("m", "u", t0 + dt.timedelta(seconds=6)),
-            ("m", "u", t0 + dt.timedelta(hours=1))]
-    spark.createDataFrame(rows, "match_id string, user_id string, ts timestamp").coalesce(1).write.parquet(landed)
-    out = os.path.join(scratch, "out")
-    run_until_caught_up(ST.start_typing_sessions(spark, landed, out, watermark="10 seconds"))
-    # An available-now run ends with a no-data batch that advances the watermark.
-    got = sorted((r.session_start, r.signals) for r in ST.closed_sessions(spark, out).collect())
-    assert got[:2] == [(t0, 2), (t0 + dt.timedelta(seconds=6), 1)]
-
-
-def test_watermarked_moderation_still_routes_every_request(spark, scratch):
-    landed, paths = land(spark, scratch, "message_attempts", "created_at")
-    move_in(landed, paths)
-    out = os.path.join(scratch, "out")
-    run_until_caught_up(SM.start_moderation(spark, landed, Tables(spark, BASE).matches(), out, watermark="1 day"))
-    got = SM.moderation_result(spark, out)
-    assert got.select("id").distinct().count() == Tables(spark, BASE)("message_attempts").select("id").distinct().count()
