@@ -177,3 +177,22 @@ def archetype_pair_matches(users: DataFrame, matches: DataFrame) -> DataFrame:
     pool = F.when(F.col("d1"), F.col("t1")).otherwise(F.col("t2"))
     return j.groupBy(regular.alias("regular_title"), pool.alias("pool_title")).agg(
         F.count(F.lit(1)).alias("matches"), F.avg("compatibility_score").alias("avg_score"))
+
+
+def signup_retention(users: DataFrame, swipes: DataFrame, messages: DataFrame) -> DataFrame:
+    """(cohort, week, users, active, rate) of weekly signup cohorts of regular users.
+
+    Weeks start on Monday, 00:00 UTC, whatever the session's zone. A user is
+    active in a week with a swipe or a sent message; week 0 is always there.
+    """
+    week = F.floor((F.unix_seconds("created_at") - 4 * 86400) / (7 * 86400))  # 1970-01-05 was a Monday
+    joined = users.where(~F.col("is_demo_profile")).select(F.col("id").alias("user_id"), week.alias("joined"))
+    active = (swipes.select("user_id", week.alias("at"))
+              .unionByName(messages.select(F.col("sender_id").alias("user_id"), week.alias("at"))).distinct())
+    sizes = joined.groupBy("joined").agg(F.count("*").alias("users"))
+    seen = (joined.join(active, "user_id").where("at >= joined")
+            .select("joined", (F.col("at") - F.col("joined")).cast("int").alias("week"), F.lit(1).alias("n"))
+            .unionByName(sizes.select("joined", F.lit(0).alias("week"), F.lit(0).alias("n"))))
+    return (seen.groupBy("joined", "week").agg(F.sum("n").alias("active")).join(sizes, "joined")
+            .select(F.date_add(F.lit("1970-01-05").cast("date"), (F.col("joined") * 7).cast("int")).alias("cohort"),
+                    "week", "users", "active", (F.col("active") / F.col("users")).alias("rate")))

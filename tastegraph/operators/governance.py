@@ -8,6 +8,8 @@ and what a cascading delete removes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -156,3 +158,36 @@ def purge_counts(flagged: dict[str, DataFrame]) -> DataFrame:
         r = r.select(F.lit(name).alias("table_name"), "removed", "kept")
         rows = r if rows is None else rows.unionByName(r)
     return rows
+
+
+def erase_flags(tables: dict[str, DataFrame], requests: DataFrame) -> dict[str, DataFrame]:
+    """Each table with a ``_removed`` flag for deletions by id.
+
+    ``tables`` holds users, memes, swipes, matches and messages; ``requests``
+    has ``table_name`` (users, memes or matches) and ``id``. A user takes their
+    swipes, matches and sent messages along, an item its swipes, and a match
+    all its messages. Ids that name no row remove nothing.
+    """
+    def gone(name: str) -> DataFrame:
+        asked = requests.where(F.col("table_name") == name).select("id").distinct()
+        return tables[name].select("id").distinct().join(asked, "id", "left_semi")
+
+    def flagged(df: DataFrame, *references: tuple[str, DataFrame]) -> DataFrame:
+        columns, marks = df.columns, [f"_by{i}" for i in range(len(references))]
+        for mark, (column, ids) in zip(marks, references):
+            df = df.join(ids.select(F.col("id").alias(column), F.lit(True).alias(mark)), column, "left")
+        return df.select(*columns, F.coalesce(*marks, F.lit(False)).alias("_removed"))
+
+    users, items = gone("users"), gone("memes")
+    matches = flagged(tables["matches"], ("id", gone("matches")), ("user1_id", users), ("user2_id", users))
+    ended = matches.where("_removed").select("id").distinct()
+    return {"users": flagged(tables["users"], ("id", users)), "memes": flagged(tables["memes"], ("id", items)),
+            "swipes": flagged(tables["swipes"], ("user_id", users), ("meme_id", items)), "matches": matches,
+            "messages": flagged(tables["messages"], ("match_id", ended), ("sender_id", users))}
+
+
+def removed_rows(flagged: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_id) of every flagged row, once."""
+    parts = [df.where("_removed").select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"))
+             for name, df in flagged.items()]
+    return reduce(DataFrame.unionByName, parts).distinct()

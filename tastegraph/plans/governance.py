@@ -43,6 +43,19 @@ def run_cascade_delete(spark: SparkSession, base: str, out_base: str) -> DataFra
     return G.purge_counts(G.purge_flags(t.users(), t.swipes(), t.matches(), t.messages()))
 
 
+def erase_by_id(spark: SparkSession, base: str, requests: DataFrame, out_base: str | None = None) -> DataFrame:
+    """Rows that deletion requests (table_name, id) remove, with all that depends on them.
+
+    With ``out_base`` the five tables are also written there without those rows.
+    """
+    t = Tables(spark, base)
+    flagged = G.erase_flags({n: t(n) for n in ("users", "memes", "swipes", "matches", "messages")}, requests)
+    if out_base:
+        for name, df in flagged.items():
+            write_snapshot(df.where("not _removed").drop("_removed"), f"{out_base.rstrip('/')}/{name}.parquet")
+    return G.removed_rows(flagged)
+
+
 # DuckDB SQL stating what each job returns, over the tables registered as views under their names.
 
 VISIBLE_ROWS_SQL = """WITH v AS (SELECT id FROM users WHERE id IS NOT NULL),

@@ -63,3 +63,13 @@ def test_moderation_stream_with_one_outcome_only(spark, scratch, contents):
 def test_each_ingest_run_makes_new_ids(spark, odd):
     one, two = (catalog.ingest_listings(spark, odd).select("id") for _ in range(2))
     assert one.count() > 0 and one.join(two, "id").count() == 0
+
+
+def test_deletions_by_id_leave_nothing_behind(spark, odd, scratch):
+    from tastegraph.plans import governance
+    from tastegraph.plans.loader import Tables
+    t = Tables(spark, odd)
+    asked = [("users", r.id) for r in t.users("id").limit(5).collect()] + [("memes", t.memes("id").first().id), ("matches", "none")]
+    requests = spark.createDataFrame(asked, "table_name string, id string")
+    assert governance.erase_by_id(spark, odd, requests, scratch).where("table_name = 'users'").count() == 5
+    assert governance.erase_by_id(spark, scratch, requests).count() == 0
