@@ -43,7 +43,7 @@ def run_cascade_delete(spark: SparkSession, base: str, out_base: str) -> DataFra
     return G.purge_counts(G.purge_flags(t.users(), t.swipes(), t.matches(), t.messages()))
 
 
-def erase_by_id(spark: SparkSession, base: str, requests: DataFrame, out_base: str | None = None) -> DataFrame:
+def run_erase_by_id(spark: SparkSession, base: str, requests: DataFrame, out_base: str | None = None) -> DataFrame:
     """Rows that deletion requests (table_name, id) remove, with all that depends on them.
 
     With ``out_base`` the five tables are also written there without those rows.

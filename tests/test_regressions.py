@@ -71,5 +71,5 @@ def test_deletions_by_id_leave_nothing_behind(spark, odd, scratch):
     t = Tables(spark, odd)
     asked = [("users", r.id) for r in t.users("id").limit(5).collect()] + [("memes", t.memes("id").first().id), ("matches", "none")]
     requests = spark.createDataFrame(asked, "table_name string, id string")
-    assert governance.erase_by_id(spark, odd, requests, scratch).where("table_name = 'users'").count() == 5
-    assert governance.erase_by_id(spark, scratch, requests).count() == 0
+    assert governance.run_erase_by_id(spark, odd, requests, scratch).where("table_name = 'users'").count() == 5
+    assert governance.run_erase_by_id(spark, scratch, requests).count() == 0
