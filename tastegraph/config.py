@@ -84,8 +84,12 @@ class Config:
     broadcast_pool_bytes: int = 64 * 1024 * 1024
     # Pool rows per block when the pool is too large to broadcast.
     pool_block_rows: int = 200_000
-    # Largest pool tag vocabulary scored with unrolled dense columns; a larger
-    # vocabulary falls back to sparse map arithmetic.
+    # Width of a cell of similar pool vectors, in shares of the unit vector, and cells
+    # that a seeker is compared with at a time.
+    cell_step: float = 0.35
+    cells_per_block: int = 2000
+    # Largest pool tag vocabulary for which reports on all pairs are scored
+    # with unrolled dense columns; a larger vocabulary falls back to sparse map arithmetic.
     dense_vocab_max: int = 64
     # Time bucket that splits a heavy user's history for running counts.
     ordinal_bucket: str = "hour"

@@ -8,22 +8,32 @@ candidate with score 0. The best candidate has the highest score compared
 after rounding to 9 decimals, ties going to the smaller peer id. The 0.7
 threshold is only reported; it never changes the winner.
 
-The pool join is the quadratic step. The pool is shipped to every task as a
-broadcast only after its estimated size has been checked against
-``Config.broadcast_pool_bytes``; a larger pool is split into blocks and joined
-block by block with salted seekers, so no task sees more than one block of
-the pool and one slice of the seekers.
+The best candidates are found without forming all pairs. Pool members whose
+vectors point in about the same direction share a cell. From the angle between
+a seeker's vector and a cell's centre, and the largest angle within the cell,
+follow a lower and an upper bound of the scores of all its members. Cells whose
+upper bound stays under a score that enough other members reach for certain are
+skipped; only members of the other cells are scored.
+
+What is shipped to every task as a broadcast is measured first, against
+``Config.broadcast_pool_bytes``; beyond that size it is split into blocks and
+joined block by block with salted seekers, so no task sees more than one block
+and one slice of the seekers.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegraph.config import DEFAULT, Config
 
+#: More than rounding can shift the bounds of a cell, and than scores compared as equal differ by.
+_BOUND_ERROR = 1e-7
+
 
 def vector_norm(v: Column | str) -> Column:
     """Euclidean norm of a map's values, summed in key order."""
@@ -115,40 +125,157 @@ def pool_size(pool: DataFrame, vocab: list[str] | None) -> tuple[int, int]:
     return rows, rows * (80 + 8 * len(vocab or ())) + entries * 48
 
 
-def pool_pairs(seekers: DataFrame, pool: DataFrame, cfg: Config = DEFAULT, dense: bool = True) -> DataFrame:
-    """All (seeker, pool member) rows of allowed genders, not the seeker itself.
+def _meet(seekers: DataFrame, others: DataFrame, key: str, blocks: int, nbytes: int, cfg: Config) -> DataFrame:
+    """Join every seeker with every row of ``others`` of a gender it may be paired with.
 
-    ``seekers`` has user_id and gender; ``pool`` is :func:`pool_members`. The
-    pool's size is measured first, because the join strategy depends on it:
-    at most ``Config.broadcast_pool_bytes`` it is broadcast, otherwise it is
-    split into blocks. With ``dense`` and a small pool vocabulary, both sides
-    carry one weight column per pool tag (extracted once per row, not per
-    pair), which :func:`score` multiplies inside generated code.
+    ``others`` is broadcast if it is small enough. Otherwise it is dealt to ``blocks`` by
+    its column ``key`` and the seekers are hashed into salts: each seeker row is replicated
+    once per block and each other row once per salt.
     """
     spark = seekers.sparkSession
     s = seekers.join(F.broadcast(_wanted(spark, cfg)), "gender")  # a handful of literal rows
-    vocab = pool_vocabulary(pool, cfg) if dense else None
+    if nbytes <= cfg.broadcast_pool_bytes:
+        return s.join(F.broadcast(others), "peer_gender")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    salts = max(1, math.ceil(parts / (2 * blocks)))
+    ob = (others.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks)))
+          .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<long>"))))
+    sb = (s.withColumn("salt", F.pmod(F.xxhash64("user_id"), F.lit(salts)))
+          .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))))
+    return sb.join(ob, ["peer_gender", "block", "salt"]).drop("block", "salt")
+
+
+def pool_pairs(seekers: DataFrame, pool: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """All (seeker, pool member) rows of allowed genders, not the seeker itself.
+
+    ``seekers`` has user_id and gender; ``pool`` is :func:`pool_members`. This is the
+    full product, for reports on all pairs; :func:`best_candidates` finds the best ones
+    without it. With a small pool vocabulary, both sides carry one weight column per pool
+    tag (extracted once per row, not per pair), which :func:`score` multiplies inside
+    generated code.
+    """
+    vocab = pool_vocabulary(pool, cfg)
     rows, nbytes = pool_size(pool, vocab)
-    if vocab is not None and "vector" in s.columns:
-        s = _dense(s, "vector", "_s", vocab)
+    if vocab is not None and "vector" in seekers.columns:
+        seekers = _dense(seekers, "vector", "_s", vocab)
         pool = _dense(pool, "peer_vector", "_p", vocab)
-    if nbytes <= cfg.broadcast_pool_bytes:
-        pairs = s.join(F.broadcast(pool), "peer_gender")
-    else:
-        # Pool split into blocks; seekers hashed into salts. Each seeker row is
-        # replicated once per block and each pool row once per salt, so every
-        # (gender, block, salt) task pairs one seeker slice with one pool block.
-        blocks = max(1, math.ceil(rows / cfg.pool_block_rows))
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        salts = max(1, math.ceil(parts / (2 * blocks)))
-        pb = (pool.withColumn("block", F.pmod(F.xxhash64("peer_id"), F.lit(blocks)))
-              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<long>"))))
-        sb = (s.withColumn("salt", F.pmod(F.xxhash64("user_id"), F.lit(salts)))
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))))
-        pairs = sb.join(pb, ["peer_gender", "block", "salt"]).drop("block", "salt")
+    pairs = _meet(seekers, pool, "peer_id", max(1, math.ceil(rows / cfg.pool_block_rows)), nbytes, cfg)
     return pairs.where(F.col("user_id") != F.col("peer_id"))
 
 
+def _centre(cell: Column, step: float) -> Column:
+    """Centre of a cell as (tag, weight) entries; never all zero."""
+    return F.transform(cell, lambda c: F.struct(c["tag"].alias("tag"), ((c["steps"] + 0.01) * step).alias("weight")))
+
+
+def _angle(dot_product: Column, norms: Column) -> Column:
+    return F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), dot_product / norms)))
+
+
+def _entry_norm(entries: Column) -> Column:
+    return F.sqrt(F.aggregate(entries, F.lit(0.0), lambda acc, e: acc + e["weight"] * e["weight"]))
+
+
+def with_cells(pool: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Add ``cell`` and ``spread``, the angle to the cell's centre, to :func:`pool_members` rows.
+
+    A cell is named by its members' tags, each with its share of the unit vector in whole
+    steps. Members without weight share the empty cell: they score 0 with everybody.
+    """
+    steps = F.transform(F.array_sort(F.map_entries("peer_vector")), lambda e: F.struct(
+        e["key"].alias("tag"), F.round(e["value"] / F.col("peer_norm") / cfg.cell_step).cast("int").alias("steps")))
+    none = F.array().cast("array<struct<tag:string,steps:int>>")
+    p = pool.withColumn("cell", F.when(F.col("peer_norm") > 0, steps).otherwise(none))
+    centre = _centre(F.col("cell"), cfg.cell_step)
+    along = F.aggregate(centre, F.lit(0.0), lambda acc, c: acc + c["weight"] * F.try_element_at("peer_vector", c["tag"]))
+    spread = F.when(F.col("peer_norm") > 0, _angle(along, F.col("peer_norm") * _entry_norm(centre))).otherwise(0.0)
+    return p.withColumn("spread", spread)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _packed_cells(cells: DataFrame, blocks: int, step: float) -> DataFrame:
+    """Cells in blocks: (peer_gender, part, tags, cells), the centres' tags being places in ``tags``."""
+    held = (cells.groupBy("peer_gender", F.pmod(F.xxhash64("cell"), F.lit(blocks)).alias("part"))
+            .agg(F.collect_list(F.struct("cell", "n", "spread")).alias("cells"))
+            .withColumn("tags", F.array_distinct(F.flatten(F.transform("cells", lambda c: c["cell"]["tag"])))))
+
+    def packed(c: Column) -> Column:
+        centre = F.transform(_centre(c["cell"], step), lambda e: F.struct(
+            (F.array_position(F.col("tags"), e["tag"]) - 1).cast("int").alias("at"), e["weight"].alias("weight")))
+        return F.struct(c["cell"].alias("cell"), c["n"].alias("n"), c["spread"].alias("spread"), centre.alias("centre"),
+                        _entry_norm(centre).alias("norm"))
+
+    return held.withColumn("cells", F.transform("cells", packed))
+
+
+def _within_reach(wanted: Column, tolerance: float) -> Column:
+    """Those of a block's cells that may hold one of the seeker's ``wanted`` best members.
+
+    Cells are taken by falling lower bound until they hold ``wanted`` members. The last
+    lower bound taken is a score that as many members reach, so a cell whose upper bound
+    stays under it holds none of the best.
+    """
+    def bounds(c: Column, weights: Column) -> Column:
+        def total(term: Callable[[Column, Column], Column]) -> Column:
+            return F.aggregate(c["centre"], F.lit(0.0), lambda acc, e: acc + term(F.get(weights, e["at"]), e["weight"]))
+
+        def bounded(x: Column) -> Column:
+            angle, share = _angle(x["dot"], x["own"] * c["norm"]), x["own"] / F.col("norm")
+            return _let(angle, lambda a: F.struct(
+                (-share * F.cos(F.least(F.lit(math.pi), a + c["spread"]))).alias("less"), c["n"].alias("n"),
+                (share * F.cos(F.greatest(F.lit(0.0), a - c["spread"]))).alias("upper"), c["cell"].alias("cell")))
+
+        none = F.struct(F.lit(0.0).alias("less"), c["n"].alias("n"), F.lit(0.0).alias("upper"), c["cell"].alias("cell"))
+        sums = F.struct(total(lambda w, v: w * v).alias("dot"), F.sqrt(total(lambda w, v: w * w)).alias("own"))
+        return _let(sums, lambda x: F.when((x["own"] > 0) & (c["norm"] > 0), bounded(x)).otherwise(none))
+
+    def reached(b: Column) -> Column:
+        start = F.struct(F.lit(0).cast("long").alias("held"), F.lit(0.0).alias("less"))
+        ensured = F.aggregate(b, start, lambda acc, c: F.when(acc["held"] >= wanted, acc).otherwise(
+            F.struct((acc["held"] + c["n"]).alias("held"), c["less"].alias("less"))))["less"]
+        return _let(ensured, lambda less: F.transform(
+            F.filter(b, lambda c: (c["less"] <= less) | (c["upper"] >= tolerance - _BOUND_ERROR - less)), lambda c: c["cell"]))
+
+    weights = F.transform("tags", lambda t: F.coalesce(F.try_element_at("vector", t), F.lit(0.0)))
+    return _let(_let(weights, lambda w: F.array_sort(F.transform("cells", lambda c: bounds(c, w)))), reached)
+
+
+def best_candidates(seekers: DataFrame, pool: DataFrame, matches: DataFrame | None = None, cfg: Config = DEFAULT,
+                    picks: Column | int = 1, tolerance: float = 0.0) -> DataFrame:
+    """Scored pairs that hold each seeker's ``picks`` best candidates, and few others.
+
+    ``seekers`` has user_id, gender, vector, norm and any further columns, which stay;
+    ``pool`` is :func:`pool_members`, none of whom may be a seeker. Peers that ``matches``
+    pairs a seeker with are no candidates. With a ``tolerance``, the best pairs returned may
+    score that much less than the best there are. Adds peer_id and score.
+    """
+    members = with_cells(pool, cfg)
+    cells = members.groupBy("peer_gender", "cell").agg(F.count("*").alias("n"), F.max("spread").alias("spread"))
+    size = cells.agg(F.count("*").alias("cells"), F.sum(F.size("cell")).alias("entries"), F.sum("n").alias("rows"),
+                     F.sum(F.col("n") * F.size("cell")).alias("weights")).first()
+    blocks = max(1, math.ceil(size.cells / cfg.cells_per_block))
+    packed = _packed_cells(cells, blocks, cfg.cell_step)
+    # Comparing a seeker with the cells is work, not data: its few bytes are spread over all tasks.
+    parts = int(seekers.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    s = seekers.withColumn("_wanted", (F.lit(picks) if isinstance(picks, int) else picks).cast("long"))
+    if matches is not None:
+        edges = match_edges(matches).select("user_id", "peer_id")
+        stored = edges.groupBy("user_id").agg(F.count("*").alias("_stored"))
+        s = s.join(stored, "user_id", "left").withColumn("_wanted", F.col("_wanted") + F.coalesce("_stored", F.lit(0))).drop("_stored")
+    near = _meet(s.repartition(parts, F.xxhash64("user_id")), packed, "part", blocks, 64 * size.cells + 96 * (size.entries or 0), cfg)
+    near = near.withColumn("cell", F.explode(_within_reach(F.col("_wanted"), tolerance))).drop("cells", "tags", "part", "_wanted")
+    members = members.drop("spread")
+    if 128 * (size.rows or 0) + 96 * (size.weights or 0) <= cfg.broadcast_pool_bytes:
+        members = F.broadcast(members)
+    pairs = near.join(members, ["peer_gender", "cell"]).withColumn("score", cosine("vector", "peer_vector", "norm", "peer_norm"))
+    pairs = pairs.select(*seekers.columns, "peer_id", "score")
+    return pairs if matches is None else pairs.join(edges, ["user_id", "peer_id"], "left_anti")
+
+
 def with_matched_peers(seekers: DataFrame, matches: DataFrame) -> DataFrame:
     """Add ``matched``: the array of peers a seeker already has a stored match with.
 
@@ -245,7 +372,7 @@ def first_matches(users: DataFrame, matches: DataFrame, cfg: Config = DEFAULT) -
     r = regular.join(has, "user_id", "left")
     ready = r.where(F.col("_m").isNull() & (F.size("vector") > 0) & F.col("gender").isin("male", "female"))
     seekers = ready.select("user_id", "gender", "vector", vector_norm("vector").alias("norm"))
-    best = best_per_seeker(score(pool_pairs(seekers, pool_members(users), cfg)), cfg)
+    best = best_per_seeker(best_candidates(seekers, pool_members(users), cfg=cfg), cfg)
     j = r.join(best, "user_id", "left")
     status = (F.when(F.col("_m").isNotNull(), "already")
               .when(F.coalesce(F.size("vector") <= 0, F.lit(True)), "not_ready")

@@ -140,24 +140,17 @@ def milestone_matches(users: DataFrame, milestone_vecs: DataFrame, matches: Data
     """
     seekers = users.where(~F.col("is_demo_profile") & F.col("gender").isin("male", "female")).select(
         F.col("id").alias("user_id"), "gender")
-    # Gather stored peers of seekers only, so a popular pool member's list is never built.
-    peers = (M.match_edges(matches).select("user_id", "peer_id")
-             .join(seekers.select("user_id"), "user_id", "left_semi")
-             .groupBy("user_id").agg(F.collect_set("peer_id").alias("matched")))
+    stored = M.match_edges(matches).groupBy("user_id").agg(F.count("*").alias("stored"))
     mv = (milestone_vecs.where(F.size("vector") > 0).select("user_id", "milestone", "vector")
-          .join(seekers, "user_id")
-          .join(peers, "user_id", "left")
-          .withColumn("matched", F.coalesce("matched", F.array().cast("array<string>"))))
-    first = F.size("matched") + 1
+          .join(seekers, "user_id").join(stored, "user_id", "left"))
+    first = F.coalesce("stored", F.lit(0)) + 1
     if start is not None:
         mv = mv.join(start.select("user_id", "from_milestone"), "user_id")
         first = F.greatest(first, F.col("from_milestone"))
     mv = (mv.withColumn("first", first).where(F.col("milestone") >= F.col("first"))
-          .withColumn("norm", M.vector_norm("vector")))
+          .select("user_id", "gender", "milestone", "first", "vector", M.vector_norm("vector").alias("norm")))
 
-    pool = M.pool_members(users)
-    pairs = M.without_matched(M.pool_pairs(mv, pool, cfg))
-    scored = M.score(pairs).select("user_id", "milestone", "first", "peer_id", "score")
+    scored = M.best_candidates(mv, M.pool_members(users), matches, cfg, F.col("milestone") - F.col("first") + 1).select("user_id", "milestone", "first", "peer_id", "score")
     rank_w = Window.partitionBy("user_id", "milestone").orderBy(
         F.round("score", cfg.score_decimals).desc(), F.col("peer_id"))
     short = (scored.withColumn("r", F.row_number().over(rank_w))

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from tastegraph.config import DEFAULT
 from tastegraph.functions.tags import clean_tags
-from tastegraph.operators import approx, matching, profiles
+from tastegraph.operators import matching, profiles
 from tastegraph.plans import catalog
 from tastegraph.sources.tables import USERS
 from tastegraph.streaming import messages as SM
 from tastegraph.streaming.common import run_until_caught_up
+from tests.compare import assert_same
 
 NOW = dt.datetime(2026, 1, 1)
 
@@ -40,10 +44,26 @@ def test_patches_take_one_object_and_text_avatars(spark):
 def test_members_without_weight_score_zero(spark):
     pool = spark.createDataFrame([("z", "female", {"a": 0.0}, 0.0), ("p", "female", {"a": 1.0, "b": 0.0}, 1.0)],
                                  "peer_id string, peer_gender string, peer_vector map<string,double>, peer_norm double")
-    members, centroids = approx.pool_clusters(pool)
-    radius = {r.cluster: r.radius for r in centroids.collect()}
-    assert len(radius) == 2 and max(radius.values()) == 0
-    assert members.count() == 2
+    seekers = spark.createDataFrame([("s", "male", {"a": 1.0}, 1.0), ("t", "male", {"c": 1.0}, 1.0), ("u", "male", {"a": 0.0}, 0.0)],
+                                    "user_id string, gender string, vector map<string,double>, norm double")
+    best = matching.best_per_seeker(matching.best_candidates(seekers, pool)).collect()
+    assert sorted(map(tuple, best)) == [("s", "p", 1.0), ("t", "p", 0.0), ("u", "p", 0.0)]
+
+
+@pytest.mark.parametrize("cfg", [DEFAULT, dataclasses.replace(DEFAULT, broadcast_pool_bytes=1000, cells_per_block=50)], ids=["whole", "blocks"])
+def test_pruned_matching_equals_all_pairs_on_many_tags(spark, cfg):
+    draw = random.Random(5)
+
+    def people(prefix, n, tags):
+        return [(f"{prefix}{i:03d}", {f"t{draw.randrange(1500)}" if draw.random() < 0.5 else f"t{draw.randrange(12)}": draw.random()
+                                      for _ in range(tags)}) for i in range(n)]
+
+    seekers = spark.createDataFrame([(i, "male", v) for i, v in people("s", 60, 30)], "user_id string, gender string, vector map<string,double>")
+    seekers = seekers.withColumn("norm", matching.vector_norm("vector"))
+    pool = spark.createDataFrame([(i, "female", v) for i, v in people("p", 900, 4)], "peer_id string, peer_gender string, peer_vector map<string,double>")
+    pool = pool.withColumn("peer_norm", matching.vector_norm("peer_vector"))
+    want = matching.best_per_seeker(matching.score(matching.pool_pairs(seekers, pool))).collect()
+    assert_same(matching.best_per_seeker(matching.best_candidates(seekers, pool, cfg=cfg), cfg), [tuple(r) for r in want], tol=1e-12)
 
 
 @pytest.mark.parametrize("contents", [["hello"], [" "], ["hello", " "]])

@@ -18,9 +18,9 @@ from tastegraph.operators import milestones as MS
 from tests.compare import assert_same
 from tests.conftest import DATA_DIR
 
-BLOCKED = dataclasses.replace(DEFAULT, broadcast_pool_bytes=1000, pool_block_rows=7)
+BLOCKED = dataclasses.replace(DEFAULT, broadcast_pool_bytes=1000, pool_block_rows=7, cells_per_block=5)
 SPARSE = dataclasses.replace(DEFAULT, dense_vocab_max=0)
-BOTH = dataclasses.replace(DEFAULT, broadcast_pool_bytes=1000, pool_block_rows=7, dense_vocab_max=0)
+BOTH = dataclasses.replace(DEFAULT, broadcast_pool_bytes=1000, pool_block_rows=7, cells_per_block=5, dense_vocab_max=0)
 
 
 @pytest.mark.parametrize("cfg", [BLOCKED, SPARSE, BOTH], ids=["blocked", "sparse", "blocked_sparse"])
