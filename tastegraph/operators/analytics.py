@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 from tastegraph.functions.archetype import archetype_id
 from tastegraph.functions.text import utc_day
 from tastegraph.operators.matching import match_edges
-from tastegraph.operators.taste import pack_vectors, tag_counts
+from tastegraph.operators.taste import meme_tag_lists, pack_vectors, tag_counts
 
 
 def daily_streaks(visits: DataFrame) -> DataFrame:
@@ -196,3 +196,40 @@ def signup_retention(users: DataFrame, swipes: DataFrame, messages: DataFrame) -
     return (seen.groupBy("joined", "week").agg(F.sum("n").alias("active")).join(sizes, "joined")
             .select(F.date_add(F.lit("1970-01-05").cast("date"), (F.col("joined") * 7).cast("int")).alias("cohort"),
                     "week", "users", "active", (F.col("active") / F.col("users")).alias("rate")))
+
+
+def match_conversion(users: DataFrame, vectors: DataFrame, matches: DataFrame, messages: DataFrame, days: int = 7) -> DataFrame:
+    """(user_archetype, peer_archetype, matches, converted, share) of matches made at milestones.
+
+    ``vectors`` is ``milestone_vectors`` output; a match counts with the user's last milestone
+    before it. It is converted if both sides wrote within ``days`` of it.
+    """
+    regular = users.where(~F.col("is_demo_profile")).select(F.col("id").alias("user_id"))
+    pool = users.where("is_demo_profile").select(F.col("id").alias("peer_id"), archetype_id("personality_vector").alias("peer_archetype"))
+    made = match_edges(matches).join(regular, "user_id").join(pool, "peer_id")
+    reached = (made.join(vectors.select("user_id", "milestone", "fired_at", "archetype"), "user_id").where("fired_at <= created_at")
+               .groupBy("match_id", "user_id", "peer_id", "peer_archetype", "created_at")
+               .agg(F.max_by("archetype", "milestone").alias("user_archetype")))
+    said = messages.select("match_id", "sender_id", F.col("created_at").alias("said_at"))
+    in_time = F.col("said_at").between(F.col("created_at"), F.col("created_at") + F.make_dt_interval(hours=F.lit(24 * days)))
+    wrote = (reached.join(said, "match_id").where(in_time).groupBy("match_id")
+             .agg((F.bool_or(F.col("sender_id") == F.col("user_id")) & F.bool_or(F.col("sender_id") == F.col("peer_id"))).alias("both")))
+    total, converted = F.count("*"), F.count_if("both")
+    return reached.join(wrote, "match_id", "left").groupBy("user_archetype", "peer_archetype").agg(
+        total.alias("matches"), converted.alias("converted"), (converted / total).alias("share"))
+
+
+def taste_backtest(ordinals: DataFrame, vectors: DataFrame, memes: DataFrame, every: int = 20) -> DataFrame:
+    """(band, swipes, likes, like_rate): how often users like items, by how well these fit their earlier taste.
+
+    ``ordinals`` are swipes numbered per user as ``n``; each is judged by the vector of the last
+    milestone finished before it. The fit is the mean weight of the item's tags, in ten bands.
+    """
+    judged = (ordinals.where(F.col("n") > every).withColumn("milestone", F.floor((F.col("n") - 1) / every))
+              .join(meme_tag_lists(memes).where(F.size("tags") > 0), "meme_id")
+              .join(vectors.select("user_id", "milestone", "vector"), ["user_id", "milestone"]))
+    weight = F.aggregate("tags", F.lit(0.0), lambda acc, t: acc + F.coalesce(F.try_element_at("vector", t), F.lit(0.0)))
+    billionths = F.round(weight / F.size("tags") * 1e9).cast("long")  # whole numbers keep band limits exact
+    band = F.least(F.floor(billionths / 100_000_000), F.lit(9)).cast("int")
+    likes = F.count_if(F.col("swipe_type") == "like")
+    return judged.groupBy(band.alias("band")).agg(F.count("*").alias("swipes"), likes.alias("likes"), (likes / F.count("*")).alias("like_rate"))

@@ -31,17 +31,18 @@ def recent_items(memes: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
 def unseen_items(users: DataFrame, memes: DataFrame, swipes: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """(user_id, meme_id): recent items each user has not swiped.
 
-    The recent list is bounded by the configured limit, so it is broadcast;
-    swipes are first cut to recent items with a broadcast semi-join, so only
-    those take part in the anti-join shuffle.
+    The recent list is bounded by the configured limit, so it is broadcast.
+    Swipes are first cut to recent items, then gathered to one short list per
+    user, and what the list lacks is the user's feed: no (user, item) row is shuffled.
     """
     recent = recent_items(memes, cfg).select("meme_id")
     seen = swipes.select("user_id", "meme_id").join(F.broadcast(recent), "meme_id", "left_semi")
+    seen = seen.groupBy("user_id").agg(F.collect_set("meme_id").alias("seen"))
     # One row holding the bounded list of recent ids, attached to every user.
     ids = recent.agg(F.collect_list("meme_id").alias("recent_ids"))
     u = users.select(F.col("id").alias("user_id")).join(F.broadcast(ids), how="left")
-    every = u.select("user_id", F.explode("recent_ids").alias("meme_id"))
-    return every.join(seen, ["user_id", "meme_id"], "left_anti")
+    unseen = F.array_except("recent_ids", F.coalesce("seen", F.array().cast("array<string>")))
+    return u.join(seen, "user_id", "left").select("user_id", F.explode(unseen).alias("meme_id"))
 
 
 def clamp_limit(limit: int) -> int:

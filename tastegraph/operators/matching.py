@@ -28,6 +28,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tastegraph.config import DEFAULT, Config
 
@@ -383,3 +384,38 @@ def first_matches(users: DataFrame, matches: DataFrame, cfg: Config = DEFAULT) -
     return j.select("user_id", "status", F.when(matched, F.col("peer_id")).alias("peer_id"),
                     F.when(matched, F.col("score")).alias("score"),
                     F.when(matched, F.col("score") >= F.lit(cfg.match_threshold)).alias("above_threshold"))
+
+
+def pool_coverage(users: DataFrame, best: DataFrame) -> DataFrame:
+    """(gender, tag, members, unused, seekers): how seekers' best matches cover the pool.
+
+    ``best`` has one peer_id per seeker. Members are grouped by gender and their heaviest
+    stored tag, ties to the smaller tag; '' stands for a null or empty vector.
+    """
+    heaviest = F.array_min(F.transform(F.map_entries("personality_vector"), lambda e: F.struct(
+        (-F.coalesce(e["value"], F.lit(0.0))).alias("less"), e["key"].alias("tag"))))["tag"]
+    pool = users.where("is_demo_profile").select(F.col("id").alias("peer_id"), "gender", F.coalesce(heaviest, F.lit("")).alias("tag"))
+    load = best.groupBy("peer_id").agg(F.count("*").alias("n"))
+    return pool.join(load, "peer_id", "left").groupBy("gender", "tag").agg(
+        F.count("*").alias("members"), F.count_if(F.col("n").isNull()).alias("unused"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("seekers"))
+
+
+def stale_matches(seekers: DataFrame, users: DataFrame, matches: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Stored matches that the current vectors would no longer choose, with the drop in score.
+
+    A seeker with m stored pool peers would now get its m best candidates; a stored peer that
+    is none of them is stale. ``seekers`` is :func:`seekers_with_vectors` output.
+    """
+    vector = F.col("personality_vector")
+    peers = users.where("is_demo_profile").select(F.col("id").alias("peer_id"), vector.alias("peer_vector"), F.when(
+        F.size(vector) > 0, vector_norm(vector)).otherwise(0.0).alias("peer_norm"))
+    held = match_edges(matches).join(peers, "peer_id").join(seekers, "user_id")
+    owed = held.groupBy("user_id").agg(F.count_distinct("peer_id").alias("owed"))
+    near = best_candidates(seekers.join(owed, "user_id"), pool_members(users), cfg=cfg, picks=F.col("owed"))
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.round("score", cfg.score_decimals).desc(), "peer_id"))
+    chosen = near.withColumn("rank", rank).where("rank <= owed").select("user_id", "peer_id")
+    now = cosine("vector", "peer_vector", "norm", "peer_norm")
+    return held.join(chosen, ["user_id", "peer_id"], "left_anti").select(
+        "match_id", "user_id", "peer_id", F.col("compatibility_score").alias("stored_score"), now.alias("current_score"),
+        (F.col("compatibility_score") - now).alias("score_drop"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tastegraph.config import DEFAULT, Config
 from tastegraph.functions.text import stable_uuid
 from tastegraph.operators import milestones as MS
+from tastegraph.sources.sinks import written
 
 
 def swipe_status(attempts: DataFrame, swipes: DataFrame, users: DataFrame, memes: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def accepted_swipes(statuses: DataFrame) -> DataFrame:
 
 
 def refresh_after_batch(statuses: DataFrame, swipes: DataFrame, users: DataFrame, memes: DataFrame,
-                        matches: DataFrame, cfg: Config = DEFAULT, cache: list | None = None) -> dict[str, DataFrame]:
+                        matches: DataFrame, cfg: Config = DEFAULT) -> dict[str, DataFrame]:
     """Profile and match changes caused by a batch of accepted swipes.
 
     Users whose milestone number rises (floor(N1/20) > floor(N0/20)) get the
@@ -57,11 +58,11 @@ def refresh_after_batch(statuses: DataFrame, swipes: DataFrame, users: DataFrame
     starting from their stored matches. Returns ``new_matches`` (user_id,
     milestone, peer_id, score), ``match_rows`` (rows to append to matches),
     ``latest`` (user_id, milestone, vector) and ``swipes`` (stored + accepted).
-    When ``cache`` is a list, the milestone vectors and picks shared by several
-    outputs are persisted and appended to it for the caller to release.
+    The accepted swipes, milestone vectors and picks, which several outputs share,
+    are written to the shared work area first.
     """
     e = cfg.milestone_every
-    new = accepted_swipes(statuses)
+    new = written(accepted_swipes(statuses), "accepted-swipes")
     all_swipes = swipes.select(*new.columns).unionByName(new)
     n0 = swipes.groupBy("user_id").agg(F.count(F.lit(1)).alias("n0"))
     n1 = new.groupBy("user_id").agg(F.count(F.lit(1)).alias("added"))
@@ -70,18 +71,12 @@ def refresh_after_batch(statuses: DataFrame, swipes: DataFrame, users: DataFrame
                        F.floor((F.coalesce("n0", F.lit(0)) + F.col("added")) / e).cast("long").alias("k1"))
                .where(F.col("k1") > F.col("k0")))
     touched_users = users.join(crossed.select(F.col("user_id").alias("id")), "id", "left_semi")
-    mv = MS.milestone_vectors(all_swipes, memes, cfg, users=touched_users).join(
-        crossed, "user_id").where(F.col("milestone") > F.col("k0"))
-    if cache is not None:
-        mv = mv.persist()
-        cache.append(mv)
+    mv = written(MS.milestone_vectors(all_swipes, memes, cfg, users=touched_users).join(
+        crossed, "user_id").where(F.col("milestone") > F.col("k0")), "crossed-milestones")
     latest = mv.where(F.col("milestone") == F.col("k1")).select("user_id", "milestone", "vector")
-    start = crossed.select("user_id", (F.col("k0") + 1).alias("from_milestone"))
-    picks = MS.milestone_matches(users, mv.select("user_id", "milestone", "fired_at", "vector", "archetype"),
-                                 matches, cfg, start=start)
-    if cache is not None:
-        picks = picks.persist()
-        cache.append(picks)
+    start = mv.select("user_id", (F.col("k0") + 1).alias("from_milestone")).distinct()
+    picks = written(MS.milestone_matches(users, mv.select("user_id", "milestone", "fired_at", "vector", "archetype"),
+                                 matches, cfg, start=start), "milestone-picks")
     rows = picks.join(mv.select("user_id", "milestone", "fired_at"), ["user_id", "milestone"]).select(
         stable_uuid(F.lit("match"), F.least("user_id", "peer_id"), F.greatest("user_id", "peer_id")).alias("id"),
         F.least("user_id", "peer_id").alias("user1_id"), F.greatest("user_id", "peer_id").alias("user2_id"),

@@ -5,10 +5,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastegraph.operators import catalog as C
 from tastegraph.plans.loader import Tables
-from tastegraph.sources.sinks import append_rows
+from tastegraph.sources.sinks import append_rows, write_snapshot, written
 from tastegraph.session import work_dir
 
 
@@ -60,6 +61,26 @@ def duplicate_images(spark: SparkSession, base: str) -> DataFrame:
     return C.duplicate_images(Tables(spark, base).memes("id", "image_url", "tags", "created_at"))
 
 
+def merge_items(spark: SparkSession, base: str) -> DataFrame:
+    """Swipes that move or go when items stored several times under one image URL are merged."""
+    t = Tables(spark, base)
+    return C.merge_items(t.memes("id", "image_url", "tags", "created_at"), t.swipes())[1]
+
+
+def run_merge_items(spark: SparkSession, base: str, out_base: str) -> DataFrame:
+    """Write the next items and swipes tables under ``out_base``; returns the changed swipes."""
+    t = Tables(spark, base)
+    memes, swipes = t.memes(), t.swipes()
+    copies, changes = C.merge_items(memes, swipes)
+    changes = written(changes, "merged-swipes")
+    gone = copies.where("meme_id <> kept_id").select(F.col("meme_id").alias("id"))
+    write_snapshot(memes.join(gone, "id", "left_anti").select(memes.columns), f"{out_base}/memes.parquet")
+    new = changes.select(F.col("swipe_id").alias("id"), F.col("meme_id").alias("kept_id"), "action")
+    after = swipes.join(new, "id", "left").where("action is null or action = 'moved'")
+    write_snapshot(after.withColumn("meme_id", F.coalesce("kept_id", "meme_id")).select(swipes.columns), f"{out_base}/swipes.parquet")
+    return changes
+
+
 # DuckDB SQL stating what each job returns, over the tables registered as views under their names.
 READ_LISTINGS_SQL = """SELECT fetched_at, CAST(pos - 1 AS INTEGER) AS pos, c.data.name AS name, c.data.title AS title,
        c.data.subreddit AS subreddit, c.data.url_overridden_by_dest AS direct_url,
@@ -110,3 +131,13 @@ def run_ingest_curated(spark: SparkSession, uploads: DataFrame, memes_path: str,
         uploads.select("id", "created_at"), "id", "left")
     append_rows(C.accepted_uploads_as_items(validated, "created_at", run_id or uuid.uuid4().hex), memes_path)
     return validated.drop("created_at")
+
+
+MERGE_ITEMS_SQL = """WITH c AS (
+  SELECT id AS meme_id, first_value(id) OVER (PARTITION BY image_url ORDER BY created_at, id) AS kept_id,
+         count(*) OVER (PARTITION BY image_url) AS copies FROM memes),
+s AS (SELECT s.id, s.user_id, s.meme_id, c.kept_id,
+             row_number() OVER (PARTITION BY s.user_id, c.kept_id ORDER BY s.created_at, s.id) AS r
+      FROM swipes s JOIN c ON c.meme_id = s.meme_id WHERE c.copies > 1)
+SELECT id AS swipe_id, user_id, kept_id AS meme_id, CASE WHEN r > 1 THEN 'removed' ELSE 'moved' END AS action
+FROM s WHERE r > 1 OR meme_id <> kept_id"""

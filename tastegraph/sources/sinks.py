@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tastegraph.session import work_dir
+
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as a complete new snapshot at ``path`` (fails if it exists)."""
@@ -23,3 +25,13 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared work area and read it back.
+
+    Whatever uses the result several times shares one computation, which also survives lost executors.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -116,14 +116,12 @@ def start_profiles(spark: SparkSession, attempts_path: str, swipes: DataFrame, u
             lv = prior_v.groupBy("user_id").agg(F.max_by(F.struct("milestone", "vector"), "milestone").alias("l"))
             cur_u = store_latest(users, lv.select("user_id", "l.milestone", "l.vector"))
         st = swipe_status(df, cur_sw.select("user_id", "meme_id"), cur_u.select("id"), memes.select("id")).persist()
-        cached = [st]
-        res = refresh_after_batch(st, cur_sw, cur_u, memes, cur_m, cfg, cache=cached)
+        res = refresh_after_batch(st, cur_sw, cur_u, memes, cur_m, cfg)
         write_batch(accepted_swipes(st), f"{out}/swipes", batch_id)
         write_batch(res["new_matches"], f"{out}/new_matches", batch_id)
         write_batch(res["match_rows"], f"{out}/match_rows", batch_id)
         write_batch(res["latest"], f"{out}/latest", batch_id)
-        for c in cached:
-            c.unpersist()
+        st.unpersist()
 
     return _start(s, sink, out, "stream_profiles")
 
