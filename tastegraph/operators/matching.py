@@ -47,9 +47,12 @@ def dot(seeker: Column | str, peer: Column | str) -> Column:
     """Dot product of two sparse maps over the peer's keys, in key order."""
     s = F.col(seeker) if isinstance(seeker, str) else seeker
     p = F.col(peer) if isinstance(peer, str) else peer
-    return F.aggregate(
-        F.array_sort(F.map_entries(p)), F.lit(0.0),
-        lambda acc, e: acc + F.coalesce(F.try_element_at(s, e["key"]), F.lit(0.0)) * e["value"])
+    return _entries_dot(s, F.array_sort(F.map_entries(p)))
+
+
+def _entries_dot(seeker: Column | str, entries: Column | str) -> Column:
+    """Dot product of a sparse map with sorted map entries."""
+    return F.aggregate(entries, F.lit(0.0), lambda acc, e: acc + F.coalesce(F.try_element_at(seeker, e["key"]), F.lit(0.0)) * e["value"])
 
 
 def pool_vocabulary(pool: DataFrame, cfg: Config = DEFAULT) -> list[str] | None:
@@ -269,10 +272,12 @@ def best_candidates(seekers: DataFrame, pool: DataFrame, matches: DataFrame | No
         s = s.join(stored, "user_id", "left").withColumn("_wanted", F.col("_wanted") + F.coalesce("_stored", F.lit(0))).drop("_stored")
     near = _meet(s.repartition(parts, F.xxhash64("user_id")), packed, "part", blocks, 64 * size.cells + 96 * (size.entries or 0), cfg)
     near = near.withColumn("cell", F.explode(_within_reach(F.col("_wanted"), tolerance))).drop("cells", "tags", "part", "_wanted")
-    members = members.drop("spread")
+    # Sorted once per member, not once per pair.
+    members = members.drop("spread").withColumn("peer_vector", F.array_sort(F.map_entries("peer_vector")))
     if 128 * (size.rows or 0) + 96 * (size.weights or 0) <= cfg.broadcast_pool_bytes:
         members = F.broadcast(members)
-    pairs = near.join(members, ["peer_gender", "cell"]).withColumn("score", cosine("vector", "peer_vector", "norm", "peer_norm"))
+    pairs = near.join(members, ["peer_gender", "cell"]).withColumn("score", F.when(
+        (F.col("norm") == 0) | (F.col("peer_norm") == 0), 0.0).otherwise(_entries_dot("vector", "peer_vector") / (F.col("norm") * F.col("peer_norm"))))
     pairs = pairs.select(*seekers.columns, "peer_id", "score")
     return pairs if matches is None else pairs.join(edges, ["user_id", "peer_id"], "left_anti")
 
