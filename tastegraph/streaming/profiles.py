@@ -41,3 +41,12 @@ def signups_result(spark: SparkSession, out: str) -> DataFrame:
         return spark.createDataFrame([], "id string, email string, gender string, status string")
     last = s.groupBy("id").agg(F.max_by(F.struct("email", "gender", "status"), "batch").alias("r"))
     return last.select("id", "r.email", "r.gender", "r.status")
+
+
+def created_users(spark: SparkSession, out: str) -> DataFrame:
+    """The users rows to append: one per created id, from the latest batch that decided on the id.
+
+    A late, earlier signup replaces the row written before, or takes it away if it is rejected.
+    """
+    latest = read_batches(spark, f"{out}/status").groupBy("id").agg(F.max("batch").alias("batch"))
+    return read_batches(spark, f"{out}/users").join(latest, ["id", "batch"], "left_semi").drop("batch")

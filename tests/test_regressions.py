@@ -17,6 +17,7 @@ from tastegraph.plans import catalog
 from tastegraph.sources.tables import USERS
 from tastegraph.streaming import messages as SM
 from tastegraph.streaming.common import run_until_caught_up
+from tastegraph.streaming.profiles import created_users, start_signups
 from tests.compare import assert_same
 
 NOW = dt.datetime(2026, 1, 1)
@@ -93,3 +94,13 @@ def test_deletions_by_id_leave_nothing_behind(spark, odd, scratch):
     requests = spark.createDataFrame(asked, "table_name string, id string")
     assert governance.run_erase_by_id(spark, odd, requests, scratch).where("table_name = 'users'").count() == 5
     assert governance.run_erase_by_id(spark, scratch, requests).count() == 0
+
+
+def test_late_earlier_signup_leaves_one_user(spark, scratch):
+    landed, out = os.path.join(scratch, "signups"), os.path.join(scratch, "out")
+    users = spark.createDataFrame([], USERS)
+    for email, days in (("late@example.org", 2), ("early@example.org", 1)):
+        spark.createDataFrame([("u", email, None, NOW + dt.timedelta(days=days))],
+                              "id string, email string, raw_user_meta_data string, created_at timestamp").coalesce(1).write.mode("append").parquet(landed)
+        run_until_caught_up(start_signups(spark, landed, users, out))
+    assert [r.email for r in created_users(spark, out).collect()] == ["early@example.org"]
