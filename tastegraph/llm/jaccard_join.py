@@ -8,11 +8,13 @@ Candidate groups come from a prefix filter, pairs from a T-occurrence search:
    shingles of its own than the similarity allows cannot link and leaves. The others keep
    their rarest shingles, of which linked classes must share one.
 3. Classes that share a kept shingle meet in the group of the shingle's least class. Large
-   groups are cut into tiles of blocks.
+   groups are cut into tiles of blocks. Two classes that meet in several groups are compared
+   in the first of them only, so every link is found once.
 4. In a tile, inverted lists lead from shingles to classes. A class's short lists are merged
    and counted; classes found often enough are looked up in its long lists by binary search
    (DivideSkip). Those that reach the required overlap link.
-5. Links become components.
+5. All links are written as lists, one for each class and tile. They give the number of links
+   of every document and, through a tile's connected sets, the components.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tastegraph.llm.components import connected_components
 from tastegraph.llm.shingles import mix, shingle_sets, text_chunks
@@ -61,23 +63,29 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(total + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def text_key() -> Column:
+    """64-bit key of the column ``text``, which tells apart rows that repeat a doc_id."""
+    return F.xxhash64(F.col("text").cast("string"))
+
+
 def _sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     for _, data, offsets in text_chunks(column):
         yield from shingle_sets(data, offsets, width)
 
 
 def _profiles(docs: DataFrame, cfg: JoinConfig) -> DataFrame:
-    """Set size, set key and number of counted shingles of every document."""
+    """Text key, set size, set key and number of counted shingles of every document."""
     def profile(batches):
         for batch in batches:
             rows = [(len(s), set_key(s) if len(s) else None, int(np.searchsorted(s, cfg.counted_below)))
                     for s in _sets(batch.column("text"), cfg.width)]
             n, key, counted = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()),
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(n, pa.int64()),
                                               pa.array(key, pa.int64()), pa.array(counted, pa.int64())],
-                                             ["doc_id", "n_shingles", "set_key", "counted"])
+                                             ["doc_id", "text_key", "n_shingles", "set_key", "counted"])
 
-    return docs.mapInArrow(profile, "doc_id long, n_shingles long, set_key long, counted long")
+    return docs.withColumn("text_key", text_key()).mapInArrow(
+        profile, "doc_id long, text_key long, n_shingles long, set_key long, counted long")
 
 
 def _dealt(held: list[tuple[int, np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -139,7 +147,7 @@ def _shared(docs: DataFrame, buckets: int, cfg: JoinConfig) -> DataFrame:
 
 
 def _tiles(shared: DataFrame, classes: DataFrame, cfg: JoinConfig) -> DataFrame:
-    """Tiles each candidate class belongs to: ``set_key, doc_id, tiles``."""
+    """Tiles each candidate class belongs to: ``set_key, doc_id, n_docs, tiles``."""
     spare = F.expr(f"n_shingles - cast(ceil({cfg.percent} * n_shingles / 100) as long)")
     own = F.col("counted") - F.col("shared")
     kept = (shared.groupBy("set_key")
@@ -158,7 +166,7 @@ def _tiles(shared: DataFrame, classes: DataFrame, cfg: JoinConfig) -> DataFrame:
             .select("set_key", F.struct("leader", F.least("block", "other").alias("low"),
                                         F.greatest("block", "other").alias("high"), "block").alias("tile"))
             .groupBy("set_key").agg(F.collect_list("tile").alias("tiles"))
-            .join(classes.select("set_key", "doc_id"), "set_key"))
+            .join(classes.select("set_key", "doc_id", "n_docs"), "set_key"))
 
 
 class OccurrenceIndex:
@@ -200,72 +208,87 @@ class OccurrenceIndex:
         return found[times >= need]
 
 
-def _roots(n: int):
-    """Union-find over 0..n-1: the array of roots and a function that merges one set with many."""
-    root = np.arange(n)
-
-    def merge(a: int, others: np.ndarray) -> None:
-        old = np.unique(root[np.append(others, a)])
-        root[np.isin(root, old)] = old[0]
-
-    return root, merge
-
-
-def tile_links(keys: np.ndarray, blocks: np.ndarray, sets: list[np.ndarray], cfg: JoinConfig) -> list[tuple[int, int]]:
-    """Links that connect what is linked in a tile: from each set to the first set it reaches.
+def tile_links(blocks: np.ndarray, sets: list[np.ndarray], earlier: list[np.ndarray],
+               cfg: JoinConfig) -> Iterator[tuple[int, np.ndarray]]:
+    """All links of a tile, each once: positions of a set and of the sets it links with.
 
     Tiles of one block compare all its sets, tiles of two blocks compare the sets across.
-    Sets already connected are not compared again.
+    ``earlier`` names the earlier groups of each set; sets that share one are compared there.
     """
-    root, merge = _roots(len(sets))
-    index = OccurrenceIndex(sets)
+    index, position = OccurrenceIndex(sets), np.arange(len(sets))
+    groups, owner = np.concatenate(earlier), np.repeat(position, [len(x) for x in earlier])
+    order = np.argsort(groups, kind="stable")
+    groups, owner = groups[order], owner[order]
     one = blocks.min() == blocks.max()
     for i in range(len(sets)):
         if one or blocks[i] == blocks.min():
-            wanted = root != root[i]
-            if not one:
-                wanted &= blocks != blocks[i]
-            if len(found := index.search(sets[i], cfg, wanted)):
-                merge(i, found)
-    return [(int(keys[r]), int(keys[i])) for i, r in enumerate(root) if r != i]
+            wanted = position > i if one else blocks != blocks[i]
+            for start, end in zip(np.searchsorted(groups, earlier[i]), np.searchsorted(groups, earlier[i], "right")):
+                wanted[owner[start:end]] = False
+            if wanted.any() and len(found := index.search(sets[i], cfg, wanted)):
+                yield i, found
 
 
 def _links(docs: DataFrame, tiles: DataFrame, cfg: JoinConfig) -> DataFrame:
-    """Links between classes, found tile by tile: ``a, b``."""
+    """Links between classes, found tile by tile: ``set_key, first, linked, n_linked``.
+
+    A row stands for a class with links in a tile. Each link is in the list ``linked`` of one of
+    its two classes. ``n_linked`` counts the documents of all classes linked in the tile, and
+    ``first`` is the first class that the tile's links lead to.
+    """
     def members(batches):
         for batch in batches:
             rows = []
-            for key, tiles_, s in zip(batch.column("set_key").to_pylist(), batch.column("tiles").to_pylist(),
-                                      _sets(batch.column("text"), cfg.width)):
+            for key, n_docs, tiles_, s in zip(*(batch.column(c).to_pylist() for c in ("set_key", "n_docs", "tiles")),
+                                              _sets(batch.column("text"), cfg.width)):
                 if len(s) and set_key(s) == key:
-                    packed = s.tobytes()
-                    rows += [(t["leader"], t["low"], t["high"], t["block"], key, packed) for t in tiles_]
+                    packed, leaders = s.tobytes(), np.unique(np.array([t["leader"] for t in tiles_], np.int64))
+                    rows += [(t["leader"], t["low"], t["high"], t["block"], key, n_docs, packed,
+                              leaders[:np.searchsorted(leaders, t["leader"])].tobytes()) for t in tiles_]
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*rows), [pa.int64()] * 5 + [pa.binary()])],
-                    ["leader", "low", "high", "block", "set_key", "members"])
+                    [pa.array(x, t) for x, t in zip(zip(*rows), [pa.int64()] * 6 + [pa.binary()] * 2)],
+                    ["leader", "low", "high", "block", "set_key", "n_docs", "members", "earlier"])
 
     def search(table: pa.Table) -> pa.Table:
-        keys, first = np.unique(table.column("set_key").to_numpy(), return_index=True)
-        packed = table.column("members").take(pa.array(first)).to_pylist()
-        links = tile_links(keys, table.column("block").to_numpy()[first],
-                           [np.frombuffer(x, np.uint64) for x in packed], cfg)
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
-
-    return (docs.join(tiles, "doc_id").select("set_key", "tiles", "text")
-            .mapInArrow(members, "leader long, low long, high long, block long, set_key long, members binary")
-            .groupBy("leader", "low", "high").applyInArrow(search, "a long, b long"))
+        keys, at = np.unique(table.column("set_key").to_numpy(), return_index=True)
+        blocks, n_docs = (table.column(c).to_numpy()[at] for c in ("block", "n_docs"))
+        sets, earlier = ([np.frombuffer(x, t) for x in table.column(c).take(pa.array(at)).to_pylist()]
+                         for c, t in (("members", np.uint64), ("earlier", np.int64)))
+        root, n_linked, linked = np.arange(len(keys)), np.zeros(len(keys), np.int64), [keys[:0]] * len(keys)
+        for i, found in tile_links(blocks, sets, earlier, cfg):
+            linked[i] = keys[found]
+            n_linked[i] += n_docs[found].sum()
+            n_linked[found] += n_docs[i]
+            if (root[found] != root[i]).any():
+                old = np.unique(root[np.append(found, i)])
+                root[np.isin(root, old)] = old[0]
+        some = np.flatnonzero(n_linked)
+        return pa.table({"set_key": keys[some], "first": keys[root[some]],
+                         "linked": pa.array([linked[i] for i in some], pa.list_(pa.int64())), "n_linked": n_linked[some]})
+
+    return (docs.join(tiles, "doc_id").select("set_key", "n_docs", "tiles", "text")
+            .mapInArrow(members, "leader long, low long, high long, block long, set_key long, n_docs long, members binary, "
+                                 "earlier binary")
+            .groupBy("leader", "low", "high").applyInArrow(search, "set_key long, first long, linked array<long>, n_linked long"))
 
 
-def jaccard_components(documents: DataFrame, cfg: JoinConfig = JoinConfig()) -> DataFrame:
-    """Components of texts linked by shingle similarity, one row per row of ``documents``.
+@dataclasses.dataclass(frozen=True)
+class JoinResult:
+    """What the join finds.
 
-    Takes ``doc_id, text``; other columns are ignored. Returns ``doc_id, n_shingles`` (set
-    size), ``component_id`` (least doc_id reachable by links, itself included). A null,
-    empty or blank text has an empty set and links with nothing, so its component is its own
-    id. Rows without a doc_id take part in no link and have a null component. Rows that
-    repeat a doc_id are compared by their own texts. An empty table gives an empty result.
+    ``links`` has ``a, b``, the set keys of two linked classes, every link once. ``rows`` has a
+    row per document row: ``doc_id, text_key, set_key, n_shingles, component`` (least set key of
+    the component), ``component_id, n_links``. Texts with equal sets have one set key and link
+    with each other; without words there is no set key.
     """
+
+    links: DataFrame
+    rows: DataFrame
+
+
+def jaccard_join(documents: DataFrame, cfg: JoinConfig = JoinConfig()) -> JoinResult:
+    """Find all pairs of texts linked by shingle similarity. Takes ``doc_id, text``."""
     spark, folder = documents.sparkSession, work_dir(documents.sparkSession, "jaccard-join")
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     _profiles(docs, cfg).write.parquet(f"{folder}/profiles")
@@ -274,13 +297,35 @@ def jaccard_components(documents: DataFrame, cfg: JoinConfig = JoinConfig()) ->
     known = docs.where("doc_id is not null")
     classes = (profiles.where("doc_id is not null and set_key is not null").groupBy("set_key")
                .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"),
-                    F.max("counted").alias("counted")))
+                    F.max("counted").alias("counted"), F.count("*").alias("n_docs")))
     tiles = _tiles(_shared(known, 1 + total // cfg.held_shingles, cfg), classes, cfg)
-    nodes = connected_components(_links(known, tiles, cfg))
-    merged = nodes.join(classes, nodes.node == classes.set_key).select("set_key", "component", "doc_id")
+    _links(known, tiles, cfg).write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+    nodes = connected_components(links.select(F.col("set_key").alias("a"), F.col("first").alias("b")))
+    linked = links.groupBy("set_key").agg(F.sum("n_linked").alias("n_linked"))
+    merged = (nodes.withColumnRenamed("node", "set_key").join(classes, "set_key").join(linked, "set_key")
+              .select("set_key", "component", "doc_id", "n_linked"))
     least = merged.groupBy("component").agg(F.min("doc_id").alias("linked_id"))
-    named = (classes.select("set_key", F.col("doc_id").alias("own_id"))
-             .join(merged.join(least, "component").select("set_key", "linked_id"), "set_key", "left"))
-    return (profiles.join(named, "set_key", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("linked_id", "own_id", "doc_id"))
-                    .alias("component_id")))
+    named = (classes.select("set_key", F.col("doc_id").alias("own_id"), "n_docs")
+             .join(merged.join(least, "component").select("set_key", "component", "linked_id", "n_linked"), "set_key", "left"))
+    known_id = F.col("doc_id").isNotNull()
+    return JoinResult(
+        links.select(F.col("set_key").alias("a"), F.explode("linked").alias("b")),
+        profiles.join(named, "set_key", "left").select(
+            "doc_id", "text_key", "set_key", "n_shingles", F.when(known_id, F.coalesce("component", "set_key")).alias("component"),
+            F.when(known_id, F.coalesce("linked_id", "own_id", "doc_id")).alias("component_id"),
+            F.when(known_id & F.col("n_docs").isNotNull(), F.col("n_docs") - 1 + F.coalesce("n_linked", F.lit(0)))
+            .otherwise(0).alias("n_links")))
+
+
+def jaccard_components(documents: DataFrame, cfg: JoinConfig = JoinConfig()) -> DataFrame:
+    """Components of texts linked by shingle similarity, one row per row of ``documents``.
+
+    Takes ``doc_id, text``; other columns are ignored. Returns ``doc_id, n_shingles`` (set
+    size), ``component_id`` (least doc_id reachable by links, itself included) and ``n_links``
+    (other rows that the text links with). A null, empty or blank text has an empty set and
+    links with nothing, so its component is its own id. Rows without a doc_id take part in no
+    link and have a null component. Rows that repeat a doc_id are compared by their own texts.
+    An empty table gives an empty result.
+    """
+    return jaccard_join(documents, cfg).rows.select("doc_id", "n_shingles", "component_id", "n_links")

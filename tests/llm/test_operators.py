@@ -16,7 +16,7 @@ from tastegraph.llm.chat import format_conversations, loss_text, parsed_turns
 from tastegraph.llm.components import connected_components
 from tastegraph.llm.cuckoo import CuckooFilter
 from tastegraph.llm.exact_topk import exact_top_k
-from tastegraph.llm.jaccard_join import JoinConfig, jaccard_components
+from tastegraph.llm.jaccard_join import JoinConfig, jaccard_components, jaccard_join
 from tastegraph.llm.line_dedup import LineIndex
 from tastegraph.llm.neighbours import nearest_neighbours
 from tastegraph.llm.quality import fit_quality, score_quality
@@ -78,15 +78,16 @@ def brute_components(rows):
     for _, t in rows:
         w = [x for x in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) if x]
         sets.append({tuple(w[i:i + 5]) for i in range(len(w) - 4)} or ({tuple(w)} if w else set()))
-    label = list(range(len(rows)))
+    label, links = list(range(len(rows))), [0] * len(rows)
     for a in range(len(rows)):
         for b in range(a):
             both = len(sets[a] & sets[b])
             if both and 100 * both >= 80 * len(sets[a] | sets[b]):
+                links[a], links[b] = links[a] + 1, links[b] + 1
                 old, new = label[a], label[b]
                 label = [new if x == old else x for x in label]
     least = {c: min(rows[i][0] for i, x in enumerate(label) if x == c) for c in label}
-    return {(rows[i][0], len(s), least[label[i]]) for i, s in enumerate(sets)}
+    return {(rows[i][0], len(s), least[label[i]], links[i]) for i, s in enumerate(sets)}
 
 
 @pytest.mark.parametrize("block", [2048, 3])
@@ -96,9 +97,19 @@ def test_near_duplicates_match_brute_force(spark, block):
     assert {tuple(r) for r in got.collect()} == brute_components(rows)
 
 
+@pytest.mark.parametrize("block", [2048, 3])
+def test_every_link_between_different_texts_is_given_once(spark, block):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join(words[:i] + ["new"] + words[i + 1:])) for i in range(10, 90, 10)]
+    found = jaccard_join(docs(spark, rows + [(99, rows[0][1])]), JoinConfig(block_classes=block))
+    links = [frozenset(r) for r in found.links.collect()]
+    assert len(links) == len(set(links)) == 8 * 7 // 2
+    assert {r.doc_id: r.n_links for r in found.rows.collect()} == {i: 8 for i in [*range(10, 90, 10), 99]}
+
+
 def test_near_duplicates_of_odd_tables(spark):
     got = jaccard_components(docs(spark, [(None, "a b"), (5, "a b"), (7, "a b"), (7, "c d"), (9, "c d")])).collect()
-    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(None, 1, None), (5, 1, 5), (7, 1, 5), (7, 1, 7), (9, 1, 7)]))
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(None, 1, None, 0), (5, 1, 5, 1), (7, 1, 5, 1), (7, 1, 7, 1), (9, 1, 7, 1)]))
     assert jaccard_components(docs(spark, [(1, "x")]).limit(0)).count() == 0
 
 
