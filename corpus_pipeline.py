@@ -7,9 +7,9 @@ sequences. ``run`` applies them to the table ``documents`` of a folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tastegraph.llm.jaccard_join import jaccard_components
+from tastegraph.llm.jaccard_join import jaccard_join, text_key
 from tastegraph.llm.line_dedup import LineIndex
 from tastegraph.llm.packing import pack
 from tastegraph.llm.quality import fit_quality, score_quality
@@ -35,12 +35,21 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates.
+    """Keep one row of each group of near duplicates: one with the least id.
 
-    Rows without a doc_id stay, being compared with none.
+    Rows are told apart by id and text, so an id may repeat. Rows without a doc_id or without
+    words stay, being compared with none.
     """
-    groups = jaccard_components(docs).where("doc_id is not null and doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    own = F.struct(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"))
+    texts = (jaccard_join(docs).rows.where("component is not null")
+             .groupBy("component", own.alias("own")).agg(F.count("*").alias("n")))
+    first = texts.groupBy("component").agg(F.min("own").alias("first"))
+    judged = (texts.join(first, "component").withColumn("__kept", F.col("own") == F.col("first"))
+              .where("n > 1 or not __kept").select("own.*", "__kept"))
+    rows = docs.withColumn("__text", text_key())
+    copy = F.row_number().over(Window.partitionBy("doc_id", "__text").orderBy(*[c for c in docs.columns if c not in ("doc_id", "text")]))
+    return (rows.join(judged, (F.col("doc_id") == F.col("__id")) & (F.col("__text") == F.col("__key")), "left")
+            .withColumn("__copy", copy).where("__kept is null or (__kept and __copy = 1)").select(docs.columns))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each
 from tastegraph.llm import bpe, packing
 from tastegraph.llm.chat import format_conversations, loss_text, parsed_turns
 from tastegraph.llm.components import connected_components
@@ -113,6 +114,15 @@ def test_near_duplicates_of_odd_tables(spark):
     assert jaccard_components(docs(spark, [(1, "x")]).limit(0)).count() == 0
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    rows = [(5, "a b"), (7, "a b"), (7, "c d"), (9, "c d"), (1, "e f"), (1, "e f"), (1, "E f"), (2, "e f"), (3, "g"),
+            (None, "a b"), (None, "a b"), (4, ""), (4, ""), (6, None)]
+    table = spark.createDataFrame([(i, t, "en", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, n_chars int")
+    kept = [(r.doc_id, (r.text or "").lower()) for r in keep_one_of_each(spark, table, "").collect()]
+    assert sorted(map(str, kept)) == sorted(map(str, [
+        (5, "a b"), (7, "c d"), (1, "e f"), (3, "g"), (None, "a b"), (None, "a b"), (4, ""), (4, ""), (6, "")]))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(500, 501), (7, 7)], "a long, b long"))
     got = {r.node: r.component for r in connected_components(links).collect()}
