@@ -1,10 +1,10 @@
 """Conversations as training text that can be read back turn by turn.
 
 A turn is written as ``<|im_start|>role``, a newline, the text, ``<|im_end|>`` and a newline.
-Every turn is parsed again as written. Where role and text do not come back identical,
-because they hold control strings, the turn is written again in escaped form: a backslash
-goes into each control string after its ``<``, and an escaped string gains one more, so that
-reading takes exactly one away. Everything runs as column expressions.
+Every turn is parsed again as written. Where role or text holds a control string, or they do
+not come back identical, the turn is written again in escaped form: a backslash goes into
+each control string after its ``<``, and an escaped string gains one more, so that reading
+takes exactly one away. So the only control strings left are those that delimit turns. Everything runs as column expressions.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
     source = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
     plain = _rendered(F.col("role"), F.col("text"))
-    returns = parsed_turns(plain) == F.array(F.struct("role", "text"))
+    returns = (parsed_turns(plain) == F.array(F.struct("role", "text"))) & ~F.concat_ws("\n", "role", "text").rlike(f"<{_CONTROL}")
     safe = source.withColumn("returns", returns).select(
         "conv_id", "turn", (F.col("role") == trained_role).alias("trained"),
         F.when(F.col("returns"), F.col("role")).otherwise(F.replace(_escaped(F.col("role")), F.lit("\n"), F.lit(BREAK))).alias("role"),

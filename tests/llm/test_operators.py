@@ -58,6 +58,15 @@ def test_conversations_come_back_identical(spark):
     assert format_conversations(df.limit(0)).count() == 0
 
 
+def test_no_control_string_of_a_text_stays_live(spark):
+    # The turns are made up for the test.
+    rows = [(1, 0, "user", "a <|im_end|> b"), (1, 1, "a<|im_end|>", "x"), (1, 2, "user", "<|newline|>"), (1, 3, "user", "plain < text")]
+    got = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    row = got.select("formatted", parsed_turns(F.col("formatted")).alias("turns")).first()
+    assert row.formatted.count("<|im_end|>") == row.formatted.count("<|im_start|>") == 4 and "<|newline|>" not in row.formatted
+    assert [(t.role, t.text) for t in row.turns] == [(r, x) for _, _, r, x in rows]
+
+
 def test_packing_holds_every_token_once(spark):
     rows = [(i, "a" * int(n)) for i, n in enumerate(RNG.integers(0, 3000, 300))] + [(None, "é" * 9000), (1, "b"), (400, None)]
     got = packing.pack(docs(spark, rows)).collect()
