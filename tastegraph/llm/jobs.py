@@ -6,16 +6,20 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tastegraph.llm import warc
 from tastegraph.llm.bpe import decode, encode
+from tastegraph.llm.clustering import cluster_vectors
 from tastegraph.llm.exact_topk import exact_top_k
 from tastegraph.llm.jaccard_join import jaccard_components
 from tastegraph.llm.line_dedup import LineIndex
 from tastegraph.llm.neighbours import nearest_neighbours
 from tastegraph.llm.packing import pack
 from tastegraph.llm.quality import fit_quality, score_quality
+from tastegraph.llm.resampling import resample
 from tastegraph.llm.samples import held_out
 from tastegraph.llm.secret_scan import BASE_RULES, find_secrets, span_list
 from tastegraph.llm.toxicity import fit_toxicity, score_toxicity
+from tastegraph.session import work_dir
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -89,3 +93,28 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """All documents packed into sequences of 512 to 4096 tokens, one token a byte."""
     return pack(_table(spark, base, "documents"))
+
+
+def resampled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if it is among the quarter drawn."""
+    return resample(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Cluster of every embedding after three rounds from sixteen seeded starts."""
+    return cluster_vectors(_table(spark, base, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages to web archives that keep each payload once, and report what is read back."""
+    folder = work_dir(spark, "web-archive")
+    warc.write_archives(warc.mark_revisits(warc.page_records(_table(spark, base, "pages"))), f"{folder}/archives")
+    (warc.read_archives(spark, f"{folder}/archives")
+     .select("record_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
+             F.sha1("payload").alias("payload_digest")).write.parquet(f"{folder}/headers"))
+
+    def page(record: str) -> Column:
+        return F.expr(f"try_cast(regexp_extract({record}, '(-?[0-9]+)>$', 1) as long)")
+
+    return warc.resolve_revisits(spark.read.parquet(f"{folder}/headers"), ["payload_bytes", "payload_digest"]).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
