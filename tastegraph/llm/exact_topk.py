@@ -14,13 +14,20 @@ from pyspark.sql import DataFrame, functions as F
 
 from tastegraph.llm.vectors import Block, search_tiles, usable
 
-#: Whole numbers that stand for components stay within this, so that sums of up to 511 products fit 64 bits.
-LARGEST = 2**27
+def scaled(matrix: np.ndarray, scale: int) -> np.ndarray:
+    """Components as whole numbers, floor(scale * x), still held as doubles."""
+    whole = np.floor(matrix * scale)
+    if not np.isfinite(whole).all():
+        raise OverflowError("a component is too large to be scaled")
+    return whole
 
 
-def scaled(matrix: np.ndarray, scale: int) -> np.ndarray:
-    """Components as whole numbers: floor(scale * x)."""
-    return np.clip(np.floor(matrix * scale), -LARGEST, LARGEST).astype(np.int64)
+def products(x: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Inner products of the rows of ``x`` with ``q``, exact: in doubles where all sums fit, else in Python's integers."""
+    if np.abs(x).max(initial=0) * np.abs(q).max(initial=0) * len(q) < 2**53:
+        return (x @ q).astype(np.int64)
+    own = [int(c) for c in q]
+    return np.array([sum(int(a) * b for a, b in zip(row, own)) for row in x] + [None], object)[:-1]
 
 
 def segment_statistics(matrix: np.ndarray, segments: int) -> np.ndarray:
@@ -40,22 +47,25 @@ def exact_tile(queries: Block, candidates: Block, k: int, scale: int,
     """The k best candidates of every query in one tile: query and candidate positions, scores."""
     (q_ids, q), (ids, x) = queries, candidates
     q, x = scaled(q, scale), scaled(x, scale)
-    q_levels = [segment_statistics(q.astype(float), n) for n in levels]
-    x_levels = [segment_statistics(x.astype(float), n) for n in levels]
-    slack = 1 + 1e-9 * np.linalg.norm(q.astype(float), axis=1) * np.linalg.norm(x.astype(float), axis=1).max()
+    q_levels = [segment_statistics(q, n) for n in levels]
+    x_levels = [segment_statistics(x, n) for n in levels]
+    x_slack = 1e-9 * np.linalg.norm(x, axis=1)
     out = []
     for i in range(len(q)):
-        bound = x_levels[0] @ q_levels[0][i] + slack[i]
+        slack = 1 + np.linalg.norm(q[i]) * x_slack
+        bound = x_levels[0] @ q_levels[0][i] + slack
         left = np.flatnonzero(ids != q_ids[i])
         if len(left) > k:
             start = left[np.argpartition(-bound[left], k - 1)[:k]]
-            least = (x[start] @ q[i]).min()
-            left = left[bound[left] >= least]
+            least = float(products(x[start], q[i]).min())
+            left = left[~(bound[left] < least)]
             for fine, own in zip(x_levels[1:], q_levels[1:]):
-                left = left[fine[left] @ own[i] + slack[i] >= least]
-        scores = x[left] @ q[i]
+                left = left[~(fine[left] @ own[i] + slack[left] < least)]
+        scores = products(x[left], q[i])
         best = np.lexsort((ids[left], -scores))[:k]
-        out.append((np.full(len(best), i), left[best], scores[best]))
+        if len(best) and max(abs(scores[best[0]]), abs(scores[best[-1]])) >= 2**63:
+            raise OverflowError("a score doesn't fit 64 bits")
+        out.append((np.full(len(best), i), left[best], scores[best].astype(np.int64)))
     return tuple(np.concatenate(part) for part in zip(*out))
 
 
@@ -66,7 +76,8 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int = 10, scale: int
     Components count as ``floor(scale * x)``. Returns ``query_id, rank, vec_id, score``; ties go
     to the smaller id, and a query with fewer candidates gets them all. Rows without an id,
     without a vector, or with a null or non-finite component take no part; vectors of other
-    lengths are not compared; of rows that repeat an id one counts. Empty tables give no rows.
+    lengths are not compared; of rows that repeat an id one counts. Empty tables give no rows. Large
+    components are exact too; a score that doesn't fit 64 bits raises an error.
     """
     def search(q: Block, x: Block):
         return exact_tile(q, x, k, scale)

@@ -216,6 +216,21 @@ def test_vector_searches_match_brute_force(spark, exact):
     assert search(few, few, k=7).count() == 6 and search(df.limit(0), df).count() == 0
 
 
+def test_large_components_are_exact(spark):
+    rows = [(0, [200_000.0, 1.0]), (1, [140_000.0, 5.0]), (2, [300_000.0, 0.0]), (3, [-(2.0**20), 3.0]), (4, [0.5, 0.25])]
+    rows += [(i, [float(x) for x in RNG.normal(0, 3e5, 2)]) for i in range(5, 60)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = collections.defaultdict(list)
+    for r in exact_top_k(df, df, k=6).orderBy("query_id", "rank").collect():
+        got[r.query_id].append((r.vec_id, r.score))
+    whole = {i: [int(np.floor(1024 * x)) for x in v] for i, v in rows}
+    for q in got:
+        best = sorted((-sum(a * b for a, b in zip(whole[q], whole[i])), i) for i in whole if i != q)[:6]
+        assert got[q] == [(i, -s) for s, i in best]
+    with pytest.raises(Exception, match="64 bits"):
+        exact_top_k(df.where("vec_id = 3"), spark.createDataFrame([(9, [-(2.0**40), 0.0])], df.schema)).count()
+
+
 @pytest.mark.parametrize("fit,score,bad", [(fit_quality, score_quality, "JUNK!! $$$ ###"), (fit_toxicity, score_toxicity, "gronk")])
 def test_classifiers_learn_on_one_part_and_hold_on_the_other(spark, fit, score, bad):
     rows, marks = [], []
