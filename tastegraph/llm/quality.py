@@ -134,7 +134,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality",
                 yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.binary()) for x in zip(*packed)),
                                                   batch.column("label").slice(at, len(packed))], ["b", "v", "s", "label"])
 
-    sample = labelled_sample(documents, labels, label, rows)
+    sample = labelled_sample(documents, labels, label, rows).select("text", "label")
     found = sample.mapInArrow(extract, "b binary, v binary, s binary, label double").toArrow().to_pydict()
     if not found["label"]:
         size = WORDS + STATISTICS

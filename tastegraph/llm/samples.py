@@ -13,7 +13,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """``text, label`` of at most ``rows`` labelled documents that are not held out.
+    """``doc_id, text, label`` of at most ``rows`` labelled documents that are not held out.
 
     Which rows are taken depends on a hash of their ids only. The ids are broadcast to the
     scan of ``documents``, their number being bounded by ``rows``; the sample is written to
@@ -24,5 +24,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows))
     folder = work_dir(documents.sparkSession, "labelled-sample")
     (documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-     .join(F.broadcast(chosen), "doc_id").select("text", "label").write.parquet(folder))
+     .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label").write.parquet(folder))
     return documents.sparkSession.read.parquet(folder)
