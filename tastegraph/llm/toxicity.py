@@ -45,8 +45,8 @@ def grams(text: bytes) -> np.ndarray:
 def _compressor(passages: list[bytes]) -> zstandard.ZstdCompressor:
     content = zstandard.ZstdCompressionDict(b"\n".join([b"", *passages, MARK]), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=zstandard.ZstdCompressionParameters(
-        window_log=18, chain_log=17, hash_log=17, search_log=4, min_match=GRAM, target_length=64,
-        strategy=zstandard.STRATEGY_DFAST, write_content_size=False, write_dict_id=False))
+        window_log=18, chain_log=16, hash_log=16, search_log=3, min_match=GRAM, target_length=64,
+        strategy=zstandard.STRATEGY_GREEDY, write_content_size=False, write_dict_id=False))
 
 
 @dataclasses.dataclass
@@ -71,7 +71,7 @@ class ToxicityModel:
                 part = [MARK + b" " + b" ".join(words[a:a + WINDOW]) + b" " for a in range(at, max(at + 1, min(len(words), at + 10_000 * STEP)), STEP)]
                 saved.append(lengths(ordinary, part) - lengths(toxic, part))
             saved = np.concatenate(saved)
-            hits = np.sort(saved[saved >= 2])[::-1]
+            hits = np.sort(saved[saved > 0])[::-1]
             return np.array([min(16, saved.max()) / 4, hits[:3].sum() / 12, np.log1p(len(hits)), min(1, 5 * len(hits) / len(saved)),
                              np.log1p(len(saved)) / 4, len(hits) > 0, saved.mean(), min(1, 20 * hits.sum() / 16 / len(saved))])
 
