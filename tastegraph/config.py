@@ -82,12 +82,8 @@ class Config:
     # as a broadcast (a broadcast is assembled on the driver); a larger pool is
     # joined in blocks instead.
     broadcast_pool_bytes: int = 64 * 1024 * 1024
-    # Pool rows per block when the pool is too large to broadcast.
+    # Pool rows per block, each searched by an index of its own.
     pool_block_rows: int = 200_000
-    # Width of a cell of similar pool vectors, in shares of the unit vector, and cells
-    # that a seeker is compared with at a time.
-    cell_step: float = 0.35
-    cells_per_block: int = 2000
     # Largest pool tag vocabulary for which reports on all pairs are scored
     # with unrolled dense columns; a larger vocabulary falls back to sparse map arithmetic.
     dense_vocab_max: int = 64

@@ -8,32 +8,33 @@ candidate with score 0. The best candidate has the highest score compared
 after rounding to 9 decimals, ties going to the smaller peer id. The 0.7
 threshold is only reported; it never changes the winner.
 
-The best candidates are found without forming all pairs. Pool members whose
-vectors point in about the same direction share a cell. From the angle between
-a seeker's vector and a cell's centre, and the largest angle within the cell,
-follow a lower and an upper bound of the scores of all its members. Cells whose
-upper bound stays under a score that enough other members reach for certain are
-skipped; only members of the other cells are scored.
+The best candidates are found without forming all pairs. Pool members are held in
+blocks, each with an index of its vectors by tag (``operators.tag_index``), and
+seekers pass by the blocks in batches. Bounds from the index leave a small part of a
+block to be scored, and exact scores are computed for those.
 
 What is shipped to every task as a broadcast is measured first, against
 ``Config.broadcast_pool_bytes``; beyond that size it is split into blocks and
-joined block by block with salted seekers, so no task sees more than one block
-and one slice of the seekers.
+joined block by block, so no task holds more than one block and one batch of seekers.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tastegraph.config import DEFAULT, Config
+from tastegraph.operators.tag_index import TagIndex
 
-#: More than rounding can shift the bounds of a cell, and than scores compared as equal differ by.
-_BOUND_ERROR = 1e-7
+#: Seekers that pass by a block of the pool together.
+_BATCH = 4096
 
 
 def vector_norm(v: Column | str) -> Column:
@@ -167,85 +168,30 @@ def pool_pairs(seekers: DataFrame, pool: DataFrame, cfg: Config = DEFAULT) -> Da
     return pairs.where(F.col("user_id") != F.col("peer_id"))
 
 
-def _centre(cell: Column, step: float) -> Column:
-    """Centre of a cell as (tag, weight) entries; never all zero."""
-    return F.transform(cell, lambda c: F.struct(c["tag"].alias("tag"), ((c["steps"] + 0.01) * step).alias("weight")))
+def _packed(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
-def _angle(dot_product: Column, norms: Column) -> Column:
-    return F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), dot_product / norms)))
+def _pool_blocks(pool: DataFrame, blocks: int) -> DataFrame:
+    """(peer_gender, block, members): the pool in blocks, the members of one packed in id order."""
+    def pack(key: tuple, table: pa.Table) -> pa.Table:
+        return pa.table({"peer_gender": [key[0].as_py()], "block": pa.array([key[1].as_py()], pa.int32()),
+                         "members": pa.array([_packed(table.select(["peer_id", "entries", "peer_norm"]).sort_by("peer_id"))], pa.binary())})
 
+    return (pool.select("peer_gender", F.pmod(F.xxhash64("peer_id"), F.lit(blocks)).cast("int").alias("block"), "peer_id",
+                        F.array_sort(F.map_entries("peer_vector")).alias("entries"), "peer_norm")
+            .groupBy("peer_gender", "block").applyInArrow(pack, "peer_gender string, block int, members binary"))
 
-def _entry_norm(entries: Column) -> Column:
-    return F.sqrt(F.aggregate(entries, F.lit(0.0), lambda acc, e: acc + e["weight"] * e["weight"]))
 
-
-def with_cells(pool: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """Add ``cell`` and ``spread``, the angle to the cell's centre, to :func:`pool_members` rows.
-
-    A cell is named by its members' tags, each with its share of the unit vector in whole
-    steps. Members without weight share the empty cell: they score 0 with everybody.
-    """
-    steps = F.transform(F.array_sort(F.map_entries("peer_vector")), lambda e: F.struct(
-        e["key"].alias("tag"), F.round(e["value"] / F.col("peer_norm") / cfg.cell_step).cast("int").alias("steps")))
-    none = F.array().cast("array<struct<tag:string,steps:int>>")
-    p = pool.withColumn("cell", F.when(F.col("peer_norm") > 0, steps).otherwise(none))
-    centre = _centre(F.col("cell"), cfg.cell_step)
-    along = F.aggregate(centre, F.lit(0.0), lambda acc, c: acc + c["weight"] * F.try_element_at("peer_vector", c["tag"]))
-    spread = F.when(F.col("peer_norm") > 0, _angle(along, F.col("peer_norm") * _entry_norm(centre))).otherwise(0.0)
-    return p.withColumn("spread", spread)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def _packed_cells(cells: DataFrame, blocks: int, step: float) -> DataFrame:
-    """Cells in blocks: (peer_gender, part, tags, cells), the centres' tags being places in ``tags``."""
-    held = (cells.groupBy("peer_gender", F.pmod(F.xxhash64("cell"), F.lit(blocks)).alias("part"))
-            .agg(F.collect_list(F.struct("cell", "n", "spread")).alias("cells"))
-            .withColumn("tags", F.array_distinct(F.flatten(F.transform("cells", lambda c: c["cell"]["tag"])))))
-
-    def packed(c: Column) -> Column:
-        centre = F.transform(_centre(c["cell"], step), lambda e: F.struct(
-            (F.array_position(F.col("tags"), e["tag"]) - 1).cast("int").alias("at"), e["weight"].alias("weight")))
-        return F.struct(c["cell"].alias("cell"), c["n"].alias("n"), c["spread"].alias("spread"), centre.alias("centre"),
-                        _entry_norm(centre).alias("norm"))
-
-    return held.withColumn("cells", F.transform("cells", packed))
-
-
-def _within_reach(wanted: Column, tolerance: float) -> Column:
-    """Those of a block's cells that may hold one of the seeker's ``wanted`` best members.
-
-    Cells are taken by falling lower bound until they hold ``wanted`` members. The last
-    lower bound taken is a score that as many members reach, so a cell whose upper bound
-    stays under it holds none of the best.
-    """
-    def bounds(c: Column, weights: Column) -> Column:
-        def total(term: Callable[[Column, Column], Column]) -> Column:
-            return F.aggregate(c["centre"], F.lit(0.0), lambda acc, e: acc + term(F.get(weights, e["at"]), e["weight"]))
-
-        def bounded(x: Column) -> Column:
-            angle, share = _angle(x["dot"], x["own"] * c["norm"]), x["own"] / F.col("norm")
-            return _let(angle, lambda a: F.struct(
-                (-share * F.cos(F.least(F.lit(math.pi), a + c["spread"]))).alias("less"), c["n"].alias("n"),
-                (share * F.cos(F.greatest(F.lit(0.0), a - c["spread"]))).alias("upper"), c["cell"].alias("cell")))
-
-        none = F.struct(F.lit(0.0).alias("less"), c["n"].alias("n"), F.lit(0.0).alias("upper"), c["cell"].alias("cell"))
-        sums = F.struct(total(lambda w, v: w * v).alias("dot"), F.sqrt(total(lambda w, v: w * w)).alias("own"))
-        return _let(sums, lambda x: F.when((x["own"] > 0) & (c["norm"] > 0), bounded(x)).otherwise(none))
-
-    def reached(b: Column) -> Column:
-        start = F.struct(F.lit(0).cast("long").alias("held"), F.lit(0.0).alias("less"))
-        ensured = F.aggregate(b, start, lambda acc, c: F.when(acc["held"] >= wanted, acc).otherwise(
-            F.struct((acc["held"] + c["n"]).alias("held"), c["less"].alias("less"))))["less"]
-        return _let(ensured, lambda less: F.transform(
-            F.filter(b, lambda c: (c["less"] <= less) | (c["upper"] >= tolerance - _BOUND_ERROR - less)), lambda c: c["cell"]))
-
-    weights = F.transform("tags", lambda t: F.coalesce(F.try_element_at("vector", t), F.lit(0.0)))
-    return _let(_let(weights, lambda w: F.array_sort(F.transform("cells", lambda c: bounds(c, w)))), reached)
+def _index(members: bytes) -> tuple[TagIndex, pa.Array]:
+    table = pa.ipc.open_stream(members).read_all().combine_chunks()
+    entries = table.column("entries").combine_chunks()
+    tags, weights = entries.flatten().flatten()
+    return TagIndex(np.concatenate(([0], np.cumsum(entries.value_lengths().to_numpy()))), np.array(tags.to_pylist(), str),
+                    weights.to_numpy(zero_copy_only=False), table.column("peer_norm").to_numpy()), table.column("peer_id")
 
 
 def best_candidates(seekers: DataFrame, pool: DataFrame, matches: DataFrame | None = None, cfg: Config = DEFAULT,
@@ -257,28 +203,48 @@ def best_candidates(seekers: DataFrame, pool: DataFrame, matches: DataFrame | No
     pairs a seeker with are no candidates. With a ``tolerance``, the best pairs returned may
     score that much less than the best there are. Adds peer_id and score.
     """
-    members = with_cells(pool, cfg)
-    cells = members.groupBy("peer_gender", "cell").agg(F.count("*").alias("n"), F.max("spread").alias("spread"))
-    size = cells.agg(F.count("*").alias("cells"), F.sum(F.size("cell")).alias("entries"), F.sum("n").alias("rows"),
-                     F.sum(F.col("n") * F.size("cell")).alias("weights")).first()
-    blocks = max(1, math.ceil(size.cells / cfg.cells_per_block))
-    packed = _packed_cells(cells, blocks, cfg.cell_step)
-    # Comparing a seeker with the cells is work, not data: its few bytes are spread over all tasks.
-    parts = int(seekers.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spark = seekers.sparkSession
+    rows, nbytes = pool_size(pool, None)
+    blocks = max(1, math.ceil(rows / cfg.pool_block_rows))
     s = seekers.withColumn("_wanted", (F.lit(picks) if isinstance(picks, int) else picks).cast("long"))
     if matches is not None:
         edges = match_edges(matches).select("user_id", "peer_id")
         stored = edges.groupBy("user_id").agg(F.count("*").alias("_stored"))
         s = s.join(stored, "user_id", "left").withColumn("_wanted", F.col("_wanted") + F.coalesce("_stored", F.lit(0))).drop("_stored")
-    near = _meet(s.repartition(parts, F.xxhash64("user_id")), packed, "part", blocks, 64 * size.cells + 96 * (size.entries or 0), cfg)
-    near = near.withColumn("cell", F.explode(_within_reach(F.col("_wanted"), tolerance))).drop("cells", "tags", "part", "_wanted")
-    # Sorted once per member, not once per pair.
-    members = members.drop("spread").withColumn("peer_vector", F.array_sort(F.map_entries("peer_vector")))
-    if 128 * (size.rows or 0) + 96 * (size.weights or 0) <= cfg.broadcast_pool_bytes:
-        members = F.broadcast(members)
-    pairs = near.join(members, ["peer_gender", "cell"]).withColumn("score", F.when(
-        (F.col("norm") == 0) | (F.col("peer_norm") == 0), 0.0).otherwise(_entries_dot("vector", "peer_vector") / (F.col("norm") * F.col("peer_norm"))))
-    pairs = pairs.select(*seekers.columns, "peer_id", "score")
+    # Searching is work, not data: the seekers' few bytes are spread over all tasks.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    s = s.join(F.broadcast(_wanted(spark, cfg)), "gender").repartition(parts, F.xxhash64("user_id"))
+    own_columns = seekers.columns
+
+    def batched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            whole = pa.Table.from_batches([batch])
+            for gender in whole.column("peer_gender").unique():
+                own = whole.filter(pa.compute.equal(whole.column("peer_gender"), gender))
+                for at in range(0, own.num_rows, _BATCH):
+                    yield pa.RecordBatch.from_arrays([pa.array([gender.as_py()]), pa.array([_packed(own.slice(at, _BATCH))], pa.binary())], ["peer_gender", "seekers"])
+
+    result = T.StructType([*seekers.schema.fields, T.StructField("peer_id", T.StringType()), T.StructField("score", T.DoubleType())])
+
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, index, ids = None, None, None
+        for batch in batches:
+            for gender, block, members, packed in zip(*(batch.column(c) for c in ("peer_gender", "block", "members", "seekers"))):
+                if at != (gender.as_py(), block.as_py()):
+                    at, (index, ids) = (gender.as_py(), block.as_py()), _index(members.as_buffer())
+                own = pa.ipc.open_stream(packed.as_buffer()).read_all().combine_chunks()
+                found = [index.search(dict(v), n, k, tolerance)[:2] for v, n, k in zip(*(own.column(c).to_pylist() for c in ("vector", "norm", "_wanted")))]
+                rows = np.repeat(np.arange(len(found)), [len(m) for m, _ in found])
+                pairs = own.select(own_columns).take(rows).append_column("peer_id", ids.take(np.concatenate([m for m, _ in found])))
+                yield from pairs.append_column("score", pa.array(np.concatenate([x for _, x in found]))).combine_chunks().to_batches()
+
+    held = _pool_blocks(pool, blocks)
+    packed = s.mapInArrow(batched, "peer_gender string, seekers binary")
+    if nbytes <= cfg.broadcast_pool_bytes:
+        tiles = packed.join(F.broadcast(held), "peer_gender")
+    else:
+        tiles = packed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(held, ["peer_gender", "block"])
+    pairs = tiles.select("peer_gender", "block", "members", "seekers").mapInArrow(searched, result)
     return pairs if matches is None else pairs.join(edges, ["user_id", "peer_id"], "left_anti")
 
 

@@ -51,7 +51,7 @@ def test_members_without_weight_score_zero(spark):
     assert sorted(map(tuple, best)) == [("s", "p", 1.0), ("t", "p", 0.0), ("u", "p", 0.0)]
 
 
-@pytest.mark.parametrize("cfg", [DEFAULT, dataclasses.replace(DEFAULT, broadcast_pool_bytes=1000, cells_per_block=50)], ids=["whole", "blocks"])
+@pytest.mark.parametrize("cfg", [DEFAULT, dataclasses.replace(DEFAULT, broadcast_pool_bytes=1000, pool_block_rows=100)], ids=["whole", "blocks"])
 def test_pruned_matching_equals_all_pairs_on_many_tags(spark, cfg):
     draw = random.Random(5)
 
