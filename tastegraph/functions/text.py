@@ -8,7 +8,7 @@ out as explicit character classes so the JVM evaluates them inside codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Unicode white space and line terminators: tab, line feed, vertical tab, form
@@ -19,6 +19,9 @@ WS_CHARS = (r"\t\n\x{0B}\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
             r"\x{202F}\x{205F}\x{3000}\x{FEFF}")
 WS = f"[{WS_CHARS}]"
 
+# Session setting under which the JSON parser takes the last value of a repeated key.
+LAST_KEY_COUNTS = "spark.sql.variant.allowDuplicateKeys"
+
 # ASCII word characters and a word boundary built from them.
 WORD = "[A-Za-z0-9_]"
 BOUNDARY = f"(?:(?<={WORD})(?!{WORD})|(?<!{WORD})(?={WORD}))"
@@ -59,8 +62,10 @@ def strict_json(text: Column) -> Column:
     """Variant of a text that is one JSON value and nothing else; otherwise null.
 
     The parser ignores what follows the first value. A text is taken only if it
-    still reads as one value inside an array and inside an object.
+    still reads as one value inside an array and inside an object. Of a repeated key the
+    last value counts, for which the session's parser setting is switched on here.
     """
+    SparkSession.active().conf.set(LAST_KEY_COUNTS, "true")
     listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
     keyed = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))), "$", "map<string,variant>")
     return F.when((F.size(listed) == 1) & (F.size(keyed) == 1), F.try_parse_json(text))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastegraph.operators import catalog as C
 from tastegraph.plans.loader import Tables
 from tastegraph.sources.sinks import append_rows, write_snapshot, written
-from tastegraph.session import work_dir
+from tastegraph.sources.tables import JSON_PAGES, MEMES
 
 
 def read_listings(spark: SparkSession, base: str) -> DataFrame:
@@ -42,20 +42,34 @@ def run_ingest(spark: SparkSession, listings_base: str, memes_path: str, run_id:
     written to the shared work folder and counted there, so the report holds
     what was found and what was appended.
     """
-    from tastegraph.sources.tables import MEMES
+    return _append_items(ingest_listings(spark, listings_base, run_id), memes_path, dedupe_urls)
 
-    rows = ingest_listings(spark, listings_base, run_id)
+
+def _append_items(rows: DataFrame, memes_path: str, dedupe_urls: bool = False) -> DataFrame:
+    spark = rows.sparkSession
     attempted = rows.count()
     if dedupe_urls:
         rows = C.new_urls_only(rows, spark.read.schema(MEMES).parquet(memes_path))
-    folder = work_dir(spark, "ingest")
-    C.as_catalogue_rows(rows).write.parquet(folder)
-    new = spark.read.schema(MEMES).parquet(folder)
+    new = written(C.as_catalogue_rows(rows), "ingest")
     inserted = new.count()
     append_rows(new, memes_path)
     return spark.createDataFrame([(attempted, inserted)], "attempted long, inserted long")
 
 
+def run_ingest_json_pages(spark: SparkSession, pages_path: str, memes_path: str, damaged_path: str,
+                          run_id: str | None = None, dedupe_urls: bool = False) -> DataFrame:
+    """Ingest pages landed as JSON text (fetched_at, body) into the catalogue; returns the report.
+
+    Damaged pages are set aside at ``damaged_path`` with their text and stop no other page.
+    The report holds the posts found, the rows appended and the damaged pages.
+    """
+    pages = C.parse_pages(spark.read.schema(JSON_PAGES).parquet(pages_path))
+    write_snapshot(pages.where("damaged").select("fetched_at", "body"), damaged_path)
+    damaged = spark.read.schema(JSON_PAGES).parquet(damaged_path).count()
+    report = _append_items(C.ingest_rows(pages.where("not damaged"), run_id or uuid.uuid4().hex), memes_path, dedupe_urls)
+    return report.withColumn("damaged_pages", F.lit(damaged).cast("long"))
+
+
 def duplicate_images(spark: SparkSession, base: str) -> DataFrame:
     """Image URLs stored more than once and the copy to keep."""
     return C.duplicate_images(Tables(spark, base).memes("id", "image_url", "tags", "created_at"))

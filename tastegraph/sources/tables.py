@@ -88,6 +88,12 @@ LISTINGS = T.StructType([
     ])),
 ])
 
+# Pages landed as raw text: the JSON object with a page's kind and data.
+JSON_PAGES = T.StructType([
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
 PROFILE_PATCHES = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("user_id", T.StringType()),

@@ -14,7 +14,7 @@ from tastegraph.config import DEFAULT
 from tastegraph.functions.tags import clean_tags
 from tastegraph.operators import matching, profiles
 from tastegraph.plans import catalog
-from tastegraph.sources.tables import USERS
+from tastegraph.sources.tables import JSON_PAGES, USERS
 from tastegraph.streaming import messages as SM
 from tastegraph.streaming.common import run_until_caught_up
 from tastegraph.streaming.profiles import created_users, start_signups
@@ -25,7 +25,8 @@ NOW = dt.datetime(2026, 1, 1)
 
 @pytest.mark.parametrize("text,tags", [
     ('["a"]', ["a"]), (' ["a"] ', ["a"]), ('"[\\"a\\"]"', ["a"]), ('["a"] x', []), ('["a"]]', []), ('["a"],["b"]', []),
-    ('["a"]}', []), ('["a"', []), ("", []), (None, [])])
+    ('["a"]}', []), ('["a"', []), ("", []), (None, []),
+    ('["x",{"a":1,"a":2}]', ["x"]), ('1,"x":["a"]', [])])
 def test_tags_need_one_json_value_and_nothing_else(spark, text, tags):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(clean_tags("t").alias("x")).first().x == tags
@@ -42,6 +43,28 @@ def test_patches_take_one_object_and_text_avatars(spark):
     assert after.select("age", "avatar_url").first() == (30, None)
 
 
+def test_last_value_of_a_repeated_key_counts(spark):
+    users = spark.createDataFrame([("u", "e", "male", None, None, 30, "n", False, False, None, NOW)], USERS)
+    patches = spark.createDataFrame([("1", "u", '{"age":31,"age":32}', NOW)], "id string, user_id string, body string, created_at timestamp")
+    status, after = profiles.patch_profiles(patches, users)
+    assert status.first().status == "applied" and after.first().age == 32
+
+
+def test_damaged_json_pages_are_set_aside(spark, scratch):
+    post = '{"data":{"title":"My dog","subreddit":"pics","url_overridden_by_dest":"https://example.org/%s.png","new_field":[1]}}'
+    page = '{"kind":"Listing","extra":{"a":1},"data":{"children":[%s]}}'
+    bodies = [page % f"{post % 1},{post % 2}", (page % (post % 3))[:60], page % (post % 4) + " x", "[]", "null", None, "", '{"kind":"Listing"}',
+              '{"data":{"children":{"a":1}}}', page % '{"data":{"title":5,"url_overridden_by_dest":"https://example.org/5.png"}}', page % (post % 1)]
+    landed = os.path.join(scratch, "landed")
+    spark.createDataFrame([(NOW, b) for b in bodies], JSON_PAGES).write.parquet(landed)
+    report = catalog.run_ingest_json_pages(spark, landed, f"{scratch}/memes", f"{scratch}/damaged").first()
+    assert tuple(report) == (4, 4, 6)
+    rows = spark.read.parquet(f"{scratch}/memes").collect()
+    assert sorted(r.image_url[-5:] for r in rows) == ["1.png", "1.png", "2.png", "5.png"] and len({r.id for r in rows}) == 4
+    assert {r.tags for r in rows if not r.image_url.endswith("5.png")} == {'["wholesome","pics"]'}
+    assert {r.body for r in spark.read.parquet(f"{scratch}/damaged").collect()} == {*bodies[1:7]}
+
+
 def test_members_without_weight_score_zero(spark):
     pool = spark.createDataFrame([("z", "female", {"a": 0.0}, 0.0), ("p", "female", {"a": 1.0, "b": 0.0}, 1.0)],
                                  "peer_id string, peer_gender string, peer_vector map<string,double>, peer_norm double")
