@@ -82,6 +82,13 @@ def threads(messages: DataFrame, matches: DataFrame, cfg: Config = DEFAULT) -> D
                     (F.col("sender_id") == F.col("viewer_id")).alias("mine"))
 
 
+def open_chats(typing: DataFrame, matches: DataFrame) -> DataFrame:
+    """(viewer_id, match_id) of the chats in which one of the match's two users typed."""
+    return (typing.select("match_id", F.col("user_id").alias("viewer_id")).distinct()
+            .join(match_edges(matches).select("match_id", F.col("user_id").alias("viewer_id")), ["match_id", "viewer_id"], "left_semi")
+            .select("viewer_id", "match_id"))
+
+
 def match_list(matches: DataFrame, users: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Each user's matches, newest first, with the peer's profile fields."""
     e = running_ordinal(match_edges(matches), ["user_id"], "created_at", "match_id", "pos",

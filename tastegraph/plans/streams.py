@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastegraph.operators.messaging import open_chats
 from tastegraph.plans.loader import Tables
+from tastegraph.plans.messaging import RECORD_MESSAGES_SQL
 from tastegraph.session import work_dir
+from tastegraph.sources.sinks import written
 from tastegraph.sources.tables import table_path
 from tastegraph.streaming import catalog as SC
 from tastegraph.streaming import messages as SM
@@ -37,6 +40,16 @@ def stream_threads(spark: SparkSession, base: str) -> DataFrame:
     return SM.threads_result(spark, out, stored, matches)
 
 
+def stream_open_chats(spark: SparkSession, base: str) -> DataFrame:
+    """Live threads of the chats that people have open, told by their typing signals."""
+    out = work_dir(spark, "stream_open_chats")
+    t = Tables(spark, base)
+    stored, matches = t.messages(), t.matches()
+    chats = written(open_chats(t("typing_events", "match_id", "user_id"), matches), "open-chats")
+    run_until_caught_up(SM.start_open_chats(spark, table_path(base, "message_attempts"), chats, matches, stored, out))
+    return SM.open_chats_result(spark, out, chats, stored, matches)
+
+
 def stream_inbox(spark: SparkSession, base: str) -> DataFrame:
     """Keep every match's last message current as inserts stream in; returns the last messages."""
     out = work_dir(spark, "stream_inbox")
@@ -93,3 +106,13 @@ def stream_signups(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     run_until_caught_up(SP.start_signups(spark, table_path(base, "signups"), t.users("id"), out))
     return SP.signups_result(spark, out)
+
+
+STREAM_OPEN_CHATS_SQL = f"""WITH asked AS ({RECORD_MESSAGES_SQL}),
+e AS (SELECT id AS match_id, unnest([user1_id, user2_id]) AS viewer_id FROM matches),
+chats AS (SELECT DISTINCT e.viewer_id, e.match_id FROM typing_events t JOIN e ON e.match_id = t.match_id AND e.viewer_id = t.user_id),
+m AS (SELECT id, match_id, sender_id, content, created_at FROM messages UNION ALL
+      SELECT id, match_id, sender_id, content, created_at FROM asked WHERE status = 'accepted' AND id NOT IN (SELECT id FROM messages)),
+o AS (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY created_at, id) AS pos FROM m)
+SELECT c.viewer_id, c.match_id, o.pos, o.id AS message_id, o.sender_id, o.content, o.sender_id = c.viewer_id AS mine
+FROM chats c JOIN o ON o.match_id = c.match_id"""

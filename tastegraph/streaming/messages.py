@@ -65,18 +65,41 @@ def moderation_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def accepted_inserts(spark: SparkSession, attempts_path: str, matches: DataFrame, stored: DataFrame,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming accepted message inserts: each id once, stored ids excluded, content trimmed."""
-    s = stream_table(spark, attempts_path, "message_attempts", max_files_per_trigger).dropDuplicates(["id"])
-    st = message_status(s, matches.select("id", "user1_id", "user2_id"))
+                     max_files_per_trigger: int | None = None, only_matches: DataFrame | None = None) -> DataFrame:
+    """Streaming accepted message inserts: each id once, stored ids excluded, content trimmed.
+
+    ``only_matches``, if given, limits the stream to requests of these matches.
+    """
+    s = stream_table(spark, attempts_path, "message_attempts", max_files_per_trigger)
+    if only_matches is not None:
+        s = s.join(only_matches.select(F.col("id").alias("match_id")), "match_id", "left_semi")
+    st = message_status(s.dropDuplicates(["id"]), matches.select("id", "user1_id", "user2_id"))
     acc = accepted_messages(st)
     return acc.join(stored.select("id"), "id", "left_anti")
 
 
+def start_open_chats(spark: SparkSession, attempts_path: str, chats: DataFrame, matches: DataFrame, stored: DataFrame,
+                     out: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Follow new messages of chosen matches only: those in ``chats`` (viewer_id, match_id).
+
+    Requests of other matches are dropped first, so neither state nor output holds them.
+    """
+    followed = matches.join(chats.select(F.col("match_id").alias("id")), "id", "left_semi")
+    return start_inserts(spark, attempts_path, followed, stored, out, max_files_per_trigger, only_matches=followed)
+
+
+def open_chats_result(spark: SparkSession, out: str, chats: DataFrame, stored: DataFrame, matches: DataFrame) -> DataFrame:
+    """The followed chats' threads, stored messages included, for those who have them open."""
+    followed = chats.select("match_id").distinct()
+    found = threads_result(spark, out, stored.join(followed, "match_id", "left_semi"), matches.join(
+        followed.withColumnRenamed("match_id", "id"), "id", "left_semi"))
+    return found.join(chats, ["viewer_id", "match_id"], "left_semi")
+
+
 def start_inserts(spark: SparkSession, attempts_path: str, matches: DataFrame, stored: DataFrame, out: str,
-                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None, only_matches: DataFrame | None = None) -> StreamingQuery:
     """Append accepted inserts to ``out/inserts`` (threads are ordered on read)."""
-    ins = accepted_inserts(spark, attempts_path, matches, stored, max_files_per_trigger)
+    ins = accepted_inserts(spark, attempts_path, matches, stored, max_files_per_trigger, only_matches)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         write_batch(df, f"{out}/inserts", batch_id)

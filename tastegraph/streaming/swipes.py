@@ -1,9 +1,10 @@
 """Streaming swipe jobs: ingest with first-arrival wins, running counts, profile refresh.
 
 Stateful work that needs joins against evolving tables (the stored swipes,
-refreshed profiles, new matches) keeps its state in tables: each micro-batch
-writes its output under its batch id and reads only earlier batch ids, so a
-retried batch is harmless and a restart resumes from the checkpoint.
+refreshed profiles, new matches) keeps its state in tables divided by user
+(``streaming.state``): a micro-batch reads the parts of the users it touches, not
+the whole history. It writes under its batch id and reads only earlier ids, so
+a retried batch is harmless and a restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from tastegraph.config import DEFAULT, Config
 from tastegraph.operators.swipes import accepted_swipes, refresh_after_batch, swipe_status
 from tastegraph.plans.milestones import store_latest
 from tastegraph.streaming.common import read_batches, stream_table, write_batch
+from tastegraph.streaming.state import KeyedState
 
 
-def _earlier(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    df = read_batches(spark, folder)
-    return None if df is None else df.where(F.col("batch") < batch_id).drop("batch")
+_SWIPE = "id string, user_id string, meme_id string, swipe_type string, created_at timestamp"
+_MATCH = "id string, user1_id string, user2_id string, compatibility_score double, created_at timestamp"
 
 
 def _start(df: DataFrame, sink, out: str, name: str, mode: str = "append") -> StreamingQuery:
@@ -37,15 +38,17 @@ def start_swipe_ingest(spark: SparkSession, attempts_path: str, swipes: DataFram
     earliest request by created_at, then id, wins.
     """
     s = stream_table(spark, attempts_path, "swipe_attempts", max_files_per_trigger).dropDuplicates(["id"])
-    base_pairs = swipes.select("user_id", "meme_id")
+    pairs = KeyedState(spark, f"{out}/pairs", "user_id string, meme_id string", "user_id").begin(swipes.select("user_id", "meme_id"))
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        prior = _earlier(spark, f"{out}/accepted", batch_id)
-        stored = base_pairs if prior is None else base_pairs.unionByName(prior.select("user_id", "meme_id"))
+        df = df.persist()
+        stored = pairs.read(pairs.touched(df), batch_id)
         st = swipe_status(df, stored, users.select("id"), memes.select("id")).persist()
         write_batch(st, f"{out}/status", batch_id)
         write_batch(accepted_swipes(st), f"{out}/accepted", batch_id)
+        pairs.add(accepted_swipes(st).select("user_id", "meme_id"), batch_id)
         st.unpersist()
+        df.unpersist()
 
     return _start(s, sink, out, "stream_swipe_ingest")
 
@@ -100,28 +103,38 @@ def start_profiles(spark: SparkSession, attempts_path: str, swipes: DataFrame, u
     Each micro-batch accepts its requests against the swipes stored so far,
     and for users whose count crosses a multiple of 20 refreshes the vector
     and archetype and walks the crossed milestones for new pool matches.
-    State tables under ``out``: accepted swipes, new match rows, refreshed
-    vectors and the reported new matches, one folder per batch id.
+    State under ``out``: swipes by user, matches by each of their two users, and
+    refreshed vectors of pool members, who are candidates for everybody.
+    Results: refreshed vectors and the new matches, one folder per batch id.
     """
     s = stream_table(spark, attempts_path, "swipe_attempts", max_files_per_trigger).dropDuplicates(["id"])
 
+    def by_user(rows: DataFrame) -> DataFrame:
+        return rows.select(*matches.columns, F.explode(F.array("user1_id", "user2_id")).alias("user_id"))
+
+    history = KeyedState(spark, f"{out}/swipes", _SWIPE, "user_id").begin(swipes)
+    known = KeyedState(spark, f"{out}/match_rows", f"{_MATCH}, user_id string", "user_id").begin(by_user(matches))
+    pool = users.where("is_demo_profile").select(F.col("id").alias("user_id"))
+
     def sink(df: DataFrame, batch_id: int) -> None:
-        prior_sw = _earlier(spark, f"{out}/swipes", batch_id)
-        prior_m = _earlier(spark, f"{out}/match_rows", batch_id)
-        prior_v = _earlier(spark, f"{out}/latest", batch_id)
-        cur_sw = swipes if prior_sw is None else swipes.unionByName(prior_sw.select(*swipes.columns))
-        cur_m = matches if prior_m is None else matches.unionByName(prior_m.select(*matches.columns))
+        df = df.persist()
+        touched = history.touched(df)
+        cur_sw = history.read(touched, batch_id)
+        cur_m = known.read(touched, batch_id).drop("user_id").dropDuplicates(["id"])
         cur_u = users
-        if prior_v is not None:
-            lv = prior_v.groupBy("user_id").agg(F.max_by(F.struct("milestone", "vector"), "milestone").alias("l"))
+        prior = read_batches(spark, f"{out}/pool_vectors")
+        if prior is not None:
+            lv = prior.where(F.col("batch") < batch_id).groupBy("user_id").agg(F.max_by(F.struct("milestone", "vector"), "milestone").alias("l"))
             cur_u = store_latest(users, lv.select("user_id", "l.milestone", "l.vector"))
         st = swipe_status(df, cur_sw.select("user_id", "meme_id"), cur_u.select("id"), memes.select("id")).persist()
         res = refresh_after_batch(st, cur_sw, cur_u, memes, cur_m, cfg)
-        write_batch(accepted_swipes(st), f"{out}/swipes", batch_id)
+        history.add(accepted_swipes(st), batch_id)
+        known.add(by_user(res["match_rows"].select(*matches.columns)), batch_id)
         write_batch(res["new_matches"], f"{out}/new_matches", batch_id)
-        write_batch(res["match_rows"], f"{out}/match_rows", batch_id)
         write_batch(res["latest"], f"{out}/latest", batch_id)
+        write_batch(res["latest"].join(pool, "user_id", "left_semi"), f"{out}/pool_vectors", batch_id)
         st.unpersist()
+        df.unpersist()
 
     return _start(s, sink, out, "stream_profiles")
 

@@ -2,8 +2,9 @@
 
 A user counts as typing until 2 seconds after their last signal, so signals
 at most 2 seconds apart belong to one session (session windows merge windows
-that touch). Every signal counts, late ones included, so no watermark is set
-and the query runs in complete mode; repeated signals count once.
+that touch). Every signal counts once, late ones included, so streaming
+deduplication without a watermark passes on each new signal. A micro-batch
+merges its signals into the stored sessions of the keys it touches.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import Window
 
-from tastegraph.streaming.common import read_batches, stream_table, write_batch
+from tastegraph.streaming.common import read_batches, stream_table
+from tastegraph.streaming.state import KeyedState
 
 
 def session_rows(events: DataFrame, gap: str = "2 seconds") -> DataFrame:
@@ -23,27 +26,46 @@ def session_rows(events: DataFrame, gap: str = "2 seconds") -> DataFrame:
                     F.col("w.end").alias("session_end"), "signals")
 
 
+_SESSION = "match_id string, user_id string, session_start timestamp, session_end timestamp, signals long"
+_KEY = ["match_id", "user_id"]
+
+
+def merged_sessions(sessions: DataFrame) -> DataFrame:
+    """Join sessions of a key that touch or overlap, adding up their signals."""
+    order = Window.partitionBy(*_KEY).orderBy("session_start", "session_end")
+    ended = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = (ended.isNull() | (F.col("session_start") > ended)).cast("int")
+    return (sessions.withColumn("_opens", opens).withColumn("_nr", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*_KEY, "_nr").agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                                       F.sum("signals").alias("signals")).drop("_nr"))
+
+
 def start_typing_sessions(spark: SparkSession, events_path: str, out: str, gap: str = "2 seconds",
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Each micro-batch writes the complete, current set of sessions under its batch id.
+    """Keep all sessions current under ``out/sessions``, each micro-batch writing the keys it touched.
 
-    Every signal counts, however late; the result is read from the latest batch.
+    Every signal counts, however late; of a key's sessions those of its latest batch hold.
     """
-    ev = stream_table(spark, events_path, "typing_events", max_files_per_trigger)
+    ev = stream_table(spark, events_path, "typing_events", max_files_per_trigger).dropDuplicates([*_KEY, "ts"])
+    state = KeyedState(spark, f"{out}/sessions", f"{_SESSION}, version int", "match_id")
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, f"{out}/sessions", batch_id)
+        new = session_rows(df, gap).persist()
+        stored = state.read(state.touched(new), batch_id).join(new.select(*_KEY).distinct(), _KEY, "left_semi")
+        state.add(merged_sessions(new.unionByName(_latest(stored))).withColumn("version", F.lit(batch_id)), batch_id)
+        new.unpersist()
 
-    return (session_rows(ev, gap).writeStream.queryName("typing_sessions").outputMode("complete")
-            .foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint")
+    return (ev.writeStream.queryName("typing_sessions").foreachBatch(sink).option("checkpointLocation", f"{out}/_checkpoint")
             .trigger(availableNow=True).start())
 
 
+def _latest(sessions: DataFrame) -> DataFrame:
+    """The sessions that each key's latest version holds."""
+    last = sessions.groupBy(*_KEY).agg(F.max("version").alias("version"))
+    return sessions.join(last, [*_KEY, "version"], "left_semi").drop("version")
+
+
 def sessions_result(spark: SparkSession, out: str) -> DataFrame:
-    """The sessions written by the latest micro-batch."""
-    s = read_batches(spark, f"{out}/sessions")
-    if s is None:
-        return spark.createDataFrame([], "match_id string, user_id string, session_start timestamp, "
-                                         "session_end timestamp, signals bigint")
-    last = s.agg(F.max("batch").alias("b"))
-    return s.join(last, s["batch"] == last["b"], "left_semi").drop("batch")
+    """All current sessions."""
+    s = read_batches(spark, f"{out}/sessions/added")
+    return spark.createDataFrame([], _SESSION) if s is None else _latest(s.drop("batch", "part"))

@@ -7,6 +7,7 @@ them one file per micro-batch, stops, and a second run of the same query
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -22,7 +23,8 @@ from tastegraph.streaming import profiles as SP
 from tastegraph.streaming import swipes as SS
 from tastegraph.streaming import typing as ST
 from tastegraph.streaming.common import run_until_caught_up
-from tests.compare import assert_same
+from tastegraph.streaming.state import KeyedState
+from tests.compare import assert_same, duck_rows
 from tests.conftest import DATA_DIR
 
 BASE = os.path.join(DATA_DIR, "odd")
@@ -92,6 +94,46 @@ def test_stream_threads_equals_batch(spark, scratch):
     assert_same(SM.threads_result(spark, out, stored, matches), [tuple(r) for r in want])
 
 
+def test_open_chats_follow_chosen_matches_only(spark, scratch):
+    from tastegraph.operators.messaging import open_chats
+    from tastegraph.plans.streams import STREAM_OPEN_CHATS_SQL
+    landed, paths = land(spark, scratch, "message_attempts", "id")
+    out = os.path.join(scratch, "out")
+    t = Tables(spark, BASE)
+    stored, matches, chats = t.messages(), t.matches(), open_chats(t("typing_events"), t.matches())
+    run_twice(lambda m: SM.start_open_chats(spark, landed, chats, matches, stored, out, m), landed, paths)
+    assert_same(SM.open_chats_result(spark, out, chats, stored, matches), duck_rows(BASE, STREAM_OPEN_CHATS_SQL))
+    followed = {r.match_id for r in chats.collect()}
+    assert {r.match_id for r in spark.read.parquet(f"{out}/inserts").collect()} <= followed
+
+
+def test_late_typing_signals_join_stored_sessions(spark, scratch):
+    t0 = dt.datetime(2026, 1, 1)
+    landed, out = os.path.join(scratch, "landed"), os.path.join(scratch, "out")
+    # Made-up signals, in seconds: the second file closes the gap of the first and repeats a signal.
+    for seconds in ([("a", 0), ("a", 4), ("a", 20), ("b", 1)], [("a", 2), ("a", 4), ("a", 30)], [("a", 0), ("a", 21)]):
+        spark.createDataFrame([("m", u, t0 + dt.timedelta(seconds=x)) for u, x in seconds], "match_id string, user_id string, ts timestamp"
+                              ).coalesce(1).write.mode("append").parquet(landed)
+        run_until_caught_up(ST.start_typing_sessions(spark, landed, out))
+    got = sorted((r.user_id, (r.session_start - t0).seconds, (r.session_end - t0).seconds, r.signals) for r in ST.sessions_result(spark, out).collect())
+    assert got == [("a", 0, 6, 3), ("a", 20, 23, 2), ("a", 30, 32, 1), ("b", 1, 3, 1)]
+    assert spark.read.parquet(f"{out}/sessions/added/batch=2").select("user_id").distinct().count() == 1
+
+
+def test_state_reads_only_the_parts_of_the_keys_it_is_asked_for(spark, scratch):
+    rows = spark.range(4000).selectExpr("concat('u', id % 500) as user_id", "id as n")
+    state = KeyedState(spark, scratch, "user_id string, n long", "user_id").begin(rows)
+    state.begin(rows.limit(1))  # a later start leaves the state as it is
+    state.add(spark.createDataFrame([("u7", -1)], state.schema), 0)
+    state.add(spark.createDataFrame([("u7", -2)], state.schema), 1)
+    parts = state.touched(spark.createDataFrame([("u7",)], "user_id string"))
+    found = state.read(parts, before=1)
+    assert len(parts) == 1 and {r.n for r in found.where("user_id = 'u7'").collect()} == {-1, *range(7, 4000, 500)}
+    assert found.count() < 4000 / 10
+    filters = [line for line in found._jdf.queryExecution().toString().split("\n") if "PartitionFilters: [" in line]
+    assert len(filters) == 2 and all("(part#" in line.split("PartitionFilters: ")[1] for line in filters)  # other parts' files stay closed
+
+
 def test_typing_sessions_equal_batch(spark, scratch):
     landed, paths = land(spark, scratch, "typing_events", "ts")
     out = os.path.join(scratch, "out")
@@ -101,7 +143,6 @@ def test_typing_sessions_equal_batch(spark, scratch):
 
 
 def test_typing_session_gap_rule(spark):
-    import datetime as dt
     t0 = dt.datetime(2026, 1, 1, 0, 0, 0)
     rows = [("m", "u", t0), ("m", "u", t0 + dt.timedelta(seconds=1)), ("m", "u", t0 + dt.timedelta(seconds=6)),
             ("m", "u", t0 + dt.timedelta(seconds=8)), ("m", "u", t0 + dt.timedelta(seconds=8))]
