@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tastegraph.config import FEED_DEFAULT
 from tastegraph.operators import feed as FD
+from tastegraph.operators import likes as LK
 from tastegraph.plans.loader import Tables
+from tastegraph.session import work_dir
+from tastegraph.sources.sinks import write_snapshot
 
 
 def recent_items(spark: SparkSession, base: str) -> DataFrame:
@@ -26,6 +31,36 @@ def sample_feed(spark: SparkSession, base: str, seed: str = "feed", limit: int =
     return FD.sample_feed(t.users("id"), t.memes("id", "created_at"), t.swipes("user_id", "meme_id"), seed, limit)
 
 
+def run_predict_likes(spark: SparkSession, base: str, out: str, share: float = 0.8) -> DataFrame:
+    """Learn likes from the first ``share`` of all swipes and order every feed by them; returns the report.
+
+    Writes under ``out``: ``model``, to be loaded with ``LikeModel.load``; ``held_out``, the later
+    swipes with their predicted chance; and ``feeds``, each user's unseen recent items, likeliest
+    first. The report sets the log loss on the later swipes against that of one chance for all.
+    """
+    t = Tables(spark, base)
+    swipes, memes = t.swipes("id", "user_id", "meme_id", "swipe_type", "created_at"), t.memes("id", "tags", "created_at")
+    learning = LK.learning_swipes(swipes, share)
+    LK.fit_likes(swipes.where(learning), memes).save(f"{out}/model")
+    model = LK.LikeModel.load(spark, f"{out}/model")
+    later = swipes.where(~learning)
+    held_out = model.predict(later.select(F.col("id").alias("swipe_id"), "user_id", "meme_id"))
+    write_snapshot(held_out.select("swipe_id", "user_id", "meme_id", "like_chance"), f"{out}/held_out")
+    unseen = model.predict(FD.unseen_items(t.users("id"), memes, swipes))
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("like_chance"), "meme_id"))
+    write_snapshot(unseen.select("user_id", place.alias("pos"), "meme_id", "like_chance"), f"{out}/feeds")
+    found = spark.read.parquet(f"{out}/held_out")
+    report = [(found.count(), LK.log_loss(found, later), LK.log_loss(found.withColumn("like_chance", F.lit(model.base)), later))]
+    return spark.createDataFrame(report, "held_out long, log_loss double, constant_log_loss double")
+
+
+def predict_likes(spark: SparkSession, base: str) -> DataFrame:
+    """Chance of a like for the latest fifth of all swipes, learnt from those before."""
+    out = work_dir(spark, "likes")
+    run_predict_likes(spark, base, out)
+    return spark.read.parquet(f"{out}/held_out")
+
+
 RECENT_ITEMS_SQL = """SELECT meme_id, CAST(pos AS INTEGER) AS pos, created_at FROM (
   SELECT id AS meme_id, created_at, row_number() OVER (ORDER BY created_at DESC, id) AS pos FROM memes)
 WHERE pos <= 200"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tastegraph.streaming.common import _exists, write_batch
 
 #: Parts of a state table. At best a part fills one file, and a micro-batch has fewer keys than parts.
-PARTS = 64
+PARTS = 32
 
 
 class KeyedState:
@@ -33,14 +33,16 @@ class KeyedState:
     def begin(self, stored: DataFrame) -> KeyedState:
         """Divide the rows stored before the stream began, unless an earlier start has done so."""
         if not _exists(self.spark, f"{self.folder}/stored/_SUCCESS"):
-            # A busy key's rows are spread over a few files.
-            (stored.withColumn("part", self.part()).repartition(F.col("part"), F.pmod(F.xxhash64(*stored.columns), F.lit(4)))
-             .write.mode("overwrite").partitionBy("part").parquet(f"{self.folder}/stored"))
+            self._divided(stored).write.mode("overwrite").partitionBy("part").parquet(f"{self.folder}/stored")
         return self
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's rows."""
-        write_batch(rows.withColumn("part", self.part()), f"{self.folder}/added", batch_id, ["part"])
+        write_batch(self._divided(rows), f"{self.folder}/added", batch_id, ["part"])
+
+    def _divided(self, rows: DataFrame) -> DataFrame:
+        """Rows with their part, brought together by it: few files each, but a busy part is split over tasks."""
+        return rows.withColumn("part", self.part()).hint("rebalance", "part")
 
     def read(self, parts: list[int], before: int) -> DataFrame:
         """Rows of some parts, as stored and as added by batches before ``before``."""
