@@ -42,9 +42,12 @@ def segment_statistics(matrix: np.ndarray, segments: int) -> np.ndarray:
     return np.hstack([mean * np.sqrt(length), np.sqrt(square)])
 
 
-def exact_tile(queries: Block, candidates: Block, k: int, scale: int,
+def exact_tile(queries: Block, candidates: Block, reached: np.ndarray, k: int, scale: int,
                levels: tuple[int, ...] = (4, 16)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best candidates of every query in one tile: query and candidate positions, scores."""
+    """The k best candidates of every query in one tile: query and candidate positions, scores.
+
+    Candidates below the score that a query has ``reached`` elsewhere may be left out.
+    """
     (q_ids, q), (ids, x) = queries, candidates
     q, x = scaled(q, scale), scaled(x, scale)
     q_levels = [segment_statistics(q, n) for n in levels]
@@ -55,9 +58,11 @@ def exact_tile(queries: Block, candidates: Block, k: int, scale: int,
         slack = 1 + np.linalg.norm(q[i]) * x_slack
         bound = x_levels[0] @ q_levels[0][i] + slack
         left = np.flatnonzero(ids != q_ids[i])
-        if len(left) > k:
+        least = reached[i]
+        if len(left) > k and least == -np.inf:
             start = left[np.argpartition(-bound[left], k - 1)[:k]]
             least = float(products(x[start], q[i]).min())
+        if least > -np.inf:
             left = left[~(bound[left] < least)]
             for fine, own in zip(x_levels[1:], q_levels[1:]):
                 left = left[~(fine[left] @ own[i] + slack[left] < least)]
@@ -79,11 +84,11 @@ def exact_top_k(queries: DataFrame, vectors: DataFrame, k: int = 10, scale: int
     lengths are not compared; of rows that repeat an id one counts. Empty tables give no rows. Large
     components are exact too; a score that doesn't fit 64 bits raises an error.
     """
-    def search(q: Block, x: Block):
-        return exact_tile(q, x, k, scale)
+    def search(q: Block, x: Block, reached: np.ndarray):
+        return exact_tile(q, x, reached, k, scale)
 
     found = search_tiles(usable(queries, id_col, vector_col), usable(vectors, id_col, vector_col), search,
-                         pa.int64(), block_rows)
+                         pa.int64(), block_rows, k)
     best = found.groupBy("dim", "query_id").agg(F.slice(F.array_sort(F.transform(
         F.flatten(F.collect_list("found")), lambda x: F.struct((-x.score).alias("less"), x.vec_id.alias("vec_id")))),
         1, k).alias("best"))

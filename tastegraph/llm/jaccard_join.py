@@ -88,28 +88,52 @@ def _profiles(docs: DataFrame, cfg: JoinConfig) -> DataFrame:
         profile, "doc_id long, text_key long, n_shingles long, set_key long, counted long")
 
 
-def _dealt(held: list[tuple[int, np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Held sets dealt to buckets by shingle: one row per bucket, sets laid end to end."""
+def _common_shingles(docs: DataFrame, n_docs: int, cfg: JoinConfig) -> np.ndarray:
+    """Shingles that so many texts hold that one task shouldn't count them all, judged by a sample.
+
+    They only decide where work is done, so the sample has no influence on the result.
+    """
+    share = min(1.0, max(10_000 / max(1, n_docs), 20 / cfg.held_shingles))
+    least = max(10, share * min(cfg.held_shingles / 2, n_docs / 100))
+
+    def each(batches):
+        for batch in batches:
+            for s in _sets(batch.column("text"), cfg.width):
+                yield pa.RecordBatch.from_arrays([pa.array(s.view(np.int64))], ["shingle"])
+
+    found = (docs.select("text").sample(share, seed=1).distinct().mapInArrow(each, "shingle long").groupBy("shingle").count()
+             .where(F.col("count") >= least).orderBy(F.desc("count"), "shingle").limit(100_000))
+    return np.sort(np.array([r.shingle for r in found.collect()], np.int64).view(np.uint64))
+
+
+def _cut(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """Binary rows that hold the values from one cut to the next."""
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * values.itemsize).astype(np.int32)), pa.py_buffer(values.tobytes())])
+
+
+def _dealt(held: list[tuple[int, np.ndarray]], buckets: int, common: np.ndarray) -> pa.RecordBatch:
+    """Held sets dealt to buckets by shingle, common shingles by class too: one row per bucket, sets laid end to end."""
     keys = np.array([k for k, _ in held], np.int64)
     shingles = np.concatenate([s for _, s in held])
     owner = np.repeat(np.arange(len(held)), [len(s) for _, s in held])
-    bucket = (shingles % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    rows = []
-    for b in range(buckets):
-        part = order[cuts[b]:cuts[b + 1]]
-        if len(part):
-            own, counts = np.unique(owner[part], return_counts=True)
-            rows.append((b, keys[own].tobytes(), counts.astype(np.int32).tobytes(), shingles[part].tobytes()))
-    if rows:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-            ["bucket", "keys", "counts", "shingles"])
-
-
-def _shared(docs: DataFrame, buckets: int, cfg: JoinConfig) -> DataFrame:
-    """Counted and prefix shingles that several classes hold: ``set_key, rank_high, df, shingle``."""
+    place = np.where(np.isin(shingles, common), mix(shingles ^ keys.view(np.uint64)[owner]), shingles) % np.uint64(buckets)
+    order = np.argsort(place, kind="stable")
+    place, owner, shingles = place[order].astype(np.int32), owner[order], shingles[order]
+    new = np.append(True, place[1:] != place[:-1])
+    first = np.append(np.flatnonzero(new), len(place))
+    runs = np.flatnonzero(new | np.append(True, owner[1:] != owner[:-1]))
+    own = np.searchsorted(runs, first)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(place[first[:-1]]), _cut(keys[owner[runs]], own), _cut(np.diff(np.append(runs, len(place))).astype(np.int32), own), _cut(shingles, first)],
+        ["bucket", "keys", "counts", "shingles"])
+
+
+def _shared(docs: DataFrame, buckets: int, common: np.ndarray, cfg: JoinConfig) -> DataFrame:
+    """Counted and prefix shingles that several classes hold: ``set_key, rank_high, df, shingle``.
+
+    Any order that all classes share will do for the prefixes, so common shingles aren't counted:
+    they come last, with one and the same high count.
+    """
     def postings(batches):
         seen, held, size = set(), [], 0
         for batch in batches:
@@ -120,10 +144,10 @@ def _shared(docs: DataFrame, buckets: int, cfg: JoinConfig) -> DataFrame:
                 held.append((key, s[:max(int(np.searchsorted(s, cfg.counted_below)), cfg.spare(len(s)) + 1)]))
                 size += len(held[-1][1])
                 if size >= cfg.held_shingles:
-                    yield from _dealt(held, buckets)
+                    yield _dealt(held, buckets, common)
                     held, size = [], 0
         if held:
-            yield from _dealt(held, buckets)
+            yield _dealt(held, buckets, common)
 
     def several(table: pa.Table) -> pa.Table:
         keys, counts, shingles = (np.concatenate([np.frombuffer(x, t) for x in table.column(c).to_pylist()])
@@ -137,6 +161,7 @@ def _shared(docs: DataFrame, buckets: int, cfg: JoinConfig) -> DataFrame:
         first = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1])))
         df = np.diff(np.concatenate((first, [len(keys)])))
         df = np.repeat(df, df)
+        df[np.isin(shingles, common)] = 2**62
         many = df > 1
         high = shingles[many] >= cfg.counted_below
         return pa.table({"set_key": keys[many], "rank_high": high, "df": np.where(high, 0, df[many]),
@@ -293,12 +318,13 @@ def jaccard_join(documents: DataFrame, cfg: JoinConfig = JoinConfig()) -> JoinRe
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     _profiles(docs, cfg).write.parquet(f"{folder}/profiles")
     profiles = spark.read.parquet(f"{folder}/profiles")
-    total = profiles.agg(F.sum("counted")).first()[0] or 0
+    n_docs, total = profiles.agg(F.count("*"), F.coalesce(F.sum("counted"), F.lit(0))).first()
     known = docs.where("doc_id is not null")
     classes = (profiles.where("doc_id is not null and set_key is not null").groupBy("set_key")
                .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"),
                     F.max("counted").alias("counted"), F.count("*").alias("n_docs")))
-    tiles = _tiles(_shared(known, 1 + total // cfg.held_shingles, cfg), classes, cfg)
+    common = _common_shingles(known, n_docs, cfg)
+    tiles = _tiles(_shared(known, 1 + total // cfg.held_shingles, common, cfg), classes, cfg)
     _links(known, tiles, cfg).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     nodes = connected_components(links.select(F.col("set_key").alias("a"), F.col("first").alias("b")))

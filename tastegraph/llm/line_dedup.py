@@ -59,19 +59,23 @@ class LineIndex:
     """Line keys of a set of documents: exact counts and filters of the frequent keys.
 
     ``counts`` has ``key, n_docs``; ``filters`` has ``shard, packed``. An index is never changed
-    in place: ``insert`` and ``delete`` write the next one to the shared work folder.
+    in place: ``insert`` and ``delete`` write the next one to the shared work folder. Once there
+    are twice the keys that ``shards`` were made for, or more frequent keys than the filters have
+    ``room`` for, the filters are built anew from the counts.
     """
 
     counts: DataFrame
     filters: DataFrame
     min_docs: int
-    shards: int
+    shard_keys: int
+    shards: int = 0
+    room: int = 0
 
     @classmethod
-    def empty(cls, spark: SparkSession, min_docs: int = 10, shards: int = 16) -> "LineIndex":
-        """Index of no documents. Take about one shard for each million distinct lines expected."""
+    def empty(cls, spark: SparkSession, min_docs: int = 10, shard_keys: int = 1_000_000) -> "LineIndex":
+        """Index of no documents; ``shard_keys`` is about how many distinct lines a task looks up at a time."""
         return cls(spark.createDataFrame([], "key binary, n_docs long"),
-                   spark.createDataFrame([], "shard int, packed binary"), min_docs, shards)
+                   spark.createDataFrame([], "shard int, packed binary"), min_docs, shard_keys)
 
     def insert(self, docs: DataFrame) -> "LineIndex":
         """Index with these documents added. Takes ``doc_id, text``; each row is a document."""
@@ -90,9 +94,18 @@ class LineIndex:
         (both.select("key", (F.col("before") + F.col("delta")).alias("n_docs"), "before")
          .where("n_docs > 0 or before > 0").write.parquet(f"{folder}/counts"))
         moved = spark.read.parquet(f"{folder}/counts")
+        present, frequent = F.col("n_docs") > 0, F.col("n_docs") >= self.min_docs
+        n_keys, n_frequent = moved.agg(F.count_if(present), F.count_if(frequent)).first()
+        shards, room, held = self.shards, self.room, self.filters
+        if n_keys > 2 * shards * self.shard_keys or n_frequent > room or not shards:
+            cores = spark.sparkContext.defaultParallelism
+            shards, room, held = max(cores, 1 + n_keys // self.shard_keys), 2 * n_frequent, self.filters.limit(0)
+            moved_before = F.lit(0)
+        else:
+            moved_before = F.col("before")
         change = (moved.withColumn("change", (F.col("n_docs") >= self.min_docs).cast("int")
-                                   - (F.col("before") >= self.min_docs).cast("int"))
-                  .where("change <> 0").select(_shard(self.shards), "key", "change"))
+                                   - (moved_before >= self.min_docs).cast("int"))
+                  .where("change <> 0").select(_shard(shards), "key", "change"))
 
         def update(key: tuple, held: pa.Table, changes: pa.Table) -> pa.Table:
             hashes, signs = _hashes(changes.column("key")), changes.column("change").to_numpy()
@@ -102,10 +115,10 @@ class LineIndex:
             own.insert(hashes[signs > 0])
             return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "packed": [own.dumps()]})
 
-        (self.filters.groupBy("shard").cogroup(change.groupBy("shard"))
+        (held.groupBy("shard").cogroup(change.groupBy("shard"))
          .applyInArrow(update, "shard int, packed binary").write.parquet(f"{folder}/filters"))
-        return dataclasses.replace(self, counts=moved.where("n_docs > 0").select("key", "n_docs"),
-                                   filters=spark.read.parquet(f"{folder}/filters"))
+        return dataclasses.replace(self, counts=moved.where(present).select("key", "n_docs"),
+                                   filters=spark.read.parquet(f"{folder}/filters"), shards=shards, room=room)
 
     def frequent(self, keys: DataFrame) -> DataFrame:
         """Those of the keys (column ``key``) that at least ``min_docs`` documents hold, each once."""
@@ -115,7 +128,7 @@ class LineIndex:
                 return asked.select(["key"])[:0]
             return asked.select(["key"]).filter(pa.array(CuckooFilter.loads(packed[0]).contains(_hashes(asked.column("key")))))
 
-        hits = (keys.select("key").distinct().select("key", _shard(self.shards)).groupBy("shard")
+        hits = (keys.select("key").distinct().select("key", _shard(max(1, self.shards))).groupBy("shard")
                 .cogroup(self.filters.groupBy("shard")).applyInArrow(probe, "key binary"))
         return hits.join(self.counts.where(F.col("n_docs") >= self.min_docs), "key").select("key")
 

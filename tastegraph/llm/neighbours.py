@@ -29,8 +29,11 @@ def rounded(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return small, scale, np.linalg.norm(back, axis=1), np.linalg.norm(matrix - back, axis=1)
 
 
-def nearest_tile(queries: Block, candidates: Block, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k nearest candidates of every query in one tile: query and candidate positions, scores."""
+def nearest_tile(queries: Block, candidates: Block, reached: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k nearest candidates of every query in one tile: query and candidate positions, scores.
+
+    Candidates below the score that a query has ``reached`` elsewhere may be left out.
+    """
     (q_ids, q), (ids, x) = queries, candidates
     small_x, scale_x, norm_x, rest_x = rounded(x)
     exact_type = np.float32 if x.shape[1] <= 1024 else np.float64  # holds sums of int8 products exactly
@@ -44,9 +47,9 @@ def nearest_tile(queries: Block, candidates: Block, k: int) -> tuple[np.ndarray,
         self_at = np.searchsorted(ids, q_ids[a:a + QUERY_ROWS]).clip(0, len(ids) - 1)
         same = ids[self_at] == q_ids[a:a + QUERY_ROWS]
         about[np.flatnonzero(same), self_at[same]] = -np.inf
-        least = np.full((len(own), 1), -np.inf)
+        least = reached[a:a + QUERY_ROWS, None]
         if len(ids) > k:
-            least = np.partition(about - error, len(ids) - k, axis=1)[:, len(ids) - k, None]
+            least = np.maximum(least, np.partition(about - error, len(ids) - k, axis=1)[:, len(ids) - k, None])
         at, near = np.nonzero((about + error >= least) & (about > -np.inf))
         scores = np.einsum("ij,ij->i", own[at], x[near])
         best = best_of_each(at, near, scores, ids, k)
@@ -63,8 +66,8 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, id_c
     null or non-finite component take no part; vectors of other lengths are not compared; of
     rows that repeat an id one counts. Empty tables give no rows.
     """
-    def search(q: Block, x: Block):
-        return nearest_tile(q, x, k)
+    def search(q: Block, x: Block, reached: np.ndarray):
+        return nearest_tile(q, x, reached, k)
 
     def merged(key: tuple, table: pa.Table) -> pa.Table:
         lists = ([(-f["score"], f["vec_id"]) for f in found] for found in table.column("found").to_pylist())
@@ -77,5 +80,5 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, id_c
     def nonzero(df: DataFrame) -> DataFrame:
         return usable(df, id_col, vector_col).where(F.exists("vector", lambda x: x != 0))
 
-    return (search_tiles(nonzero(queries), nonzero(vectors), search, pa.float64(), block_rows)
+    return (search_tiles(nonzero(queries), nonzero(vectors), search, pa.float64(), block_rows, k)
             .groupBy("dim", "query_id").applyInArrow(merged, "query_id long, rank int, vec_id long, score double"))

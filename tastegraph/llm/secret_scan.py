@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import dataclasses
 import re
+from collections.abc import Callable
 from functools import reduce
 from itertools import product
 
@@ -43,6 +44,9 @@ SERVICE_RULES = (
 )
 RULES = BASE_RULES + SERVICE_RULES
 _GAP = "\0"
+#: Matches of a text that are folded into one list at a time.
+BLOCK = 256
+NO_SPANS = "cast(array() as array<struct<start:int,rank:int,end:int,kind:string>>)"
 
 
 def _skeletons(tree) -> set[str]:
@@ -61,7 +65,9 @@ def _skeletons(tree) -> set[str]:
             if (least, most) == (0, 1):
                 parts.append({""} | _skeletons(item))
             else:
-                parts.append({s * min(least, 3) + _GAP for s in _skeletons(item)} if least else {_GAP})
+                once = _skeletons(item)
+                times = min(least, 3) if len(once) <= 10 else min(least, 1)
+                parts.append({"".join(p) + _GAP for p in product(once, repeat=times)})
         elif name != "AT":
             parts.append({_GAP})
     return {"".join(p) for p in product(*parts)}
@@ -90,21 +96,38 @@ def _candidates(docs: DataFrame, queries: dict[str, set[frozenset[str]]]) -> Dat
     return found.select("__id", kinds.alias("__kinds")).where(F.size("__kinds") > 0)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body names it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _by_block(items: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """``body(block, number)`` for every BLOCK items of a non-empty array. Folds copy what they gathered, so they run over blocks."""
+    numbers = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int"))
+    return F.transform(numbers, lambda i: body(F.slice(items, i * BLOCK + 1, F.lit(BLOCK)), i))
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """Leftmost matches that don't overlap, from the lengths of matches and of what lies between."""
-    hits = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
-                        F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("hit"),
-                        F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("value"))
-    empty = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,rank:int,end:int,kind:string>>)").alias("spans"))
+    parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
+                         F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("hit"),
+                         F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("value"))
+    lengths = F.transform(parts, lambda x: F.struct(F.length(x["gap"]).alias("gap"), F.coalesce(F.length(x["hit"]), F.lit(0)).alias("hit"),
+                                                    F.length(x["value"]).alias("value")))
 
     def step(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["gap"])
-        end = start + F.coalesce(F.length(x["hit"]), F.lit(0))
+        start = done["at"] + x["gap"]
+        end = start + x["hit"]
         span = F.struct(start.alias("start"), F.lit(order).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        return F.struct(end.alias("at"), F.when(F.length(x["value"]) >= rule.least, F.concat(done["spans"], F.array(span)))
+        return F.struct(end.alias("at"), F.when(x["value"] >= rule.least, F.concat(done["spans"], F.array(span)))
                         .otherwise(done["spans"]).alias("spans"))
 
-    return F.aggregate(hits, empty, step)["spans"]
+    def located(hits: Column) -> Column:
+        widths = _by_block(hits, lambda block, i: F.aggregate(block, F.lit(0), lambda n, x: n + x["gap"] + x["hit"]))
+        return _let(widths, lambda w: F.flatten(_by_block(hits, lambda block, i: F.aggregate(block, F.struct(
+            F.aggregate(F.slice(w, F.lit(1), i), F.lit(0), lambda n, x: n + x).alias("at"), F.expr(NO_SPANS).alias("spans")), step)["spans"])))
+
+    return _let(lengths, located)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -118,7 +141,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
     found = _candidates(docs, queries)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    none = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,kind:string>>)")
+    none = F.expr(NO_SPANS)
     searched = []
     for order, rule in enumerate(rules):
         possible = text.rlike(rule.pattern)
@@ -132,16 +155,28 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Replace every secret in ``text`` by its kind in brackets; overlapping secrets by that of the first."""
     found = find_secrets(docs, rules)
+    text = F.col("text")
+
+    def farthest(ends: Column) -> Column:
+        return F.coalesce(F.array_max(ends), F.lit(0))
+
+    def hidden(block: Column, begin: Column, end: Column) -> Column:
+        """The text from ``begin`` to ``end``, where the secrets of earlier blocks and of this block end."""
+        def step(part: Column, done: Column, s: Column) -> Column:
+            between = F.substr(part, done["at"] - begin + 1, s["start"] - done["at"])
+            return F.when(s["start"] < done["at"], F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["out"].alias("out"))).otherwise(
+                F.struct(s["end"].alias("at"), F.concat(done["out"], between, F.lit("["), s["kind"], F.lit("]")).alias("out")))
+
+        start = F.struct(begin.alias("at"), F.lit("").alias("out"))
+        return _let(F.substr(text, begin + 1, end - begin), lambda part: F.aggregate(block, start, lambda done, s: step(part, done, s))["out"])
 
-    def step(done: Column, s: Column) -> Column:
-        text = F.col("text")
-        return F.when(s["start"] < done["at"], F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["out"].alias("out"))).otherwise(
-            F.struct(s["end"].alias("at"), F.concat(done["out"], F.substr(text, done["at"] + 1, s["start"] - done["at"]),
-                                                    F.lit("["), s["kind"], F.lit("]")).alias("out")))
+    def redacted(ends: Column) -> Column:
+        parts = _by_block(F.col("secrets"), lambda block, i: _let(farthest(F.slice(ends, F.lit(1), i)), lambda begin: hidden(
+            block, begin, farthest(F.slice(ends, F.lit(1), i + 1)))))
+        return F.concat(F.array_join(parts, ""), F.substr(text, farthest(ends) + 1, F.length(text)))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    redacted = F.aggregate("secrets", start, step, lambda x: F.concat(x["out"], F.substr(F.col("text"), x["at"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("secrets") > 0, redacted).otherwise(F.col("text"))).drop("secrets")
+    ends = _by_block(F.col("secrets"), lambda block, i: F.array_max(F.transform(block, lambda s: s["end"])))
+    return found.withColumn("text", F.when(F.size("secrets") > 0, _let(ends, redacted)).otherwise(text)).drop("secrets")
 
 
 def span_list(spans: Column) -> Column:

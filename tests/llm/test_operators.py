@@ -169,7 +169,7 @@ def test_secrets_are_found_and_hidden(spark):
 def test_line_index_is_reversible(spark):
     rows = [(i, f"Shared line\nown {i}\n\n SHARED LINE\t\nsecond {i % 4}") for i in range(12)] + [(90, None), (None, "shared line"), (3, "again\nshared line")]
     all_docs, more = docs(spark, rows), docs(spark, [(i, f"second {i % 4}\nother") for i in range(100, 140)])
-    index = LineIndex.empty(spark, min_docs=10, shards=2).insert(all_docs)
+    index = LineIndex.empty(spark, min_docs=10, shard_keys=20).insert(all_docs)
     plain = index.clean(all_docs)
     want = {str((i, "\n".join(x for x in (t or "").split("\n") if x.strip().lower() != "shared line"))) for i, t in rows}
     assert {str((r.doc_id, r.text)) for r in plain.collect()} == want
