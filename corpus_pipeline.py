@@ -3,11 +3,17 @@
 ``STAGES`` lists the stages in order. A stage takes the session, the documents so far and the
 folder of tables, and returns documents with the same columns; the last returns packed
 sequences. ``run`` applies them to the table ``documents`` of a folder.
+
+Every stage takes extra columns of any name and hands them on unchanged. A null text counts as an
+empty one; rows that repeat or lack a doc_id are judged by their own texts, and an empty table
+stays empty.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tastegraph.llm.jaccard_join import jaccard_join, text_key
 from tastegraph.llm.line_dedup import LineIndex
@@ -17,9 +23,22 @@ from tastegraph.llm.secret_scan import redact_secrets
 from tastegraph.session import work_dir
 
 
-def _as_documents(docs: DataFrame, like: DataFrame) -> DataFrame:
-    """The columns of ``like``, with the character count of the present texts."""
-    return docs.withColumn("n_chars", F.length("text").cast(like.schema["n_chars"].dataType)).select(like.columns)
+def _on_texts(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Change texts by ``step``, which sees ``doc_id, text`` and all other columns as one, so that no name clashes.
+
+    All columns come back as they were, but for ``n_chars``: where there is one, it follows the text.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    done = step(docs.select("doc_id", "text", F.struct(F.lit(0).alias("__row"), *[F.col(f"`{c}`") for c in others]).alias("other_columns")))
+
+    def column(name: str) -> Column:
+        if name in ("doc_id", "text"):
+            return F.col(name)
+        if name == "n_chars":
+            return F.length("text").cast(docs.schema[name].dataType).alias(name)
+        return F.col("other_columns").getField(name).alias(name)
+
+    return done.select([column(c) for c in docs.columns])
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +50,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that ten or more documents hold."""
-    return _as_documents(LineIndex.empty(spark, min_docs=10).insert(docs).clean(docs), docs)
+    return _on_texts(docs, lambda d: LineIndex.empty(spark, min_docs=10).insert(d).clean(d))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +73,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by their kind."""
-    return _as_documents(redact_secrets(docs), docs)
+    return _on_texts(docs, redact_secrets)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,10 +90,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder, each result written as Parquet and read again."""
-    docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), work_dir(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a folder, each result written as Parquet and read again.
+
+    The results stay under ``out``, a new folder, by name of the stage: ``secrets`` has the texts that
+    the returned sequences point into. By default that folder is made in the shared work area.
+    """
+    docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), out or work_dir(spark, "corpus")
+    for name, stage in STAGES:
+        path = f"{folder}/{name.replace(' ', '_')}"
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
