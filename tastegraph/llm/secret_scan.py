@@ -83,9 +83,9 @@ def trigram_query(pattern: str) -> set[frozenset[str]]:
 def _candidates(docs: DataFrame, queries: dict[str, set[frozenset[str]]]) -> DataFrame:
     """Rules that may match each document, from intersected postings: ``__id, __kinds``."""
     trigrams = sorted({t for q in queries.values() for alternative in q for t in alternative})
-    low = F.lower(F.col("text"))
-    held = F.array_compact(F.array(*[F.when(low.contains(t), F.lit(i)) for i, t in enumerate(trigrams)]))
-    postings = docs.select("doc_id", F.explode(held).alias("trigram"))
+    lowered = docs.select("doc_id", F.lower("text").alias("low"))  # a column of its own, so that each text is lowered once
+    held = F.array(*[F.when(F.col("low").contains(t), F.lit(i)) for i, t in enumerate(trigrams)])
+    postings = lowered.select("doc_id", F.explode(held).alias("trigram")).where("trigram is not null")
     found = postings.groupBy(F.col("doc_id").alias("__id")).agg(F.collect_set("trigram").alias("held"))
 
     def reached(query: set[frozenset[str]]) -> Column:
