@@ -31,17 +31,21 @@ def start_moderation(spark: SparkSession, attempts_path: str, matches: DataFrame
 
     The quarantine is partitioned by status. Statuses, reasons and trimmed
     content are those of the batch job.
+
+    A micro-batch meets the matches in the sink: the stream's own frame can't be
+    cached once it is sorted for a join, as it is with too many matches to broadcast.
     """
     s = stream_table(spark, attempts_path, "message_attempts", max_files_per_trigger).dropDuplicates(["id"])
-    statuses = message_status(s, matches.select("id", "user1_id", "user2_id"))
 
     def sink(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        write_batch(accepted_messages(df), f"{out}/messages", batch_id)
-        write_batch(df.where(F.col("status") != "accepted"), f"{out}/quarantine", batch_id, ["status"])
+        st = message_status(df, matches.select("id", "user1_id", "user2_id")).persist()
+        write_batch(accepted_messages(st), f"{out}/messages", batch_id)
+        write_batch(st.where(F.col("status") != "accepted"), f"{out}/quarantine", batch_id, ["status"])
+        st.unpersist()
         df.unpersist()
 
-    return _start(statuses, sink, out, "stream_moderation")
+    return _start(s, sink, out, "stream_moderation")
 
 
 def moderation_result(spark: SparkSession, out: str) -> DataFrame:

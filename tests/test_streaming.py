@@ -70,6 +70,24 @@ def test_stream_moderation_equals_batch(spark, scratch):
         "id", "match_id", "sender_id", "status", "reason", "content", "created_at"), [tuple(r) for r in want])
 
 
+def test_stream_moderation_joins_more_matches_than_can_be_broadcast(spark, scratch):
+    # Made-up chat turns.
+    at = dt.datetime(2026, 1, 1)
+    rows = [("a", "m1", "u1", " hello ", at), ("b", "m2", "u1", "hi", at), ("c", "m1", "u2", "", at), ("c", "m1", "u2", "", at), ("d", None, "u1", "hi", at)]
+    landed, out = os.path.join(scratch, "landed"), os.path.join(scratch, "out")
+    spark.createDataFrame(rows, SM._MESSAGE).coalesce(1).write.parquet(landed)
+    stored = os.path.join(scratch, "matches")
+    spark.createDataFrame([("m1", "u1", "u2"), ("m2", "u2", "u3")], "id string, user1_id string, user2_id string").write.parquet(stored)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        run_until_caught_up(SM.start_moderation(spark, landed, spark.read.parquet(stored), out))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    got = {(r.id, r.status, r.content) for r in SM.moderation_result(spark, out).collect()}
+    assert got == {("a", "accepted", "hello"), ("b", "forbidden", None), ("c", "blocked", None), ("d", "missing_match", None)}
+
+
 def test_stream_inbox_equals_batch(spark, scratch):
     landed, paths = land(spark, scratch, "message_attempts", "created_at")
     out = os.path.join(scratch, "out")
