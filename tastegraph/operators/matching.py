@@ -190,7 +190,7 @@ def _index(members: bytes) -> tuple[TagIndex, pa.Array]:
     table = pa.ipc.open_stream(members).read_all().combine_chunks()
     entries = table.column("entries").combine_chunks()
     tags, weights = entries.flatten().flatten()
-    return TagIndex(np.concatenate(([0], np.cumsum(entries.value_lengths().to_numpy()))), np.array(tags.to_pylist(), str),
+    return TagIndex(np.concatenate(([0], np.cumsum(entries.value_lengths().to_numpy()))), tags,
                     weights.to_numpy(zero_copy_only=False), table.column("peer_norm").to_numpy()), table.column("peer_id")
 
 
@@ -233,10 +233,14 @@ def best_candidates(seekers: DataFrame, pool: DataFrame, matches: DataFrame | No
                 if at != (gender.as_py(), block.as_py()):
                     at, (index, ids) = (gender.as_py(), block.as_py()), _index(members.as_buffer())
                 own = pa.ipc.open_stream(packed.as_buffer()).read_all().combine_chunks()
-                found = [index.search(dict(v), n, k, tolerance)[:2] for v, n, k in zip(*(own.column(c).to_pylist() for c in ("vector", "norm", "_wanted")))]
-                rows = np.repeat(np.arange(len(found)), [len(m) for m, _ in found])
-                pairs = own.select(own_columns).take(rows).append_column("peer_id", ids.take(np.concatenate([m for m, _ in found])))
-                yield from pairs.append_column("score", pa.array(np.concatenate([x for _, x in found]))).combine_chunks().to_batches()
+                if tolerance:
+                    found = [index.search(dict(v), n, k, tolerance)[:2] for v, n, k in zip(*(own.column(c).to_pylist() for c in ("vector", "norm", "_wanted")))]
+                    rows = np.repeat(np.arange(len(found)), [len(m) for m, _ in found])
+                    peers, scores = np.concatenate([m for m, _ in found]), np.concatenate([x for _, x in found])
+                else:
+                    rows, peers, scores = index.best(own.column("vector").chunk(0), own.column("norm").to_numpy(), own.column("_wanted").to_numpy())
+                pairs = own.select(own_columns).take(rows).append_column("peer_id", ids.take(peers))
+                yield from pairs.append_column("score", pa.array(scores)).combine_chunks().to_batches()
 
     held = _pool_blocks(pool, blocks)
     packed = s.mapInArrow(batched, "peer_gender string, seekers binary")

@@ -4,6 +4,9 @@ Every tag has a list of the vectors that hold it, ordered by their weight there.
 taken from heavy to light. Whatever is first met in the list of one tag has no weight on the tags
 before, so its weight there bounds its cosine with the seeker: only a range of the list can
 still reach the best scores found so far, and once no weight can, the search ends.
+
+With few different tags a matrix product over many seekers at once is faster than ranges: it gives
+about every score, and those near the best are then computed exactly.
 """
 
 from __future__ import annotations
@@ -11,9 +14,17 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: More than rounding can shift a bound, and than scores compared as equal differ by.
 MARGIN = 1e-8
+#: Up to so many different tags, the members are also held as a matrix.
+_MATRIX_TAGS = 64
+#: Scores of a matrix product held at a time.
+_SCORES = 1_000_000
+#: Places that the scores of a seeker are dealt to; their maxima bound what the best ones reach.
+_PLACES = 512
 
 
 class _Lists:
@@ -31,10 +42,11 @@ class _Lists:
 class TagIndex:
     """Pool members, in the order of their ids, and the lists of their tags."""
 
-    def __init__(self, offsets: np.ndarray, tags: np.ndarray, weights: np.ndarray, norms: np.ndarray):
+    def __init__(self, offsets: np.ndarray, tags: np.ndarray | pa.Array, weights: np.ndarray, norms: np.ndarray):
         """``tags`` and ``weights`` hold the members' entries, each member's sorted by tag, cut at ``offsets``."""
-        self.vocabulary, codes = np.unique(tags, return_inverse=True)
-        self.places = {t: i for i, t in enumerate(self.vocabulary.tolist())}
+        coded = (tags if isinstance(tags, pa.Array) else pa.array(tags, pa.string())).dictionary_encode()
+        self.vocabulary, codes = coded.dictionary, coded.indices.to_numpy()
+        self.places = {t: i for i, t in enumerate(self.vocabulary.to_pylist())}
         self.size, n = len(norms), np.diff(offsets)
         self.dense = np.zeros(len(self.places) + 1)  # the seeker's weights; the last place stays 0
         self.groups = []
@@ -47,6 +59,71 @@ class TagIndex:
             at = np.where(held, offsets[members, None] + column, 0)
             self.groups.append(_Lists(members, np.where(held, codes[at], len(self.places)), np.where(held, weights[at], 0.0),
                                       norms[members], len(self.places)))
+        self.group, self.row = np.full(self.size, -1), np.zeros(self.size, int)
+        for g, lists in enumerate(self.groups):
+            self.group[lists.members], self.row[lists.members] = g, np.arange(len(lists.members))
+        self.matrix = None
+        if len(self.places) <= _MATRIX_TAGS:
+            self.matrix = np.zeros((len(self.places) + 1, self.size))
+            for lists in self.groups:
+                self.matrix[lists.tags, lists.members[:, None]] = lists.weights / lists.norms[:, None]
+
+    def weights(self, vectors: pa.MapArray) -> np.ndarray:
+        """The seekers' vectors as rows over the members' tags; the last column stays 0."""
+        offsets = vectors.offsets.to_numpy()
+        out = np.zeros((len(vectors), len(self.places) + 1))
+        own = slice(offsets[0], offsets[-1])
+        codes = pc.fill_null(pc.index_in(vectors.keys, value_set=self.vocabulary), len(self.places)).to_numpy()[own]
+        out[np.repeat(np.arange(len(vectors)), np.diff(offsets)), codes] = pc.fill_null(vectors.items, 0.0).to_numpy()[own]
+        out[:, -1] = 0.0
+        return out
+
+    def exact(self, weights: np.ndarray, norms: np.ndarray, seekers: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """Cosines of pairs of a seeker, a row of ``weights``, and a member, added up in tag order."""
+        total = np.zeros(len(members))
+        for g, lists in enumerate(self.groups):
+            at = np.flatnonzero((self.group[members] == g) & (norms[seekers] > 0))
+            own, rows, part = seekers[at], self.row[members[at]], np.zeros(len(at))
+            for tags, values in zip(lists.tags[rows].T, lists.weights[rows].T):
+                part += weights[own, tags] * values
+            total[at] = part / (norms[own] * lists.norms[rows])
+        return total
+
+    def best(self, vectors: pa.MapArray, norms: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(seekers, members, scores), in the order of seekers: what :meth:`search` gives for each of many."""
+        found = []
+        alone = np.ones(len(norms), bool)
+        if self.matrix is not None and self.size:
+            weights, places = self.weights(vectors), min(self.size, _PLACES)
+            many = np.flatnonzero((norms > 0) & (wanted <= places))
+            step = max(1, _SCORES // self.size)
+            for at in range(0, len(many), step):
+                own = many[at:at + step]
+                about = weights[own] / norms[own, None] @ self.matrix
+                dealt = about[:, :self.size // places * places].reshape(len(own), -1, places).max(axis=1)
+                if (wanted[own] == 1).all():
+                    least = dealt.max(axis=1)
+                else:
+                    least = np.sort(dealt, axis=1)[np.arange(len(own)), places - wanted[own]]
+                sure = least > 2 * MARGIN  # else members that share no tag may be among the best
+                own, least, about = own[sure], least[sure], about[sure] if not sure.all() else about
+                row, members = np.divmod(np.flatnonzero(about >= (least - MARGIN)[:, None]), self.size)
+                scores = self.exact(weights, norms, own[row], members)
+                order = np.lexsort((members, -scores, row))
+                row, members, scores = row[order], members[order], scores[order]
+                # Of equal scores only the smallest ids can win.
+                new = np.append(True, (row[1:] != row[:-1]) | (scores[1:] != scores[:-1]))[:len(row)]
+                keep = np.arange(len(row)) - np.maximum.accumulate(np.where(new, np.arange(len(row)), 0)) < wanted[own[row]]
+                found.append((own[row[keep]], members[keep], scores[keep]))
+                alone[own] = False
+        for i in np.flatnonzero(alone).tolist():
+            members, scores, _ = self.search(dict(vectors[i].as_py() or ()), float(norms[i]), int(wanted[i]))
+            found.append((np.full(len(members), i), members, scores))
+        if not found:
+            return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+        seekers, members, scores = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(seekers, kind="stable")
+        return seekers[order], members[order], scores[order]
 
     def _scores(self, lists: _Lists, rows: np.ndarray, norm: float) -> np.ndarray:
         """Cosines with the seeker, added up in tag order."""
@@ -61,42 +138,42 @@ class TagIndex:
         With a ``tolerance`` the best members given may score that much less than the best there are.
         """
         known = [(self.places[t], w) for t, w in seeker.items() if w and t in self.places] if norm > 0 else []
+        if not known:  # all score 0
+            return np.arange(min(wanted, self.size)), np.zeros(min(wanted, self.size)), self.size
         found, scores = [np.zeros(0, int)], [np.zeros(0)]
         least, met = -math.inf, 0
-        if known:
-            place, weight = np.array([p for p, _ in known]), np.array([w for _, w in known])
-            self.dense[place] = weight
-            unit = weight / norm
-            order = np.argsort(-np.abs(unit), kind="stable")
-            place, unit = place[order], unit[order]
-            squares = np.concatenate(([0.0], np.cumsum(unit ** 2)))
-            for lists in self.groups:
-                fresh = np.ones(len(lists.members), bool)
-                # The most that a vector's other tags add, if all of its tags come later in the order.
-                later = np.minimum(np.arange(len(unit)) + lists.tags.shape[1], len(unit))
-                rest = np.sqrt(np.maximum(0.0, squares[later] - squares[1:len(unit) + 1]))
-                reach = np.hypot(unit, rest)
-                for tag, own, others, most in zip(place.tolist(), unit.tolist(), rest.tolist(), reach.tolist()):
-                    if most < least + tolerance - MARGIN:
-                        break
-                    rows = self._possible(lists, tag, own, others, most, least + tolerance - MARGIN)
-                    rows = rows[fresh[rows]]
-                    if not len(rows):
-                        continue
-                    fresh[rows] = False
-                    met += len(rows)
-                    new = self._scores(lists, rows, norm)
-                    near = new >= least - MARGIN
-                    found.append(lists.members[rows[near]])
-                    scores.append(new[near])
-                    least = self._least(scores, wanted, least)
+        place, weight = np.array([p for p, _ in known]), np.array([w for _, w in known])
+        self.dense[place] = weight
+        unit = weight / norm
+        order = np.argsort(-np.abs(unit), kind="stable")
+        place, unit = place[order], unit[order]
+        squares = np.concatenate(([0.0], np.cumsum(unit ** 2)))
+        for lists in self.groups:
+            fresh = np.ones(len(lists.members), bool)
+            # The most that a vector's other tags add, if all of its tags come later in the order.
+            later = np.minimum(np.arange(len(unit)) + lists.tags.shape[1], len(unit))
+            rest = np.sqrt(np.maximum(0.0, squares[later] - squares[1:len(unit) + 1]))
+            reach = np.hypot(unit, rest)
+            for tag, own, others, most in zip(place.tolist(), unit.tolist(), rest.tolist(), reach.tolist()):
+                if most < least + tolerance - MARGIN:
+                    break
+                rows = self._possible(lists, tag, own, others, most, least + tolerance - MARGIN)
+                rows = rows[fresh[rows]]
+                if not len(rows):
+                    continue
+                fresh[rows] = False
+                met += len(rows)
+                new = self._scores(lists, rows, norm)
+                near = new >= least - MARGIN
+                found.append(lists.members[rows[near]])
+                scores.append(new[near])
+                least = self._least(scores, wanted, least)
         if least <= MARGIN:  # members that share no tag score 0 and may be among the best
             every = np.zeros(self.size)
-            for lists in self.groups if known else ():
+            for lists in self.groups:
                 every[lists.members] = self._scores(lists, np.arange(len(lists.members)), norm)
             found, scores, met = [np.arange(self.size)], [every], self.size
-        if known:
-            self.dense[place] = 0.0
+        self.dense[place] = 0.0
         found, scores = np.concatenate(found), np.concatenate(scores)
         if len(found) > wanted:
             near = scores >= np.partition(scores, len(scores) - wanted)[len(scores) - wanted] - MARGIN

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tastegraph.operators.tag_index import TagIndex
@@ -59,3 +60,16 @@ def test_a_small_part_of_a_varied_pool_is_scored():
 def test_empty_pool_has_no_candidates():
     found, scores, met = index_of([]).search({"a": 1.0}, 1.0, 3)
     assert len(found) == len(scores) == met == 0
+
+
+@pytest.mark.parametrize("tags", [9, 200])
+@pytest.mark.parametrize("most", [1, 40])
+def test_best_of_many_seekers_equals_scoring_all(tags, most):
+    pool = vectors(900, tags, 1, 6) + vectors(50, tags, 2, 5, least=-0.9) + [{}, {"t001": 0.0}] + [{"t002": 0.5, "t003": 0.5}] * 90
+    seekers = vectors(40, tags, 1, 9) + vectors(10, tags, 3, 8, least=-0.9) + [{}, {"t002": 0.0}, {"none": 1.0}, {"t002": 1.0, "t003": 1.0}]
+    wanted = RNG.integers(1, most + 1, len(seekers))
+    own, found, scores = index_of(pool).best(pa.array([list(s.items()) for s in seekers], pa.map_(pa.string(), pa.float64())), np.array([norm(s) for s in seekers]), wanted)
+    for i, seeker in enumerate(seekers):
+        got = sorted((-round(s, 9), int(m)) for m, s in zip(found[own == i], scores[own == i]))
+        assert got[:wanted[i]] == best(pool, seeker, wanted[i])
+        assert len(got) < len(pool) / 2
