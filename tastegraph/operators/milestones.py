@@ -132,8 +132,11 @@ def milestone_matches(users: DataFrame, milestone_vecs: DataFrame, matches: Data
     milestone, picks happen exactly at milestones k > c0 (the stored count)
     with a non-empty vector and a candidate left, and before milestone k at
     most k - first picks were made (first = the first such milestone). So the
-    top (k - first + 1) candidates of milestone k always contain its pick; only
-    those are kept, and each user's short lists are folded in milestone order.
+    top (k - first + 1) candidates of milestone k always contain its pick.
+
+    With a pool small enough to broadcast, users are walked step by step
+    (``matching.walked_choices``), which keeps no lists. With a larger one those
+    candidates are kept, and each user's lists are folded in milestone order.
 
     ``start`` optionally gives (user_id, from_milestone): only milestones from
     that number on are walked (the batch job walks the newly crossed ones).
@@ -150,7 +153,10 @@ def milestone_matches(users: DataFrame, milestone_vecs: DataFrame, matches: Data
     mv = (mv.withColumn("first", first).where(F.col("milestone") >= F.col("first"))
           .select("user_id", "gender", "milestone", "first", "vector", M.vector_norm("vector").alias("norm")))
 
-    scored = M.best_candidates(mv, M.pool_members(users), matches, cfg, F.col("milestone") - F.col("first") + 1).select("user_id", "milestone", "first", "peer_id", "score")
+    pool = M.pool_members(users)
+    if M.walk_size(pool) <= cfg.broadcast_pool_bytes:
+        return M.walked_choices(mv, seekers, pool, matches, cfg)
+    scored = M.best_candidates(mv, pool, matches, cfg, F.col("milestone") - F.col("first") + 1).select("user_id", "milestone", "first", "peer_id", "score")
     rank_w = Window.partitionBy("user_id", "milestone").orderBy(
         F.round("score", cfg.score_decimals).desc(), F.col("peer_id"))
     short = (scored.withColumn("r", F.row_number().over(rank_w))

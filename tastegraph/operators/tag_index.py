@@ -12,6 +12,7 @@ about every score, and those near the best are then computed exactly.
 from __future__ import annotations
 
 import math
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ _MATRIX_TAGS = 64
 _SCORES = 1_000_000
 #: Places that the scores of a seeker are dealt to; their maxima bound what the best ones reach.
 _PLACES = 512
+#: Members that a walk scores again at every step.
+_NEAR = 2048
 
 
 class _Lists:
@@ -202,3 +205,53 @@ class TagIndex:
             return least
         scores[:] = [np.concatenate(scores)]
         return max(least, float(np.partition(scores[0], len(scores[0]) - wanted)[len(scores[0]) - wanted]))
+
+
+class Walk:
+    """One seeker's choices, one after another: each time the best member that is not taken yet.
+
+    The best members of a full pass are kept and scored again at the next steps. No other member's
+    score has grown by more than the seeker's unit vector has moved, so the kept ones
+    give the next choice until that could lift another above it; then a new pass is made.
+    """
+
+    def __init__(self, index: TagIndex, decimals: int):
+        self.index, self.decimals = index, decimals
+        self.free, self.left = np.ones(index.size, bool), index.size
+        self.near, self.outside, self.at = np.zeros(0, int), math.inf, None
+
+    def take(self, member: int) -> None:
+        """Leave a member out of all later choices."""
+        if self.free[member]:
+            self.free[member] = False
+            self.left -= 1
+
+    def first(self, members: np.ndarray, scores: np.ndarray) -> tuple[int, float] | None:
+        """Take the best free one of some members: highest rounded score, then smaller id."""
+        open_ = self.free[members]
+        if not open_.any():
+            return None
+        members, scores = members[open_], scores[open_]
+        close = np.flatnonzero(scores >= scores.max() - MARGIN)
+        unit = Decimal(1).scaleb(-self.decimals)
+        i = close[0] if len(close) == 1 else min(close.tolist(), key=lambda i: (-Decimal(repr(float(scores[i]))).quantize(unit, ROUND_HALF_UP), members[i]))
+        self.take(members[i])
+        return int(members[i]), float(scores[i])
+
+    def choose(self, weights: np.ndarray, norm: float) -> tuple[int, float] | None:
+        """Take the best free member for a seeker with these weights, a row of :meth:`TagIndex.weights`."""
+        if not self.left:
+            return None
+        weights, norms = weights[None], np.array([norm])
+        unit = weights[0] / norm if norm > 0 else weights[0] * 0.0
+        moved = math.inf if self.at is None else float(np.linalg.norm(unit - self.at))
+        self.near = self.near[self.free[self.near]]
+        scores = self.index.exact(weights, norms, np.zeros(len(self.near), int), self.near)
+        if not len(scores) or scores.max() <= self.outside + moved + MARGIN:
+            members = np.flatnonzero(self.free)
+            scores = self.index.exact(weights, norms, np.zeros(len(members), int), members)
+            least = np.partition(scores, len(scores) - _NEAR)[len(scores) - _NEAR] - MARGIN if len(scores) > _NEAR else -math.inf
+            keep = scores >= least
+            self.outside = float(scores[~keep].max(initial=-math.inf))
+            self.near, self.at, scores = members[keep], unit, scores[keep]
+        return self.first(self.near, scores)

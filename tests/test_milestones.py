@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from tastegraph.operators import milestones as MS
 from tastegraph.plans import milestones
 from tests import model
 from tests.conftest import DATA_DIR
@@ -79,3 +80,20 @@ def test_store_and_stale_profiles_equal_model(spark, folder):
         sv = dict(sv) if sv is not None else None
         want_stale = sv is None or set(sv) != set(vec) or any(abs(sv[k] - vec[k]) > 1e-9 for k in vec)
         assert r.vector_stale == want_stale, u
+
+
+def test_one_user_walks_more_milestones_than_the_pool_has_members(spark):
+    from tastegraph.operators import matching as M
+    users = [("s", "male", False, None)] + [(f"p{i:03d}", "female", True, {"a": 0.1 + i % 7 / 10, "b": 0.1 + i % 11 / 10}) for i in range(90)]
+    users = spark.createDataFrame(users, "id string, gender string, is_demo_profile boolean, personality_vector map<string,double>")
+    steps = {k: {"a": 1.0, "b": k / 120} for k in range(1, 121)}
+    vecs = spark.createDataFrame([("s", k, v) for k, v in steps.items()], "user_id string, milestone long, vector map<string,double>")
+    matches = spark.createDataFrame([("m", "p004", "s", 0.5, None)], "id string, user1_id string, user2_id string, compatibility_score double, created_at timestamp")
+    got = {r.milestone: r.peer_id for r in MS.milestone_matches(users, vecs, matches).collect()}
+    rest = {r.peer_id: r.peer_vector for r in M.pool_members(users).collect() if r.peer_id != "p004"}
+    for k in range(2, 121):
+        near = min(rest, key=lambda p: (-round(sum(steps[k][t] * w for t, w in rest[p].items()) / math.hypot(*steps[k].values()) / math.hypot(*rest[p].values()), 9), p), default=None)
+        assert got.get(k) == near
+        rest.pop(near, None)
+    plan = MS.milestone_matches(users, vecs, matches)._jdf.queryExecution().toString()
+    assert "collect_list" not in plan  # no row holds the candidates of all of a user's milestones

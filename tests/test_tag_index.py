@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tastegraph.operators import tag_index
 from tastegraph.operators.tag_index import TagIndex
 
 RNG = np.random.default_rng(11)
@@ -73,3 +74,21 @@ def test_best_of_many_seekers_equals_scoring_all(tags, most):
         got = sorted((-round(s, 9), int(m)) for m, s in zip(found[own == i], scores[own == i]))
         assert got[:wanted[i]] == best(pool, seeker, wanted[i])
         assert len(got) < len(pool) / 2
+
+
+def test_a_long_walk_takes_the_best_that_is_left(monkeypatch):
+    monkeypatch.setattr(tag_index, "_NEAR", 20)
+    pool = vectors(250, 9, 2, 5) + [{"t002": 0.5, "t003": 0.5}] * 30 + [{}]
+    index, seeker, taken = index_of(pool), vectors(1, 9, 9, 9)[0], {3, 7}
+    walk = tag_index.Walk(index, 9)
+    for member in taken:
+        walk.take(member)
+    for _ in range(len(pool)):
+        seeker = {t: max(0.0, w + float(RNG.normal(0, 0.002))) for t, w in seeker.items()}
+        picked = walk.choose(index.weights(pa.array([list(seeker.items())], pa.map_(pa.string(), pa.float64())))[0], norm(seeker))
+        left = [b for b in best(pool, seeker, len(pool)) if b[1] not in taken]
+        if left:
+            assert (-round(picked[1], 9), picked[0]) == left[0]
+            taken.add(picked[0])
+        else:
+            assert picked is None
