@@ -28,8 +28,8 @@ def recent_items(memes: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     return top.select("meme_id", F.row_number().over(w).alias("pos"), "created_at")
 
 
-def unseen_items(users: DataFrame, memes: DataFrame, swipes: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """(user_id, meme_id): recent items each user has not swiped.
+def unseen_lists(users: DataFrame, memes: DataFrame, swipes: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """(user_id, unseen): each user's array of recent items not swiped yet.
 
     The recent list is bounded by the configured limit, so it is broadcast.
     Swipes are first cut to recent items, then gathered to one short list per
@@ -42,7 +42,12 @@ def unseen_items(users: DataFrame, memes: DataFrame, swipes: DataFrame, cfg: Con
     ids = recent.agg(F.collect_list("meme_id").alias("recent_ids"))
     u = users.select(F.col("id").alias("user_id")).join(F.broadcast(ids), how="left")
     unseen = F.array_except("recent_ids", F.coalesce("seen", F.array().cast("array<string>")))
-    return u.join(seen, "user_id", "left").select("user_id", F.explode(unseen).alias("meme_id"))
+    return u.join(seen, "user_id", "left").select("user_id", unseen.alias("unseen"))
+
+
+def unseen_items(users: DataFrame, memes: DataFrame, swipes: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """(user_id, meme_id): recent items each user has not swiped."""
+    return unseen_lists(users, memes, swipes, cfg).select("user_id", F.explode("unseen").alias("meme_id"))
 
 
 def clamp_limit(limit: int) -> int:
@@ -50,19 +55,20 @@ def clamp_limit(limit: int) -> int:
     return max(FEED_MIN, min(FEED_MAX, int(limit)))
 
 
-def feed_key(seed: str) -> Column:
+def feed_key(seed: str, meme_id: Column | str = "meme_id") -> Column:
     """Lower-case hex MD5 of seed:user_id:meme_id."""
-    return F.md5(F.concat_ws(":", F.lit(seed), F.col("user_id"), F.col("meme_id")))
+    return F.md5(F.concat_ws(":", F.lit(seed), F.col("user_id"), meme_id))
 
 
 def sample_feed(users: DataFrame, memes: DataFrame, swipes: DataFrame, seed: str = "feed",
                 limit: int = FEED_DEFAULT, cfg: Config = DEFAULT) -> DataFrame:
-    """(user_id, pos, meme_id): each user's first ``limit`` unseen items by seeded hash."""
-    k = clamp_limit(limit)
-    u = unseen_items(users, memes, swipes, cfg)
-    w = Window.partitionBy("user_id").orderBy(feed_key(seed), F.col("meme_id"))
-    return (u.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
-            .select("user_id", "pos", "meme_id"))
+    """(user_id, pos, meme_id): each user's first ``limit`` unseen items by seeded hash.
+
+    A user's bounded list is put in order within its row, so only what the feed holds becomes rows.
+    """
+    keyed = F.sort_array(F.transform("unseen", lambda m: F.struct(feed_key(seed, m).alias("key"), m.alias("meme_id"))))
+    feed = unseen_lists(users, memes, swipes, cfg).select("user_id", F.posexplode(F.slice(keyed, 1, clamp_limit(limit))).alias("pos", "item"))
+    return feed.select("user_id", (F.col("pos") + 1).alias("pos"), "item.meme_id")
 
 
 def refill_queues(queue: DataFrame, fresh: DataFrame, short_max: int = 4) -> DataFrame:
