@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tastegraph.config import DEFAULT, FEED_DEFAULT, FEED_MAX, FEED_MIN, Config
+from tastegraph.sources.sinks import written
 
 
 def recent_items(memes: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
@@ -76,8 +77,10 @@ def refill_queues(queue: DataFrame, fresh: DataFrame, short_max: int = 4) -> Dat
 
     ``queue`` and ``fresh`` are (user_id, pos, meme_id). An empty queue takes
     the fresh items in order; a queue of 1..``short_max`` items keeps its order
-    and gains the fresh items it lacks; a longer queue is unchanged.
+    and gains the fresh items it lacks; a longer queue is unchanged. The queues are
+    written to the shared work area first, since they are read three times.
     """
+    queue = written(queue, "queues")
     sizes = queue.groupBy("user_id").agg(F.count(F.lit(1)).alias("qn"))
     f = (fresh.join(sizes, "user_id", "left").where(F.coalesce("qn", F.lit(0)) <= short_max)
          .join(queue.select("user_id", "meme_id"), ["user_id", "meme_id"], "left_anti")

@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastegraph.operators import feed as FD
 
@@ -28,3 +29,19 @@ def test_feed_is_put_in_order_within_a_users_row(tables):
         want |= {(f"u{i}", pos, m) for pos, m in enumerate(left[:7], 1)}
     assert {tuple(r) for r in got.collect()} == want
     assert "row_number" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_queues_are_computed_once(spark, tables):
+    counted = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counted.add(batch.num_rows)
+            yield batch
+
+    queue = FD.sample_feed(*tables, seed="queue", limit=3).where("user_id <> 'u1'")
+    rows = queue.count()
+    queue = queue.mapInArrow(count, queue.schema)
+    got = FD.refill_queues(queue, FD.sample_feed(*tables)).groupBy("user_id").agg(F.count_if(F.col("origin") == "queue").alias("n")).collect()
+    assert {r.user_id: r.n for r in got} == {"u0": 3, "u1": 0, "u2": 3, "u3": 3}
+    assert counted.value == rows
