@@ -79,9 +79,29 @@ class LikeModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``like_chance`` to (user_id, meme_id) pairs."""
-        total = sum((F.col(c) * w for c, w in zip(LEANS, self.weights)), F.lit(self.start))
-        chance = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), total))))
-        return self.with_leans(pairs).withColumn("like_chance", chance).drop(*LEANS)
+        return self.with_leans(pairs).withColumn("like_chance", self._chance(*map(F.col, LEANS))).drop(*LEANS)
+
+    def _chance(self, *leans: Column) -> Column:
+        total = sum((c * w for c, w in zip(leans, self.weights)), F.lit(self.start))
+        return 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), total))))
+
+    def feeds(self, unseen: DataFrame, items: DataFrame) -> DataFrame:
+        """(user_id, pos, meme_id, like_chance): each user's items of (user_id, unseen), likeliest first.
+
+        ``items`` has the meme_id of all items in the lists. They are few, so their leans go to every user's
+        row, where the list is put in order; no (user, item) row is joined or shuffled.
+        """
+        leans = self.with_leans(items.select("meme_id", F.lit(None).cast("string").alias("user_id"))).agg(F.map_from_entries(F.collect_list(
+            F.struct("meme_id", F.struct("item_lean", "tag_lean")))).alias("leans"))
+        users = unseen.join(self.users, "user_id", "left").select("user_id", "unseen", lean(F.col("likes"), F.col("n"), self.base).alias("user_lean"))
+
+        def placed(x: Column) -> Column:
+            return F.struct((-self._chance(F.col("user_lean"), x["of"]["item_lean"], x["of"]["tag_lean"])).alias("less"), x["meme_id"].alias("meme_id"))
+
+        # Each item is looked up once: a map is searched from its start.
+        known = F.transform("unseen", lambda m: F.struct(m.alias("meme_id"), F.col("leans")[m].alias("of")))
+        rows = users.join(F.broadcast(leans), how="left").select("user_id", F.posexplode(F.sort_array(F.transform(known, placed))).alias("pos", "item"))
+        return rows.select("user_id", (F.col("pos") + 1).alias("pos"), "item.meme_id", (-F.col("item.less")).alias("like_chance"))
 
 
 def lean(likes: Column, n: Column, base: float) -> Column:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tastegraph.config import FEED_DEFAULT
 from tastegraph.operators import feed as FD
@@ -46,9 +45,7 @@ def run_predict_likes(spark: SparkSession, base: str, out: str, share: float = 0
     later = swipes.where(~learning)
     held_out = model.predict(later.select(F.col("id").alias("swipe_id"), "user_id", "meme_id"))
     write_snapshot(held_out.select("swipe_id", "user_id", "meme_id", "like_chance"), f"{out}/held_out")
-    unseen = model.predict(FD.unseen_items(t.users("id"), memes, swipes))
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("like_chance"), "meme_id"))
-    write_snapshot(unseen.select("user_id", place.alias("pos"), "meme_id", "like_chance"), f"{out}/feeds")
+    write_snapshot(model.feeds(FD.unseen_lists(t.users("id"), memes, swipes), FD.recent_items(memes)), f"{out}/feeds")
     found = spark.read.parquet(f"{out}/held_out")
     report = [(found.count(), LK.log_loss(found, later), LK.log_loss(found.withColumn("like_chance", F.lit(model.base)), later))]
     return spark.createDataFrame(report, "held_out long, log_loss double, constant_log_loss double")

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tastegraph.operators import feed as FD
 from tastegraph.operators import likes
 from tastegraph.plans import feed
 from tastegraph.plans.loader import Tables
@@ -48,3 +49,12 @@ def test_without_swipes_every_pair_gets_one_half(spark, odd):
     model = likes.fit_likes(t.swipes().limit(0), t.memes())
     assert {r.like_chance for r in model.predict(spark.createDataFrame([("u", "m"), (None, None)], "user_id string, meme_id string")).collect()} == {0.5}
     assert likes.learning_swipes(t.swipes().limit(0)) is not None
+
+
+def test_feeds_give_the_chances_of_single_pairs(spark, odd):
+    t = Tables(spark, odd)
+    model = likes.fit_likes(t.swipes(), t.memes())
+    unseen = FD.unseen_lists(t.users(), t.memes(), t.swipes())
+    got = {(r.user_id, r.meme_id): r.like_chance for r in model.feeds(unseen, FD.recent_items(t.memes())).collect()}
+    pairs = FD.unseen_items(t.users(), t.memes(), t.swipes())
+    assert got == pytest.approx({(r.user_id, r.meme_id): r.like_chance for r in model.predict(pairs).collect()}, abs=1e-15)
