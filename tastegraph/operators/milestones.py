@@ -9,14 +9,14 @@ milestone number) gains the best pool candidate not matched before.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tastegraph.config import DEFAULT, Config
 from tastegraph.functions.archetype import archetype_id
 from tastegraph.operators import matching as M
-from tastegraph.operators.ordering import running_ordinal, running_totals
+from tastegraph.operators.ordering import running_ordinal
 from tastegraph.operators.taste import meme_tag_lists, pack_vectors
 from tastegraph.sources.tables import empty_vector
 
@@ -42,51 +42,94 @@ def milestone_counts(swipes: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     return c.withColumn("top", F.floor(F.col("swipes") / cfg.milestone_every).cast("long"))
 
 
-def _block_tag_counts(ordinals: DataFrame, memes: DataFrame, cfg: Config) -> DataFrame:
-    """(user_id, block, tag, likes, dislikes) per 20-swipe block."""
-    e = cfg.milestone_every
-    s = (ordinals.where(F.col("swipe_type").isin("like", "dislike"))
-         .select("user_id", "meme_id", "swipe_type",
-                 F.floor((F.col("n") - 1) / e).cast("long").alias("block0")))
-    t = s.join(meme_tag_lists(memes).where(F.size("tags") > 0), "meme_id")
-    x = t.select("user_id", (F.col("block0") + 1).alias("block"), "swipe_type", F.explode("tags").alias("tag"))
-    return x.groupBy("user_id", "block", "tag").agg(
-        F.count_if(F.col("swipe_type") == "like").alias("likes"),
-        F.count_if(F.col("swipe_type") == "dislike").alias("dislikes"))
+def _history_slices(swipes: DataFrame, cfg: Config) -> DataFrame | None:
+    """(user_id, slices): where long histories are cut, or None if no user has more than a slice.
+
+    A slice starts with an hour and holds about ``history_slice`` swipes; ``before`` counts the
+    user's earlier ones. There is at most one slice for so many swipes stored, so the result is small.
+    """
+    long = swipes.groupBy("user_id").agg(F.count("*").alias("n")).where(F.col("n") > cfg.history_slice).select("user_id")
+    if long.isEmpty():
+        return None
+    hours = (swipes.join(F.broadcast(long), "user_id", "left_semi")
+             .groupBy("user_id", F.date_trunc(cfg.ordinal_bucket, "created_at").alias("start")).agg(F.count("*").alias("n")))
+    earlier = Window.partitionBy("user_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    cuts = (hours.groupBy("user_id", F.floor(F.col("before") / cfg.history_slice).alias("slice"))
+            .agg(F.min(F.struct("start", "before")).alias("cut")))
+    return cuts.groupBy("user_id").agg(F.array_sort(F.collect_list("cut")).alias("slices"))
+
+
+def _tagged(swipes: DataFrame, memes: DataFrame) -> DataFrame:
+    """Swipes with the tags they count for, none if the item has none, and 1 as their likes or dislikes."""
+    tags = meme_tag_lists(memes).where(F.size("tags") > 0)
+    counts = F.col("swipe_type").isin("like", "dislike") & F.col("tags").isNotNull()
+    return swipes.join(tags, "meme_id", "left").select(
+        "user_id", "start", "before", "created_at", "id", F.when(counts, F.col("tags")).otherwise(F.array().cast("array<string>")).alias("tags"),
+        (F.col("swipe_type") == "like").cast("long").alias("likes"), (F.col("swipe_type") == "dislike").cast("long").alias("dislikes"))
+
+
+def _carried(tagged: DataFrame, slices: DataFrame) -> DataFrame:
+    """Rows that open each slice of a long history with what its earlier slices add up to, one per tag."""
+    sums = (tagged.where(F.col("start").isNotNull()).select("user_id", "start", "likes", "dislikes", F.explode("tags").alias("tag"))
+            .groupBy("user_id", "tag", "start").agg(F.sum("likes").alias("likes"), F.sum("dislikes").alias("dislikes"))
+            .groupBy("user_id", "tag").agg(F.collect_list(F.struct("start", "likes", "dislikes")).alias("sums")))
+    opened = sums.join(F.broadcast(slices), "user_id").select("user_id", "tag", "sums", F.inline("slices"))
+    opened = opened.withColumn("sums", F.filter("sums", lambda x: x["start"] < F.col("start"))).where(F.size("sums") > 0)
+
+    def total(name: str) -> Column:
+        return F.aggregate("sums", F.lit(0).cast("long"), lambda acc, x: acc + x[name]).alias(name)
+
+    return opened.select("user_id", "start", "before", F.array("tag").alias("tags"), total("likes"), total("dislikes"))
 
 
 def milestone_vectors(swipes: DataFrame, memes: DataFrame, cfg: Config = DEFAULT,
                       users: DataFrame | None = None) -> DataFrame:
     """(user_id, milestone, fired_at, vector, archetype) at every milestone reached.
 
-    Tag counts are summed per 20-swipe block, made cumulative per (user, tag)
-    over blocks, and each cumulative value is repeated for the milestones up
+    A user's swipes are brought together once, with their tags; all later steps work where
+    the rows then are. Tag counts are summed per 20-swipe block and made cumulative,
+    and each cumulative value is repeated for the milestones up
     to the tag's next block, so a tag seen only in block 1 is still in vector
-    2 and a tag first seen in block 2 is absent from vector 1. ``users``, when
+    2 and a tag first seen in block 2 is absent from vector 1. Long histories are cut into
+    slices of time, each opened with the sums of those before. ``users``, when
     given, restricts the job to those user ids.
     """
     e = cfg.milestone_every
-    s = swipes.select("id", "user_id", "meme_id", "swipe_type", "created_at")
+    s = swipes.select("id", "user_id", "meme_id", "swipe_type", "created_at").where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
     if users is not None:
         s = s.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-    o = swipe_ordinals(s, cfg)
-    tops = milestone_counts(s, cfg).where(F.col("top") > 0).select("user_id", "top")
-    fired = o.where((F.col("n") % e) == 0).select(
-        "user_id", (F.col("n") / e).cast("long").alias("milestone"), F.col("created_at").alias("fired_at"))
-
-    blocks = _block_tag_counts(o, memes, cfg).join(tops, "user_id").where(F.col("block") <= F.col("top"))
-    # Cumulative counts per (user, tag) over blocks, split into spans of blocks so a heavy
-    # user's tag never sits whole in one task; each value holds until the tag's next block.
-    cum = running_totals(blocks, ["user_id", "tag"], "block", ["likes", "dislikes"], next_name="next_block")
-    cum = cum.select("user_id", "tag", "block", "likes", "dislikes",
-                     F.coalesce(F.col("next_block") - 1, F.col("top")).alias("last"))
-    per_k = cum.select("user_id", "tag", "likes", "dislikes",
-                       F.explode(F.sequence("block", "last")).alias("milestone"))
-    vec = pack_vectors(per_k, keys=("user_id", "milestone"), cfg=cfg)
-    out = fired.join(vec, ["user_id", "milestone"], "left").withColumn(
-        "vector", F.coalesce("vector", empty_vector()))
-    return out.select("user_id", "milestone", "fired_at", "vector",
-                      archetype_id("vector").alias("archetype"))
+    slices = _history_slices(s, cfg)
+    if slices is None:
+        rows = _tagged(s.withColumns({"start": F.lit(None).cast("timestamp"), "before": F.lit(0).cast("long")}), memes)
+    else:
+        own = F.element_at(F.filter("slices", lambda x: x["start"] <= F.col("created_at")), -1)
+        cut = s.join(F.broadcast(slices), "user_id", "left").withColumn("own", own)
+        cut = cut.withColumns({"start": F.col("own.start"), "before": F.coalesce("own.before", F.lit(0))}).drop("slices", "own")
+        rows = _tagged(cut, memes)
+        long = _tagged(cut.join(F.broadcast(slices.select("user_id")), "user_id", "left_semi"), memes)
+        rows = rows.unionByName(_carried(long, slices), allowMissingColumns=True)
+
+    # Rows that open a slice have no time: they come first and aren't counted.
+    part = ["user_id", "start"]
+    upto = Window.partitionBy(*part).orderBy("created_at", "id").rowsBetween(Window.unboundedPreceding, 0)
+    n = F.col("before") + F.greatest(F.count("created_at").over(upto), F.lit(1))
+    x = rows.withColumn("n", n).withColumn("fired_at", F.when(F.col("n") % e == 0, F.col("created_at")))
+    # A milestone's own time goes along under no tag.
+    tags = F.when(F.col("fired_at").isNotNull(), F.array_append("tags", F.lit(None).cast("string"))).otherwise(F.col("tags"))
+    x = x.select(*part, (F.floor((F.col("n") - 1) / e) + 1).cast("long").alias("block"), "likes", "dislikes", "fired_at", F.explode(tags).alias("tag"))
+    blocks = x.groupBy(*part, "tag", "block").agg(
+        F.sum("likes").alias("likes"), F.sum("dislikes").alias("dislikes"),
+        F.max(F.when(F.col("tag").isNull(), F.col("fired_at"))).alias("fired_at"))
+    by_block = Window.partitionBy(*part, "tag").orderBy("block")
+    so_far = by_block.rowsBetween(Window.unboundedPreceding, 0)
+    top = F.max(F.when(F.col("tag").isNull(), F.col("block"))).over(Window.partitionBy(*part))
+    until = F.when(F.col("tag").isNull(), F.col("block")).otherwise(F.coalesce(F.lead("block").over(by_block) - 1, F.col("top")))
+    cum = blocks.withColumn("top", top).where(F.col("block") <= F.col("top")).select(
+        *part, "tag", "block", "fired_at", F.sum("likes").over(so_far).alias("likes"), F.sum("dislikes").over(so_far).alias("dislikes"), until.alias("last"))
+    per_k = cum.select(*part, "tag", "likes", "dislikes", "fired_at", F.explode(F.sequence("block", "last")).alias("milestone"))
+    out = pack_vectors(per_k, (*part, "milestone"), cfg, F.max("fired_at").alias("fired_at"))
+    return out.select("user_id", "milestone", "fired_at", "vector", archetype_id("vector").alias("archetype"))
 
 
 def latest_vectors(swipes: DataFrame, memes: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
