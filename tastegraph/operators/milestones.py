@@ -65,7 +65,7 @@ def _tagged(swipes: DataFrame, memes: DataFrame) -> DataFrame:
     tags = meme_tag_lists(memes).where(F.size("tags") > 0)
     counts = F.col("swipe_type").isin("like", "dislike") & F.col("tags").isNotNull()
     return swipes.join(tags, "meme_id", "left").select(
-        "user_id", "start", "before", "created_at", "id", F.when(counts, F.col("tags")).otherwise(F.array().cast("array<string>")).alias("tags"),
+        "user_id", "start", "before", "after", "created_at", "id", F.when(counts, F.col("tags")).otherwise(F.array().cast("array<string>")).alias("tags"),
         (F.col("swipe_type") == "like").cast("long").alias("likes"), (F.col("swipe_type") == "dislike").cast("long").alias("dislikes"))
 
 
@@ -93,12 +93,17 @@ def milestone_vectors(swipes: DataFrame, memes: DataFrame, cfg: Config = DEFAULT
     to the tag's next block, so a tag seen only in block 1 is still in vector
     2 and a tag first seen in block 2 is absent from vector 1. Long histories are cut into
     slices of time, each opened with the sums of those before. ``users``, when
-    given, restricts the job to those user ids.
+    given, restricts the job to those user ids; with a column ``after``, which needs each
+    id once, to their milestones above that number.
     """
     e = cfg.milestone_every
     s = swipes.select("id", "user_id", "meme_id", "swipe_type", "created_at").where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
-    if users is not None:
-        s = s.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    if users is not None and "after" in users.columns:
+        s = s.join(users.select(F.col("id").alias("user_id"), "after"), "user_id")
+    else:
+        if users is not None:
+            s = s.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+        s = s.withColumn("after", F.lit(0).cast("long"))
     slices = _history_slices(s, cfg)
     if slices is None:
         rows = _tagged(s.withColumns({"start": F.lit(None).cast("timestamp"), "before": F.lit(0).cast("long")}), memes)
@@ -117,17 +122,18 @@ def milestone_vectors(swipes: DataFrame, memes: DataFrame, cfg: Config = DEFAULT
     x = rows.withColumn("n", n).withColumn("fired_at", F.when(F.col("n") % e == 0, F.col("created_at")))
     # A milestone's own time goes along under no tag.
     tags = F.when(F.col("fired_at").isNotNull(), F.array_append("tags", F.lit(None).cast("string"))).otherwise(F.col("tags"))
-    x = x.select(*part, (F.floor((F.col("n") - 1) / e) + 1).cast("long").alias("block"), "likes", "dislikes", "fired_at", F.explode(tags).alias("tag"))
+    x = x.select(*part, (F.floor((F.col("n") - 1) / e) + 1).cast("long").alias("block"), "after", "likes", "dislikes", "fired_at", F.explode(tags).alias("tag"))
     blocks = x.groupBy(*part, "tag", "block").agg(
-        F.sum("likes").alias("likes"), F.sum("dislikes").alias("dislikes"),
+        F.sum("likes").alias("likes"), F.sum("dislikes").alias("dislikes"), F.max("after").alias("after"),
         F.max(F.when(F.col("tag").isNull(), F.col("fired_at"))).alias("fired_at"))
     by_block = Window.partitionBy(*part, "tag").orderBy("block")
     so_far = by_block.rowsBetween(Window.unboundedPreceding, 0)
-    top = F.max(F.when(F.col("tag").isNull(), F.col("block"))).over(Window.partitionBy(*part))
+    whole = Window.partitionBy(*part)
+    top = F.max(F.when(F.col("tag").isNull(), F.col("block"))).over(whole)
     until = F.when(F.col("tag").isNull(), F.col("block")).otherwise(F.coalesce(F.lead("block").over(by_block) - 1, F.col("top")))
-    cum = blocks.withColumn("top", top).where(F.col("block") <= F.col("top")).select(
-        *part, "tag", "block", "fired_at", F.sum("likes").over(so_far).alias("likes"), F.sum("dislikes").over(so_far).alias("dislikes"), until.alias("last"))
-    per_k = cum.select(*part, "tag", "likes", "dislikes", "fired_at", F.explode(F.sequence("block", "last")).alias("milestone"))
+    cum = blocks.withColumns({"top": top, "after": F.max("after").over(whole)}).where(F.col("block") <= F.col("top")).select(
+        *part, "tag", F.greatest("block", F.col("after") + 1).alias("block"), "fired_at", F.sum("likes").over(so_far).alias("likes"), F.sum("dislikes").over(so_far).alias("dislikes"), until.alias("last"))
+    per_k = cum.where(F.col("block") <= F.col("last")).select(*part, "tag", "likes", "dislikes", "fired_at", F.explode(F.sequence("block", "last")).alias("milestone"))
     out = pack_vectors(per_k, (*part, "milestone"), cfg, F.max("fired_at").alias("fired_at"))
     return out.select("user_id", "milestone", "fired_at", "vector", archetype_id("vector").alias("archetype"))
 

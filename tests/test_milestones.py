@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import dataclasses
 import math
 import os
 
 import pytest
 
+from tastegraph.config import DEFAULT
 from tastegraph.operators import milestones as MS
 from tastegraph.plans import milestones
+from tastegraph.plans.loader import Tables
 from tests import model
 from tests.conftest import DATA_DIR
 
@@ -27,6 +30,33 @@ def test_milestone_vectors_equal_model(spark, folder):
         assert r.archetype == arch, key
 
 
+def test_long_histories_in_slices_give_the_same_vectors(spark):
+    base = os.path.join(DATA_DIR, "sf0.01")
+    want = model.milestone_vectors(base)
+    got = milestones.milestone_vectors(spark, base, dataclasses.replace(DEFAULT, history_slice=50)).collect()
+    assert len(got) == len(want)
+    for r in got:
+        fired, vec, arch = want[r.user_id, r.milestone]
+        assert (r.fired_at.replace(tzinfo=None), r.archetype) == (fired.replace(tzinfo=None), arch)
+        assert r.vector == pytest.approx(vec, abs=1e-12)
+
+
+def test_vectors_above_a_milestone(spark):
+    t = Tables(spark, os.path.join(DATA_DIR, "sf0.01"))
+    every = {(r.user_id, r.milestone): r for r in MS.milestone_vectors(t.swipes(), t.memes()).collect()}
+    after = spark.createDataFrame([(u, 2) for u in sorted({u for u, _ in every})[::2]], "id string, after long")
+    asked = {r.id for r in after.collect()}
+    for cfg in (DEFAULT, dataclasses.replace(DEFAULT, history_slice=50)):
+        got = {(r.user_id, r.milestone): r for r in MS.milestone_vectors(t.swipes(), t.memes(), cfg, users=after).collect()}
+        assert got and got == {k: r for k, r in every.items() if k[0] in asked and k[1] > 2}
+
+
+def test_milestone_vectors_bring_a_users_swipes_together_once(spark):
+    t = Tables(spark, os.path.join(DATA_DIR, "sf0.01"))
+    plan = MS.milestone_vectors(t.swipes(), t.memes())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_milestone_matches_equal_model(spark, folder):
     base = os.path.join(DATA_DIR, folder)
