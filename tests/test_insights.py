@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from tastegraph.operators import analytics
 from tastegraph.plans import catalog
@@ -27,8 +28,11 @@ def test_match_conversion(spark):
                                     "id string, user1_id string, user2_id string, compatibility_score double, created_at timestamp")
     messages = spark.createDataFrame([("first", "u", day(1)), ("first", "p", day(8)), ("second", "u", day(6)), ("second", "q", day(13.001))],
                                      "match_id string, sender_id string, created_at timestamp")
-    got = {(r.user_archetype, r.matches, r.converted, r.share) for r in analytics.match_conversion(users, vectors, matches, messages).collect()}
+    result = analytics.match_conversion(users, vectors, matches, messages)
+    got = {(r.user_archetype, r.matches, r.converted, r.share) for r in result.collect()}
     assert got == {("soft_meme_lord", 1, 1, 1.0), ("chaos_goblin", 1, 0, 0.0)}
+    # No match is joined with all of its user's earlier milestones.
+    assert not re.search("Join.*fired_at", result._jdf.queryExecution().optimizedPlan().toString())
 
 
 def test_taste_backtest_judges_by_the_milestone_before(spark):
