@@ -114,10 +114,10 @@ def milestone_vectors(swipes: DataFrame, memes: DataFrame, cfg: Config = DEFAULT
         rows = _tagged(cut, memes)
         long = _tagged(cut.join(F.broadcast(slices.select("user_id")), "user_id", "left_semi"), memes)
         rows = rows.unionByName(_carried(long, slices), allowMissingColumns=True)
+        rows = rows.repartition("user_id", "start")  # else rows joined by user would keep a user's slices in one task
 
     # Rows that open a slice have no time: they come first and aren't counted.
     part = ["user_id", "start"]
-    rows = rows.repartition(*part)  # else rows joined by user would keep a user's slices in one task
     upto = Window.partitionBy(*part).orderBy("created_at", "id").rowsBetween(Window.unboundedPreceding, 0)
     n = F.col("before") + F.greatest(F.count("created_at").over(upto), F.lit(1))
     x = rows.withColumn("n", n).withColumn("fired_at", F.when(F.col("n") % e == 0, F.col("created_at")))
