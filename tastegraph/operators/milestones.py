@@ -18,6 +18,7 @@ from tastegraph.functions.archetype import archetype_id
 from tastegraph.operators import matching as M
 from tastegraph.operators.ordering import running_ordinal
 from tastegraph.operators.taste import meme_tag_lists, pack_vectors
+from tastegraph.sources.sinks import written
 from tastegraph.sources.tables import empty_vector
 
 
@@ -186,7 +187,9 @@ def milestone_matches(users: DataFrame, milestone_vecs: DataFrame, matches: Data
 
     With a pool small enough to broadcast, users are walked step by step
     (``matching.walked_choices``), which keeps no lists. With a larger one those
-    candidates are kept, and each user's lists are folded in milestone order.
+    candidates are kept, and each user's lists are folded in milestone order. As the lists
+    grow with the square of a user's milestones, users with more than ``listed_steps``
+    of them are walked among the members within their reach (``matching.long_walks``).
 
     ``start`` optionally gives (user_id, from_milestone): only milestones from
     that number on are walked (the batch job walks the newly crossed ones).
@@ -206,6 +209,11 @@ def milestone_matches(users: DataFrame, milestone_vecs: DataFrame, matches: Data
     pool = M.pool_members(users)
     if M.walk_size(pool) <= cfg.broadcast_pool_bytes:
         return M.walked_choices(mv, seekers, pool, matches, cfg)
+    mv = written(mv, "milestone-steps")
+    picks = (F.max("milestone") - F.min("first") + 1).alias("picks")
+    long = F.broadcast(mv.groupBy("user_id").agg(picks).where(F.col("picks") > cfg.listed_steps))
+    walked = M.long_walks(mv.join(long, "user_id"), pool, matches, cfg)
+    mv = mv.join(long, "user_id", "left_anti")
     scored = M.best_candidates(mv, pool, matches, cfg, F.col("milestone") - F.col("first") + 1).select("user_id", "milestone", "first", "peer_id", "score")
     rank_w = Window.partitionBy("user_id", "milestone").orderBy(
         F.round("score", cfg.score_decimals).desc(), F.col("peer_id"))
@@ -230,4 +238,4 @@ def milestone_matches(users: DataFrame, milestone_vecs: DataFrame, matches: Data
                                                 pick["score"].alias("score"))).alias("out")))
 
     folded = per_user.select("user_id", F.aggregate("ms", init, step)["out"].alias("out"))
-    return folded.select("user_id", F.inline("out"))
+    return folded.select("user_id", F.inline("out")).unionByName(walked)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import dataclasses
 import os
+import random
 
 import pytest
 
@@ -91,3 +92,29 @@ def test_running_last_does_not_depend_on_bucket(spark, bucket):
             last[u] = v
         want[i] = last.get(u)
     assert got == want
+
+
+def test_long_walks_through_a_pool_in_blocks_equal_the_whole_pool(spark):
+    rng = random.Random(3)
+    tags = ["cats", "dogs", "news", "sport", "tech"]
+
+    def vector(weights):
+        return {t: w for t, w in zip(tags, weights) if w is not None}
+
+    users = [(f"s{i}", g, None, False) for i, g in enumerate(["male", "female", "male", "male"])]
+    users += [(f"p{i:03}", rng.choice(["male", "female"]), vector([rng.choice([None, 0.0, 0.25, rng.random(), 1.0]) for _ in tags]), True) for i in range(600)]
+    users = spark.createDataFrame(users, "id string, gender string, personality_vector map<string,double>, is_demo_profile boolean")
+    rows = []
+    for u, steps in (("s0", 400), ("s1", 90), ("s2", 4), ("s3", 40)):
+        likes = [rng.random() * 30 for _ in tags]
+        for k in range(1, steps + 1):
+            likes = [n + rng.random() for n in likes]
+            flat = u == "s3" and k < 9  # no weights at all: every member scores 0
+            rows.append((u, k, vector([0.0 if flat else (n - min(likes)) / (max(likes) - min(likes)) for n in likes])))
+    vectors = spark.createDataFrame(rows, "user_id string, milestone long, vector map<string,double>")
+    matches = spark.createDataFrame([(f"m{i}", f"p{i:03}", "s1", 0.5, None) for i in range(0, 60, 7)],
+                                    "id string, user1_id string, user2_id string, compatibility_score double, created_at timestamp")
+    want = [tuple(r) for r in MS.milestone_matches(users, vectors, matches).collect()]
+    assert len(want) > 200
+    cfg = dataclasses.replace(DEFAULT, broadcast_pool_bytes=0, pool_block_rows=300, listed_steps=20)
+    assert_same(MS.milestone_matches(users, vectors, matches, cfg), want, tol=1e-12)
