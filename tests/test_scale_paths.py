@@ -11,10 +11,12 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastegraph.config import DEFAULT
 from tastegraph.plans import matching, milestones
 from tastegraph.plans.loader import Tables
+from tastegraph.operators import matching as M
 from tastegraph.operators import milestones as MS
 from tests.compare import assert_same
 from tests.conftest import DATA_DIR
@@ -118,3 +120,18 @@ def test_long_walks_through_a_pool_in_blocks_equal_the_whole_pool(spark):
     assert len(want) > 200
     cfg = dataclasses.replace(DEFAULT, broadcast_pool_bytes=0, pool_block_rows=300, listed_steps=20)
     assert_same(MS.milestone_matches(users, vectors, matches, cfg), want, tol=1e-12)
+
+
+@pytest.mark.parametrize("cfg", [DEFAULT, dataclasses.replace(DEFAULT, broadcast_pool_bytes=0)], ids=["broadcast", "blocked"])
+def test_pairs_with_a_large_pool_are_stored_in_few_bytes(spark, scratch, cfg):
+    def named(column, prefix):
+        return F.sha2(F.concat(F.lit(prefix), F.col("id").cast("string")), 256).substr(1, 36).alias(column)
+
+    seekers = spark.range(60).select(named("user_id", "s"), F.lit("male").alias("gender"))
+    pool = spark.range(30_000).select(named("peer_id", "p"), F.lit("female").alias("peer_gender"),
+                                      F.create_map(F.lit("cats"), F.lit(1.0)).alias("peer_vector"), F.lit(1.0).alias("peer_norm"))
+    out = os.path.join(scratch, "pairs")
+    M.pool_pairs(seekers, pool, cfg).select("user_id", "peer_id").write.parquet(out)
+    assert spark.read.parquet(out).distinct().count() == 60 * 30_000
+    # Both ids in full take 80 bytes a pair, one of them 40.
+    assert sum(os.path.getsize(os.path.join(out, f)) for f in os.listdir(out)) < 10 * 60 * 30_000
