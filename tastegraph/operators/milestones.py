nightly_load: bring the histories of users who reach a milestone together once

Symptom: After a batch of swipes, each use of the affected users' histories scanned all swipes and joined them with the users again, up to seven times when one user has a long history.
Evidence: On 0.11 GB of tables with one such user, the event log showed seven stages of about 2 million input rows each that did this same join.
Fix: The users who reach a milestone, their histories and the cuts of long histories are written once to the shared work area and read from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1541 -> 1643 s, shuffle 6.39 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 5.44 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 520 -> 556 MB; at 6 GB of input CPU 9670 -> 6619 s, shuffle 62.95 -> 37.80 GB, spill 0.78 -> 0.00 GB, read 32.90 -> 34.85 GB, longest task 130 -> 114 s, peak JVM execution memory of a task 1423 -> 487 MB; with hot keys, at 1 GB of input CPU 1568 -> 1622 s, shuffle 6.05 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 5.09 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 520 -> 556 MB.

@@ -48,17 +48,17 @@ def _history_slices(swipes: DataFrame, cfg: Config) -> DataFrame | None:
 
     A slice starts with an hour and holds about ``history_slice`` swipes; ``before`` counts the
     user's earlier ones. There is at most one slice for so many swipes stored, so the result is small.
+    It is used several times and written first, so that the swipes are counted once.
     """
     long = swipes.groupBy("user_id").agg(F.count("*").alias("n")).where(F.col("n") > cfg.history_slice).select("user_id")
-    if long.isEmpty():
-        return None
     hours = (swipes.join(F.broadcast(long), "user_id", "left_semi")
              .groupBy("user_id", F.date_trunc(cfg.ordinal_bucket, "created_at").alias("start")).agg(F.count("*").alias("n")))
     earlier = Window.partitionBy("user_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     hours = hours.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     cuts = (hours.groupBy("user_id", F.floor(F.col("before") / cfg.history_slice).alias("slice"))
             .agg(F.min(F.struct("start", "before")).alias("cut")))
-    return cuts.groupBy("user_id").agg(F.array_sort(F.collect_list("cut")).alias("slices"))
+    slices = written(cuts.groupBy("user_id").agg(F.array_sort(F.collect_list("cut")).alias("slices")), "history-slices")
+    return None if slices.isEmpty() else slices
 
 
 def _tagged(swipes: DataFrame, memes: DataFrame) -> DataFrame:

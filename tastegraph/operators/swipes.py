@@ -58,8 +58,8 @@ def refresh_after_batch(statuses: DataFrame, swipes: DataFrame, users: DataFrame
     starting from their stored matches. Returns ``new_matches`` (user_id,
     milestone, peer_id, score), ``match_rows`` (rows to append to matches),
     ``latest`` (user_id, milestone, vector) and ``swipes`` (stored + accepted).
-    The accepted swipes, milestone vectors and picks, which several outputs share,
-    are written to the shared work area first.
+    The accepted swipes, the users who reached a milestone with their swipes, the milestone
+    vectors and the picks, which are all used several times, are written to the shared work area first.
     """
     e = cfg.milestone_every
     new = written(accepted_swipes(statuses), "accepted-swipes")
@@ -70,8 +70,9 @@ def refresh_after_batch(statuses: DataFrame, swipes: DataFrame, users: DataFrame
                .select("user_id", F.floor(F.coalesce("n0", F.lit(0)) / e).cast("long").alias("k0"),
                        F.floor((F.coalesce("n0", F.lit(0)) + F.col("added")) / e).cast("long").alias("k1"))
                .where(F.col("k1") > F.col("k0")))
-    touched_users = users.join(crossed.select(F.col("user_id").alias("id")), "id", "left_semi")
-    mv = written(MS.milestone_vectors(all_swipes, memes, cfg, users=touched_users).join(
+    crossed = written(crossed.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi"), "crossed-users")
+    histories = written(all_swipes.join(crossed, "user_id", "left_semi").select(*new.columns), "crossed-histories")
+    mv = written(MS.milestone_vectors(histories, memes, cfg).join(
         crossed, "user_id").where(F.col("milestone") > F.col("k0")), "crossed-milestones")
     latest = mv.where(F.col("milestone") == F.col("k1")).select("user_id", "milestone", "vector")
     start = mv.select("user_id", (F.col("k0") + 1).alias("from_milestone")).distinct()

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import dataclasses
+import datetime
 import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastegraph.config import DEFAULT
 from tastegraph.operators import milestones as MS
+from tastegraph.operators import swipes as SW
 from tastegraph.plans import milestones
 from tastegraph.plans.loader import Tables
+from tastegraph.sources.tables import MATCHES, SWIPES, empty_vector
 from tests import model
 from tests.conftest import DATA_DIR
 
@@ -57,6 +61,35 @@ def test_milestone_vectors_bring_a_users_swipes_together_once(spark):
     assert plan.count("Exchange hashpartitioning(user_id") == 1
 
 
+def test_long_histories_are_looked_for_once(spark):
+    t = Tables(spark, os.path.join(DATA_DIR, "sf0.01"))
+    slices = MS._history_slices(t.swipes(), dataclasses.replace(DEFAULT, history_slice=50))
+    assert slices.count() and not [f for f in slices.inputFiles() if "swipes.parquet" in f]
+    assert MS._history_slices(t.swipes(), DEFAULT) is None
+
+
+def test_a_batch_refreshes_from_the_histories_of_users_who_reach_a_milestone(spark, monkeypatch):
+    def swipes(user, first, last):
+        return [(f"{user}{i:02d}", user, "m", "like", datetime.datetime(2025, 1, 1, 0, i)) for i in range(first, last)]
+
+    def table(rows):
+        return spark.createDataFrame(rows, SWIPES)
+
+    users = spark.createDataFrame([(u, "male", False) for u in ("a", "b", "c")], "id string, gender string, is_demo_profile boolean").withColumn("personality_vector", empty_vector())
+    memes = spark.createDataFrame([("m", '["x"]')], "id string, tags string")
+    matches = spark.createDataFrame([], MATCHES)
+    given = []
+    vectors = MS.milestone_vectors
+    monkeypatch.setattr(MS, "milestone_vectors", lambda swipes, *rest, **more: given.append(swipes) or vectors(swipes, *rest, **more))
+    # a reaches its first milestone, b stays below it, c has no new swipe, and null and unknown users reach none.
+    new = table(swipes("a", 15, 22) + swipes("b", 3, 5) + [("n1", None, "m", "like", None)] + swipes("unknown", 0, 20)).withColumn("status", F.lit("accepted"))
+    out = SW.refresh_after_batch(new, table(swipes("a", 0, 15) + swipes("b", 0, 3) + swipes("c", 0, 25) + [("n0", None, "m", "like", None)]), users, memes, matches)
+    assert [(r.user_id, r.milestone, r.vector) for r in out["latest"].collect()] == [("a", 1, {"x": 0.0})]
+    assert out["swipes"].count() == 74
+    assert {(r.user_id, r["count"]) for r in given[0].groupBy("user_id").count().collect()} == {("a", 22)}
+    assert given[0].inputFiles()  # written once, not joined again for each use
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_milestone_matches_equal_model(spark, folder):
     base = os.path.join(DATA_DIR, folder)
