nightly_load: find each item's first swipe request without joining all requests twice

Symptom: To tell which request of a user and item counts, all requests were joined with users, items and stored swipes twice, with other columns each time, so that Spark could share neither the work nor the shuffles.
Evidence: On 0.11 GB of tables, the event log of the request step showed two chains of about 200,000 rows through the same joins, and stored swipes were made distinct after a join that could leave out stored pairs itself.
Fix: The first valid request of each pair comes from the requests alone, stored pairs are left out by one anti join, and each table is joined once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1541 -> 1643 s, shuffle 6.39 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 5.44 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 520 -> 556 MB; at 6 GB of input CPU 9670 -> 6619 s, shuffle 62.95 -> 37.80 GB, spill 0.78 -> 0.00 GB, read 32.90 -> 34.85 GB, longest task 130 -> 114 s, peak JVM execution memory of a task 1423 -> 487 MB; with hot keys, at 1 GB of input CPU 1568 -> 1622 s, shuffle 6.05 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 5.09 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 520 -> 556 MB.

@@ -23,19 +23,14 @@ def swipe_status(attempts: DataFrame, swipes: DataFrame, users: DataFrame, memes
     valid = F.col("meme_id").isNotNull() & F.coalesce(F.col("swipe_type").isin("like", "dislike"), F.lit(False))
     u = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_u"))
     m = memes.select(F.col("id").alias("meme_id"), F.lit(True).alias("_m"))
-    pairs = a.select("user_id", "meme_id").where(F.col("meme_id").isNotNull()).distinct()
-    stored = (swipes.select("user_id", "meme_id").join(pairs, ["user_id", "meme_id"], "left_semi")
-              .distinct().withColumn("_s", F.lit(True)))
-    j = (a.join(u, "user_id", "left").join(m, "meme_id", "left").join(stored, ["user_id", "meme_id"], "left")
-         .withColumn("_v", valid))
-    j = j.withColumn("_ok", F.col("_v") & F.col("_u").isNotNull() & F.col("_m").isNotNull())
-    # The first valid, known request of each unstored pair wins. A grouped min is combined
-    # map-side, so a pair with very many requests never lands whole in one task; the winning
-    # ids are joined back by id.
-    winners = (j.where(F.col("_ok") & F.col("_s").isNull())
-               .groupBy("user_id", "meme_id").agg(F.min(F.struct("created_at", "id")).alias("w"))
+    # The first valid request of each unstored pair wins; its user and item are known or unknown for all of the pair's
+    # requests alike. A grouped min is combined map-side, so a pair with very many requests never lands whole in one
+    # task; the winning ids are joined back by id, by which the requests are dealt out already.
+    winners = (a.where(valid).groupBy("user_id", "meme_id").agg(F.min(F.struct("created_at", "id")).alias("w"))
+               .join(swipes.select("user_id", "meme_id"), ["user_id", "meme_id"], "left_anti")
                .select(F.col("w.id").alias("id"), F.lit(True).alias("_win")))
-    j = j.join(winners, "id", "left")
+    j = a.join(winners, "id", "left").join(u, "user_id", "left").join(m, "meme_id", "left").withColumn("_v", valid)
+    j = j.withColumn("_ok", F.col("_v") & F.col("_u").isNotNull() & F.col("_m").isNotNull())
     status = (F.when(~F.col("_v"), "invalid")
               .when(~F.col("_ok"), "unknown")
               .when(F.col("_win").isNull(), "duplicate")

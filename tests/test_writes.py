@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -9,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastegraph.operators import profiles as PR
+from tastegraph.operators import swipes as SW
 from tastegraph.plans import matching, swipes
 from tastegraph.plans.loader import Tables
+from tastegraph.sources.tables import SWIPES
 from tests import model
 from tests.conftest import DATA_DIR
 
@@ -23,6 +26,26 @@ def test_record_swipes_equal_model(spark, folder):
     assert got == want
 
 
+def test_status_of_requests_with_missing_or_repeated_values(spark):
+    def at(minute):
+        return datetime.datetime(2025, 1, 1, 0, minute)
+
+    rows = [("1", "u", "m", "love", at(0), "invalid"), ("2", "u", "m", "like", at(2), "duplicate"), ("3", "u", "m", "like", at(1), "accepted"),
+            ("4", None, "m", "like", at(0), "unknown"), ("5", "u", None, "like", at(0), "invalid"), ("6", "x", "m", "like", at(0), "unknown"),
+            ("7", "u", "stored", "like", at(0), "duplicate"), ("8", "u", "x", "like", at(0), "unknown"), ("9", "v", "m", None, at(0), "invalid"),
+            ("10", "v", "m", "dislike", None, "accepted"), ("11", "v", "m", "like", at(0), "duplicate"), (None, "v", "stored", "like", at(0), "duplicate")]
+    asked = spark.createDataFrame([r[:5] for r in rows + rows[:4]], SWIPES)
+    ids = "id string"
+    stored = spark.createDataFrame([("u", "stored"), ("u", "stored"), (None, "m"), ("u", None)], "user_id string, meme_id string")
+    got = SW.swipe_status(asked, stored, spark.createDataFrame([("u",), ("v",), (None,)], ids), spark.createDataFrame([("m",), ("stored",), (None,)], ids))
+    assert {r.id: r.status for r in got.collect()} == {r[0]: r[5] for r in rows} and got.count() == len(rows)
+
+
+def test_record_swipes_joins_the_requests_with_each_table_once(spark):
+    plan = swipes.record_swipes(spark, os.path.join(DATA_DIR, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation ") == 5  # the requests also for their first ones
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_milestone_refresh_equal_model(spark, folder):
     base = os.path.join(DATA_DIR, folder)
