@@ -16,15 +16,20 @@ from pyspark.sql.window import Window
 from tastegraph.config import DEFAULT, Config
 from tastegraph.functions.archetype import archetype_id
 from tastegraph.operators import matching as M
-from tastegraph.operators.ordering import running_ordinal
 from tastegraph.operators.taste import meme_tag_lists, pack_vectors
 from tastegraph.sources.sinks import written
 from tastegraph.sources.tables import empty_vector
 
 
 def swipe_ordinals(swipes: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """Stored swipes with ``n``, the 1-based ordinal within the user's history."""
-    return running_ordinal(swipes, ["user_id"], "created_at", "id", "n", cfg.ordinal_bucket)
+    """Stored swipes with ``n``, the 1-based ordinal within the user's history.
+
+    A user's swipes are numbered in one place; only long histories are cut into slices of time.
+    """
+    s = swipes.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+    order = Window.partitionBy("user_id", "start").orderBy("created_at", "id")
+    n = (F.col("before") + F.row_number().over(order)).cast("long")
+    return _in_slices(s, _history_slices(s, cfg)).withColumn("n", n).drop("start", "before")
 
 
 def swipe_milestones(swipes: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
@@ -61,6 +66,15 @@ def _history_slices(swipes: DataFrame, cfg: Config) -> DataFrame | None:
     return None if slices.isEmpty() else slices
 
 
+def _in_slices(swipes: DataFrame, slices: DataFrame | None) -> DataFrame:
+    """Swipes with the ``start`` of their slice and the user's number of swipes ``before`` it; null and 0 if not cut."""
+    if slices is None:
+        return swipes.withColumns({"start": F.lit(None).cast("timestamp"), "before": F.lit(0).cast("long")})
+    own = F.element_at(F.filter("slices", lambda x: x["start"] <= F.col("created_at")), -1)
+    cut = swipes.join(F.broadcast(slices), "user_id", "left").withColumn("own", own)
+    return cut.withColumns({"start": F.col("own.start"), "before": F.coalesce("own.before", F.lit(0))}).drop("slices", "own")
+
+
 def _tagged(swipes: DataFrame, memes: DataFrame) -> DataFrame:
     """Swipes with the tags they count for, none if the item has none, and 1 as their likes or dislikes."""
     tags = meme_tag_lists(memes).where(F.size("tags") > 0)
@@ -106,13 +120,9 @@ def milestone_vectors(swipes: DataFrame, memes: DataFrame, cfg: Config = DEFAULT
             s = s.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
         s = s.withColumn("after", F.lit(0).cast("long"))
     slices = _history_slices(s, cfg)
-    if slices is None:
-        rows = _tagged(s.withColumns({"start": F.lit(None).cast("timestamp"), "before": F.lit(0).cast("long")}), memes)
-    else:
-        own = F.element_at(F.filter("slices", lambda x: x["start"] <= F.col("created_at")), -1)
-        cut = s.join(F.broadcast(slices), "user_id", "left").withColumn("own", own)
-        cut = cut.withColumns({"start": F.col("own.start"), "before": F.coalesce("own.before", F.lit(0))}).drop("slices", "own")
-        rows = _tagged(cut, memes)
+    cut = _in_slices(s, slices)
+    rows = _tagged(cut, memes)
+    if slices is not None:
         long = _tagged(cut.join(F.broadcast(slices.select("user_id")), "user_id", "left_semi"), memes)
         rows = rows.unionByName(_carried(long, slices), allowMissingColumns=True)
         rows = rows.repartition("user_id", "start")  # else rows joined by user would keep a user's slices in one task

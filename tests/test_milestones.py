@@ -61,6 +61,20 @@ def test_milestone_vectors_bring_a_users_swipes_together_once(spark):
     assert plan.count("Exchange hashpartitioning(user_id") == 1
 
 
+def test_swipes_are_numbered_where_a_users_swipes_are(spark):
+    def at(hour):
+        return None if hour is None else datetime.datetime(2025, 1, 1, hour)
+
+    rows = [("b", "u", 3), ("a", "u", 3), ("c", "u", 1), ("c", "u", 1), ("d", "u", 9), ("e", "u", None), ("f", None, 1), ("g", "v", 2)]
+    s = spark.createDataFrame([(i, u, "m", "like", at(h)) for i, u, h in rows], SWIPES)
+    for cfg in (DEFAULT, dataclasses.replace(DEFAULT, history_slice=2)):  # whole and cut; without a user or time there is no number
+        numbered = MS.swipe_ordinals(s, cfg)
+        assert sorted((r.user_id, r.n, r.id) for r in numbered.collect()) == [
+            ("u", 1, "c"), ("u", 2, "c"), ("u", 3, "a"), ("u", 4, "b"), ("u", 5, "d"), ("v", 1, "g")]
+    plan = MS.swipe_ordinals(s)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
+
+
 def test_long_histories_are_looked_for_once(spark):
     t = Tables(spark, os.path.join(DATA_DIR, "sf0.01"))
     slices = MS._history_slices(t.swipes(), dataclasses.replace(DEFAULT, history_slice=50))
